@@ -18,9 +18,10 @@ def stock_or_zero(col: Column) -> Column:
 
 
 def status_label(n: Column) -> Column:
-    """Label of a stock count: out of stock, very low, low or in stock."""
+    """Label of a stock count: out of stock, very low, low or in stock (NULL for NULL)."""
     return (
-        F.when(n <= 0, F.lit(OUT_OF_STOCK))
+        F.when(n.isNull(), F.lit(None).cast("string"))
+        .when(n <= 0, F.lit(OUT_OF_STOCK))
         .when(n <= 3, F.lit("VERY LOW"))
         .when(n <= 10, F.lit("LOW"))
         .otherwise(F.lit("IN STOCK"))
