@@ -29,6 +29,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
@@ -63,7 +64,7 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, Decimal):
         return v.normalize() if v == v.to_integral() else v.quantize(Decimal("0.0001"))
-    if isinstance(v, list):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
