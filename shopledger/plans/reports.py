@@ -6,10 +6,15 @@ The default period is the shop's two trading years, 2023-01-01 to 2024-12-31;
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopledger.functions.period import Period
 from shopledger.operators import reports as R
+from shopledger.session import scratch_location
+from shopledger.sources.publish import publish
 from shopledger.sources.tables import TableStore
 
 DEFAULT_START = "2023-01-01"
@@ -104,3 +109,57 @@ def run_order_amount_audit(spark: SparkSession, location: str) -> DataFrame:
 def run_api_sales_by_user(spark: SparkSession, location: str) -> DataFrame:
     t = TableStore(spark, location)
     return R.api_sales_by_user(t.table("pos_orders"), t.table("pos_users"))
+
+
+REFRESH_REPORTS = (
+    "sales_summary", "daily_sales", "payment_breakdown", "hourly_sales", "top_products",
+    "top_product", "profit_summary", "best_margin_product", "profit_trend", "product_profitability",
+)
+
+
+def report_set(orders: DataFrame, order_lines: DataFrame, products: DataFrame, period: Period) -> dict[str, DataFrame]:
+    """The report screen's ten reports over one period, sharing one pass over the lines.
+
+    The period's orders are filtered once; the lines are joined and aggregated
+    once per (product, date), and the per-product facts are folded from that.
+    """
+    period_orders = R.orders_in_period(orders, period).select(
+        "order_id", "created_date", "payment_method", "total_amount").cache()
+    daily = R.product_facts(period_orders, order_lines, products, period, by_date=True).cache()
+    facts = daily.groupBy("product_id", "name", "cost_price", "category_id").agg(
+        F.sum("units").alias("units"), F.sum("line_revenue").alias("line_revenue"),
+        F.sum("order_revenue").alias("order_revenue"), F.sum("line_count").alias("line_count"),
+    ).cache()
+    return {
+        "sales_summary": R.sales_summary(period_orders, period),
+        "daily_sales": R.daily_sales(period_orders, period),
+        "payment_breakdown": R.payment_breakdown(period_orders, period),
+        "hourly_sales": R.hourly_sales(period_orders, period),
+        "top_products": R.top_products(facts, 10),
+        "top_product": R.top_product(facts),
+        "profit_summary": R.profit_summary(facts),
+        "best_margin_product": R.best_margin_product(facts),
+        "profit_trend": R.profit_trend(daily),
+        "product_profitability": R.product_profitability(facts, 8),
+    }
+
+
+def sales_report_refresh_job(spark: SparkSession, location: str, output: str, start: str = DEFAULT_START,
+                             end: str = DEFAULT_END, version: str | None = None) -> dict[str, str]:
+    """Compute the ten period reports together and publish them as one set."""
+    t = TableStore(spark, location)
+    reports = report_set(t.table("pos_orders"), t.table("order_lines"), t.table("pos_products"), _period(start, end))
+    return publish(spark, output, version or f"{start}_{end}", reports)
+
+
+def run_sales_report_refresh(spark: SparkSession, location: str, start: str = DEFAULT_START,
+                             end: str = DEFAULT_END) -> DataFrame:
+    """Publish the report set, then list each published report with its row count."""
+    output = scratch_location(spark, "report-refresh")
+    paths = sales_report_refresh_job(spark, location, output, start, end)
+    counts = [
+        spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), "rows", F.lit(paths[name]).alias("path"))
+        for name in REFRESH_REPORTS
+    ]
+    return reduce(DataFrame.unionByName, counts)
