@@ -76,8 +76,8 @@ def stock_report_rows(catalog: DataFrame) -> DataFrame:
         F.col("product_id").cast("string").alias("ProductID"),
         F.col("name").alias("Name"),
         F.col("description").alias("Description"),
-        F.format_string("%.2f", F.col("price")).alias("Price"),
-        F.when(F.col("cost_price").isNotNull(), F.format_string("%.2f", F.col("cost_price"))).alias("CostPrice"),
+        F.col("price").cast("string").alias("Price"),
+        F.when(F.col("cost_price").isNotNull(), F.col("cost_price").cast("string")).alias("CostPrice"),
         n.cast("string").alias("StockQuantity"),
         stock_text(n).alias("Status"),
         F.col("barcode").alias("Barcode"),
@@ -104,10 +104,10 @@ def sales_detail_rows(lines: DataFrame) -> DataFrame:
     return lines.orderBy(F.desc("created_date"), "order_id", "order_item_id").select(
         F.col("order_number").alias("OrderNumber"),
         F.date_format("created_date", "yyyy-MM-dd'T'HH:mm:ss").alias("Date"),
-        F.format_string("%.2f", F.col("total_amount")).alias("TotalAmount(Rs)"),
+        F.col("total_amount").cast("string").alias("TotalAmount(Rs)"),
         F.col("payment_method").alias("PaymentMethod"),
         F.col("name").alias("Product"),
         F.col("quantity").cast("string").alias("Quantity"),
-        F.format_string("%.2f", F.col("unit_price")).alias("UnitPrice(Rs)"),
-        F.format_string("%.2f", F.col("total_price")).alias("TotalPrice(Rs)"),
+        F.col("unit_price").cast("string").alias("UnitPrice(Rs)"),
+        F.col("total_price").cast("string").alias("TotalPrice(Rs)"),
     )
