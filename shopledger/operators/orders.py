@@ -33,11 +33,25 @@ ITEM_TYPE = T.ArrayType(
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
-def _entries_field(entries: Column, name: str) -> tuple[Column, Column]:
-    """(present, value) of a field matched case-insensitively; the last match wins."""
-    matches = F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(name))
-    present = F.size(matches) > 0
-    return present, F.when(present, F.element_at(matches, -1)["value"])
+def _pick_fields(obj: Column, names: list[str]) -> Column:
+    """One pass over a JSON object's entries: each wanted field matched ignoring case.
+
+    Returns a struct with the text value of each field (the last match wins) and
+    ``has_<name>`` telling whether the field is present at all.
+    """
+    init = F.struct(
+        *[F.lit(None).cast("string").alias(n) for n in names],
+        *[F.lit(False).alias(f"has_{n}") for n in names],
+    )
+
+    def step(acc: Column, entry: Column) -> Column:
+        key = F.lower(entry["key"])
+        return F.struct(
+            *[F.when(key == F.lit(n), entry["value"]).otherwise(acc[n]).alias(n) for n in names],
+            *[(acc[f"has_{n}"] | (key == F.lit(n))).alias(f"has_{n}") for n in names],
+        )
+
+    return F.aggregate(F.map_entries(obj), init, step)
 
 
 def _amount(text: Column) -> Column:
@@ -50,6 +64,10 @@ def _integer(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(type_name))
 
 
+HEADER_FIELDS = ["userid", "subtotal", "taxamount", "discountamount", "totalamount", "paymentmethod", "orderitems"]
+ITEM_FIELDS = ["productid", "quantity", "unitprice", "totalprice"]
+
+
 def parse_order_requests(requests: DataFrame) -> DataFrame:
     """Parse request bodies into a header and an item list, marking binder refusals.
 
@@ -59,47 +77,33 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     """
     reqs = requests.dropDuplicates(["event_id"])
     doc = F.from_json(F.col("body"), "map<string,string>")
-    entries = F.map_entries(F.col("_doc"))
-    _, user = _entries_field(entries, "userid")
-    _, subtotal = _entries_field(entries, "subtotal")
-    _, tax = _entries_field(entries, "taxamount")
-    _, discount = _entries_field(entries, "discountamount")
-    _, total = _entries_field(entries, "totalamount")
-    _, method = _entries_field(entries, "paymentmethod")
-    _, items_text = _entries_field(entries, "orderitems")
-
-    parsed = reqs.select("event_id", "ts", doc.alias("_doc")).select(
-        "event_id", "ts",
-        F.col("_doc").isNull().alias("_malformed"),
-        F.coalesce(user.try_cast("bigint"), F.lit(0).cast("bigint")).alias("user_id"),
-        _amount(subtotal).alias("subtotal"),
-        _amount(tax).alias("tax_amount"),
-        _amount(discount).alias("discount_amount"),
-        _amount(total).alias("total_amount"),
-        method.alias("payment_method"),
-        items_text.alias("_items_text"),
-        F.from_json(items_text, "array<map<string,string>>").alias("_raw_items"),
-    )
-
-    def item_struct(item: Column) -> Column:
-        e = F.map_entries(item)
-        pid_present, pid = _entries_field(e, "productid")
-        qty_present, qty = _entries_field(e, "quantity")
-        _, unit = _entries_field(e, "unitprice")
-        _, line_total = _entries_field(e, "totalprice")
-        pid_value = F.when(pid_present, _integer(pid, "bigint")).otherwise(F.lit(0).cast("bigint"))
-        qty_value = F.when(qty_present, _integer(qty, "int")).otherwise(F.lit(0))
+    header = reqs.select("event_id", "ts", doc.alias("_doc")).select(
+        "event_id", "ts", F.col("_doc").isNull().alias("_malformed"), _pick_fields(F.col("_doc"), HEADER_FIELDS).alias("h"))
+    raw_items = F.from_json(F.col("h.orderitems"), "array<map<string,string>>")
+    fields = header.select(
+        "event_id", "ts", "_malformed",
+        F.coalesce(F.col("h.userid").try_cast("bigint"), F.lit(0).cast("bigint")).alias("user_id"),
+        _amount(F.col("h.subtotal")).alias("subtotal"),
+        _amount(F.col("h.taxamount")).alias("tax_amount"),
+        _amount(F.col("h.discountamount")).alias("discount_amount"),
+        _amount(F.col("h.totalamount")).alias("total_amount"),
+        F.col("h.paymentmethod").alias("payment_method"),
+        F.col("h.orderitems").alias("_items_text"),
+        F.transform(raw_items, lambda it: F.when(it.isNotNull(), _pick_fields(it, ITEM_FIELDS))).alias("_picked"),
+    )
+
+    def item_struct(p: Column) -> Column:
+        pid = F.when(p["has_productid"], _integer(p["productid"], "bigint")).otherwise(F.lit(0).cast("bigint"))
+        qty = F.when(p["has_quantity"], _integer(p["quantity"], "int")).otherwise(F.lit(0))
         return F.struct(
-            pid_value.alias("product_id"),
-            qty_value.alias("quantity"),
-            _amount(unit).alias("unit_price"),
-            _amount(line_total).alias("total_price"),
+            pid.alias("product_id"), qty.alias("quantity"),
+            _amount(p["unitprice"]).alias("unit_price"), _amount(p["totalprice"]).alias("total_price"),
         )
 
-    with_items = parsed.withColumn("_items", F.transform(F.col("_raw_items"), item_struct))
+    with_items = fields.withColumn("_items", F.transform(F.col("_picked"), item_struct))
     bad_item = (
-        (F.col("_items_text").isNotNull() & F.col("_raw_items").isNull())
-        | F.exists(F.col("_raw_items"), lambda it: it.isNull())
+        (F.col("_items_text").isNotNull() & F.col("_picked").isNull())
+        | F.exists(F.col("_picked"), lambda p: p.isNull())
         | F.exists(F.col("_items"), lambda it: it["product_id"].isNull() | it["quantity"].isNull())
     )
     reason = (
@@ -134,9 +138,13 @@ def decide_order_requests(parsed: DataFrame, products: DataFrame) -> DataFrame:
     """Add intake refusals ('unknown product', 'bad payment method') to parsed requests.
 
     Items are exploded and anti-joined with the products, so the check is a
-    distributed join however long the item lists are.
+    distributed join however long the item lists are. The parsed requests are
+    checkpointed first: parsing is the expensive step and every later step
+    (the item check, the join back, the id assignment) reads the stored result
+    instead of parsing again.
     """
-    items = parsed.filter(F.col("ok")).select("event_id", F.explode("items").alias("it")).select(
+    parsed = parsed.checkpoint(eager=True)
+    items = parsed.select("event_id", F.explode("items").alias("it")).select(
         "event_id", F.col("it.product_id").alias("product_id")
     )
     unknown = (

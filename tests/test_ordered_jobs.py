@@ -55,3 +55,9 @@ def test_checkout_under_contention(spark):
         13: (False, "empty cart"),
         14: (False, "empty cart"),
     }
+
+
+def test_checkout_rounds_alone_equal_serial_model(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(K, "SERIAL_FINISH_LINES", 0)
+    expected = models.checkout(sf_dir, models.replay_carts(sf_dir))
+    assert spark_rows(PK.run_checkout(spark, sf_dir)) == normalize_rows(expected)
