@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.period import Period
 from shopledger.operators import reports as R
 from shopledger.session import scratch_location
+from shopledger.sources import exports as X
 from shopledger.sources.publish import publish
 from shopledger.sources.tables import TableStore
 
@@ -163,3 +164,17 @@ def run_sales_report_refresh(spark: SparkSession, location: str, start: str = DE
         for name in REFRESH_REPORTS
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def sales_detail_export_job(spark: SparkSession, location: str, output: str, start: str = DEFAULT_START,
+                            end: str = DEFAULT_END) -> str:
+    """Write the period's sales detail CSV (one row per sold line, newest order first) to ``output``."""
+    lines = run_sales_lines(spark, location, start, end)
+    X.write_csv(X.sales_detail_rows(lines), output)
+    return output
+
+
+def run_sales_detail_export(spark: SparkSession, location: str, start: str = DEFAULT_START,
+                            end: str = DEFAULT_END) -> DataFrame:
+    output = sales_detail_export_job(spark, location, scratch_location(spark, "sales-detail"), start, end)
+    return X.read_csv(spark, output, X.SALES_DETAIL_HEADER)
