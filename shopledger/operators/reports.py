@@ -4,8 +4,8 @@ Every report starts from the orders whose ``created_date`` falls in the period
 (see :class:`shopledger.functions.period.Period`). Line-based reports join the
 period's orders to their lines and the lines' current products.
 
-Plan shape: the fact table (order lines) is shuffled once, on ``order_id``,
-to drop repeated deliveries next to the join with the period's orders. Line
+Plan shape: the fact table (order lines) is joined with the period's orders
+first and shuffled once, on ``order_id``, to drop repeated deliveries. Line
 reports then aggregate per product with map-side partial aggregation (so a hot
 product costs nothing extra) and only the per-product result meets the
 product table. Products that share a name are merged on
@@ -45,8 +45,15 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
 
 
 def _period_lines(orders: DataFrame, order_lines: DataFrame, period: Period, order_cols: list[str]) -> DataFrame:
+    """Lines of the period's orders, copies once.
+
+    The join comes first, so only the period's lines are shuffled; copies share
+    their order_id, so the de-duplication after a sort-merge join on order_id
+    reuses its partitioning, and after a broadcast join it shuffles only the
+    period's lines.
+    """
     o = orders_in_period(orders, period).select("order_id", *order_cols)
-    return distinct_lines(order_lines).join(o, "order_id")
+    return order_lines.join(o, "order_id").dropDuplicates(["order_id", "order_item_id"])
 
 
 def sales_lines(orders: DataFrame, order_lines: DataFrame, products: DataFrame, period: Period) -> DataFrame:
