@@ -37,11 +37,11 @@ def orders_in_period(orders: DataFrame, period: Period) -> DataFrame:
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """Order lines with repeated deliveries (same ``order_item_id``) kept once.
 
-    Copies share their ``order_id``, so the lines are hash-partitioned on it:
-    the de-duplication and any later grouping or join on ``order_id`` then run
-    without a further shuffle of the fact table.
+    Copies share their ``order_id``. The de-duplication is an aggregation with
+    a map-side partial step, so even a group of copies holding a large share
+    of the table collapses to one row per input partition before the shuffle.
     """
-    return order_lines.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    return order_lines.dropDuplicates(["order_id", "order_item_id"])
 
 
 def _period_lines(orders: DataFrame, order_lines: DataFrame, period: Period, order_cols: list[str]) -> DataFrame:
