@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from shopledger.functions.stock import in_band, restock_rank, status_label, stock_or_zero, stock_text
 from shopledger.functions.text import contains_text
 from shopledger.operators.catalog import UNCATEGORIZED
+from shopledger.operators.scans import prefix_count_by_key
 from shopledger.schemas import PRODUCT_COLUMNS
 
 STOCK_OPS = ("add", "set", "remove")
@@ -156,17 +157,32 @@ MOVE_OUTCOMES = T.StructType([
     T.StructField("quantity", T.IntegerType()),
     T.StructField("outcome", T.StringType()),
     T.StructField("reason", T.StringType()),
-    T.StructField("stock_start", T.IntegerType()),
     T.StructField("stock_after", T.IntegerType()),
 ])
 
 _KIND_START, _KIND_MOVE = 0, 1
 
 
+def _is_reset(op, q):
+    """A valid 'set': it always applies, so the stock after it does not depend on earlier moves."""
+    return (op == "set") & q.isNotNull() & (q >= 0)
+
+
 def move_stream(products: DataFrame, moves: DataFrame) -> DataFrame:
-    """Products' starting stock and their moves as one stream, clustered and ordered per product."""
+    """Moves of known products cut into independent segments, with each product's starting stock.
+
+    A valid 'set' fixes the stock whatever came before, so every product's
+    moves are cut at its sets: segment 0 starts from the stored stock, each
+    later segment starts at its set. Segments are folded in parallel, which
+    splits a product with very many moves into many small tasks. Segment
+    numbers come from a range-partitioned running count, not a window per
+    product.
+    """
+    flagged = moves.withColumn("_reset", _is_reset(F.col("op"), F.col("quantity")))
+    segmented = prefix_count_by_key(flagged, "product_id", ["ts", "event_id"], "_reset", "_seg")
     starts = products.select(
         "product_id",
+        F.lit(0).cast("bigint").alias("_seg"),
         F.lit(_KIND_START).alias("kind"),
         F.lit(None).cast("timestamp_ntz").alias("ts"),
         F.lit(None).cast("bigint").alias("event_id"),
@@ -174,44 +190,40 @@ def move_stream(products: DataFrame, moves: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("quantity"),
         stock_or_zero(F.col("stock_quantity")).alias("stock"),
     )
-    events = moves.select(
-        "product_id", F.lit(_KIND_MOVE).alias("kind"), "ts", "event_id", "op", "quantity",
+    events = segmented.select(
+        "product_id", "_seg", F.lit(_KIND_MOVE).alias("kind"), "ts", "event_id", "op", "quantity",
         F.lit(None).cast("int").alias("stock"),
     )
     return (
         starts.unionByName(events)
-        .repartition("product_id")
-        .sortWithinPartitions("product_id", "kind", "ts", "event_id")
+        .repartition("product_id", "_seg")
+        .sortWithinPartitions("product_id", "_seg", "kind", "ts", "event_id")
     )
 
 
 def _fold_moves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     current = None
-    known = False
-    start = 0
     s = 0
     for pdf in batches:
         n = len(pdf)
-        pid = pdf["product_id"].to_numpy()
-        kind = pdf["kind"].to_numpy()
+        pid = pdf["product_id"].tolist()
+        seg = pdf["_seg"].tolist()
+        kind = pdf["kind"].tolist()
         ops = pdf["op"].tolist()
         qty = pdf["quantity"].tolist()
         stock_col = pdf["stock"].tolist()
         outcome = [None] * n
         reason = [None] * n
-        start_col = np.zeros(n, dtype=np.int64)
         after = np.zeros(n, dtype=np.int64)
         for i in range(n):
-            p = pid[i]
-            if p != current:
-                current, known, start, s = p, False, 0, 0
+            key = (pid[i], seg[i])
+            if key != current:
+                current, s = key, 0
             if kind[i] == _KIND_START:
-                known, start, s = True, int(stock_col[i]), int(stock_col[i])
+                s = int(stock_col[i])
                 continue
             op, q = ops[i], qty[i]
-            if not known:
-                outcome[i] = "unknown product"
-            elif op in STOCK_OPS:
+            if op in STOCK_OPS:
                 if q is None or q != q or q < 0:
                     outcome[i], reason[i] = "refused", "invalid quantity"
                 else:
@@ -223,22 +235,13 @@ def _fold_moves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         outcome[i], s = "applied", r
             else:
                 outcome[i] = "ignored"
-            start_col[i] = start
             after[i] = s
-        keep = kind == _KIND_MOVE
+        keep = np.array(kind) == _KIND_MOVE
         out = pd.DataFrame({
-            "product_id": pdf["product_id"],
-            "event_id": pdf["event_id"],
-            "ts": pdf["ts"],
-            "op": pdf["op"],
-            "quantity": pdf["quantity"],
-            "outcome": outcome,
-            "reason": reason,
-            "stock_start": start_col,
-            "stock_after": after,
+            "product_id": pdf["product_id"], "event_id": pdf["event_id"], "ts": pdf["ts"], "op": pdf["op"],
+            "quantity": pdf["quantity"], "outcome": outcome, "reason": reason, "stock_after": after,
         })[keep]
-        out.loc[out["outcome"] == "unknown product", ["stock_start", "stock_after"]] = np.nan
-        yield out.astype({"stock_start": "Int32", "stock_after": "Int32", "quantity": "Int32"})
+        yield out.astype({"stock_after": "Int32", "quantity": "Int32"})
 
 
 def stock_move_outcomes(products: DataFrame, stock_moves: DataFrame) -> DataFrame:
@@ -248,22 +251,33 @@ def stock_move_outcomes(products: DataFrame, stock_moves: DataFrame) -> DataFram
     result'), 'ignored' (an op other than add, set, remove) or 'unknown product'.
     stock_after is the product's stock after the move; results are never clamped.
     """
-    moves = stock_moves.dropDuplicates(["event_id"])
-    return move_stream(products, moves).mapInPandas(_fold_moves, MOVE_OUTCOMES)
+    moves = stock_moves.dropDuplicates(["event_id"]).select("event_id", "ts", "product_id", "op", "quantity")
+    ids = products.select("product_id")
+    known = moves.join(ids, "product_id", "left_semi")
+    unknown = moves.join(ids, "product_id", "left_anti").select(
+        "product_id", "event_id", "ts", "op", "quantity",
+        F.lit("unknown product").alias("outcome"), F.lit(None).cast("string").alias("reason"),
+        F.lit(None).cast("int").alias("stock_after"),
+    )
+    folded = move_stream(products, known).mapInPandas(_fold_moves, MOVE_OUTCOMES)
+    return folded.unionByName(unknown)
 
 
-def apply_stock_adjustments(outcomes: DataFrame) -> DataFrame:
+def apply_stock_adjustments(products: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per product with moves: stock before and after, and the applied and refused counts."""
-    return (
+    per_product = (
         outcomes.filter(F.col("outcome") != "unknown product")
         .groupBy("product_id")
         .agg(
-            F.first("stock_start").alias("stock_before"),
             F.max_by("stock_after", F.struct("ts", "event_id")).alias("stock_after"),
             F.count(F.when(F.col("outcome") == "applied", F.lit(1))).alias("applied"),
             F.count(F.when(F.col("outcome") == "refused", F.lit(1))).alias("refused"),
         )
     )
+    return per_product.join(products.select("product_id", "stock_quantity"), "product_id").select(
+        "product_id", stock_or_zero(F.col("stock_quantity")).alias("stock_before"),
+        "stock_after", "applied", "refused",
+    )
 
 
 def next_product_table(products: DataFrame, summary: DataFrame) -> DataFrame:

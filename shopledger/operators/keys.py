@@ -1,41 +1,16 @@
 """Fresh, gap-free keys for appended rows.
 
 Rows get ``start, start+1, ...`` in the order of some columns without a
-single global window: the rows are range-partitioned on the order and sorted
-within partitions, the partitioning is fixed by a checkpoint, each partition
-counts its rows, and a tiny table of per-partition offsets (one row per
-partition, so its size is bounded by the partition count) is broadcast back.
+single global window: see :func:`shopledger.operators.scans.append_index`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shopledger.session import shared_dir
-
-_INDEX_BITS = 33  # monotonically_increasing_id puts the partition id above 33 bits
+from shopledger.operators.scans import append_index
 
 
 def append_sequence(df: DataFrame, order_cols: list[str], id_col: str, start: int = 1) -> DataFrame:
     """Add ``id_col`` = start + rank - 1 in ``order_cols`` order (order columns must be unique)."""
-    spark = df.sparkSession
-    shared_dir(spark)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
-        "*",
-        F.shiftright(F.col("_mid"), _INDEX_BITS).alias("_part"),
-        (F.col("_mid") - F.shiftleft(F.shiftright(F.col("_mid"), _INDEX_BITS), _INDEX_BITS)).alias("_idx"),
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .alias("_offset"),
-    )
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_idx")).cast("bigint"))
-        .drop("_mid", "_part", "_idx", "_offset")
-    )
+    return append_index(df, order_cols, id_col, start)

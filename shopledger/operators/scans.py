@@ -1,11 +1,12 @@
 """Order-dependent scans over a whole table without a single global window.
 
-``prefix_max_before`` gives, for every row, the largest value among rows whose
-order key is strictly smaller. The distinct order keys are range-partitioned
-(so a hot time range is split across tasks), the partitioning is fixed by a
-checkpoint, each partition's maximum is combined into per-partition offsets
-(a table with one row per partition), and a sorted scan per partition finishes
-the running maximum.
+The rows are range-partitioned on their order (so a hot key or a busy time
+range is split across tasks), sorted within partitions and checkpointed so the
+partitioning is fixed. A vectorised pass tags every row with its index inside
+its partition and with the partition's first order key, which identifies the
+partition by its data (task numbers differ when a plan unions inputs). A table
+with one row per partition (or per partition and key) then supplies what the
+earlier partitions contribute, and is joined back.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,37 +22,121 @@ from pyspark.sql import types as T
 from shopledger.session import shared_dir
 
 
+def _run_cols(n: int) -> list[str]:
+    return [f"_r{i}" for i in range(n)]
+
+
+def _tagger(order_cols: list[str]):
+    runs = _run_cols(len(order_cols))
+
+    def tag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = None
+        seen = 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            if first is None:
+                first = [pdf[c].iloc[0] for c in order_cols]
+            out = pdf.assign(_idx=np.arange(seen, seen + len(pdf), dtype="int64"))
+            for name, value in zip(runs, first):
+                out[name] = value
+            seen += len(pdf)
+            yield out
+    return tag
+
+
+def ordered_partitions(df: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Range-partitioned, sorted, checkpointed rows tagged with ``_idx`` and the run columns ``_r*``."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
+    types = {f.name: f.dataType for f in ordered.schema.fields}
+    schema = T.StructType(
+        list(ordered.schema.fields)
+        + [T.StructField("_idx", T.LongType())]
+        + [T.StructField(r, types[c]) for r, c in zip(_run_cols(len(order_cols)), order_cols)]
+    )
+    return ordered.mapInPandas(_tagger(order_cols), schema)
+
+
+def append_index(df: DataFrame, order_cols: list[str], out_col: str, start: int = 1) -> DataFrame:
+    """Add ``out_col`` = start + rank - 1 in ``order_cols`` order (the order must be unique)."""
+    tagged = ordered_partitions(df, order_cols)
+    runs = _run_cols(len(order_cols))
+    sizes = tagged.groupBy(*runs).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*runs).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*runs, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        tagged.join(F.broadcast(offsets), runs)
+        .withColumn(out_col, (F.lit(start) + F.col("_offset") + F.col("_idx")).cast("bigint"))
+        .drop("_idx", "_offset", *runs)
+    )
 
-def _epoch_ntz():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _running_count(key_col: str, flag_col: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_key, count = None, 0
+        for pdf in batches:
+            keys = pdf[key_col].tolist()
+            flags = pdf[flag_col].fillna(False).astype(bool).tolist()
+            local = np.empty(len(keys), dtype="int64")
+            for i in range(len(keys)):
+                if keys[i] != last_key:
+                    last_key, count = keys[i], 0
+                if flags[i]:
+                    count += 1
+                local[i] = count
+            yield pdf.assign(_local=local)
+    return run
+
+
+def prefix_count_by_key(df: DataFrame, key_col: str, order_cols: list[str], flag_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = number of rows with ``flag_col`` true at or before each row, per key, in order.
+
+    One key's rows may span several partitions in contiguous runs; each run
+    counts locally and a table with one row per (partition, key) run supplies
+    the counts of the earlier runs of the same key.
+    """
+    tagged = ordered_partitions(df, [key_col, *order_cols])
+    runs = _run_cols(len(order_cols) + 1)
+    schema = T.StructType(list(tagged.schema.fields) + [T.StructField("_local", T.LongType())])
+    counted = tagged.mapInPandas(_running_count(key_col, flag_col), schema)
+    totals = counted.groupBy(*runs, key_col).agg(F.max("_local").alias("_run_total"))
+    earlier = Window.partitionBy(key_col).orderBy(*runs).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*runs, key_col, F.coalesce(F.sum("_run_total").over(earlier), F.lit(0)).alias("_offset"))
+    return (
+        counted.join(offsets, [*runs, key_col])
+        .withColumn(out_col, F.col("_offset") + F.col("_local"))
+        .drop("_local", "_offset", "_idx", *runs)
+    )
 
 
 def _running_max(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    pid = TaskContext.get().partitionId()
-    best = None
+    best = -np.inf
     for pdf in batches:
-        m = pdf["_m"].to_numpy(dtype="int64")
+        m = pdf["_m"].to_numpy(dtype="float64")
         prior = np.empty(len(m), dtype="float64")
-        run = -np.inf if best is None else float(best)
-        cum = np.maximum.accumulate(m.astype("float64")) if len(m) else m.astype("float64")
         if len(m):
-            prior[0] = run
-            prior[1:] = np.maximum(cum[:-1], run)
-            best = max(run, cum[-1])
-        out = pd.DataFrame({"_k": pdf["_k"], "_prior_in_part": prior, "_part": pid})
+            cum = np.maximum.accumulate(m)
+            prior[0] = best
+            prior[1:] = np.maximum(cum[:-1], best)
+            best = max(best, cum[-1])
+        out = pdf.assign(_prior_in_part=prior)
         out.loc[np.isinf(out["_prior_in_part"]), "_prior_in_part"] = np.nan
         yield out
 
 
+def _epoch_ntz():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows with a smaller ``order_col`` (NULL if none).
 
     Both columns must be timestamps or integers; timestamps are compared as
     microseconds.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     as_long = {
         "timestamp_ntz": lambda c: F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col(c)),
         "timestamp": lambda c: F.unix_micros(F.col(c)),
@@ -62,16 +146,13 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     val = as_long.get(kinds[value_col], lambda c: F.col(c).cast("bigint"))(value_col)
     keyed = df.withColumn("_k", key).withColumn("_v", val)
     per_key = keyed.groupBy("_k").agg(F.max("_v").alias("_m"))
-    ranged = per_key.repartitionByRange(parts, "_k").sortWithinPartitions("_k").checkpoint(eager=True)
-    schema = T.StructType([
-        T.StructField("_k", T.LongType()), T.StructField("_prior_in_part", T.DoubleType()),
-        T.StructField("_part", T.IntegerType()),
-    ])
-    scanned = ranged.mapInPandas(_running_max, schema)
-    part_max = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(F.max("_m").alias("_pm"))
+    tagged = ordered_partitions(per_key, ["_k"])
+    schema = T.StructType(list(tagged.schema.fields) + [T.StructField("_prior_in_part", T.DoubleType())])
+    scanned = tagged.mapInPandas(_running_max, schema)
+    part_max = scanned.groupBy("_r0").agg(F.max("_m").alias("_pm"))
     offsets = part_max.select(
-        "_part", F.max("_pm").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    prior = scanned.join(F.broadcast(offsets), "_part").select(
+        "_r0", F.max("_pm").over(Window.orderBy("_r0").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    prior = scanned.join(F.broadcast(offsets), "_r0").select(
         "_k", F.greatest(F.col("_prior_in_part").cast("bigint"), F.col("_before")).alias("_prior"))
     result = keyed.join(prior, "_k", "left").drop("_k", "_v")
     if kinds[value_col] == "timestamp_ntz":

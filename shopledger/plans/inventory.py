@@ -48,13 +48,14 @@ def run_preview_stock_adjustments(spark: SparkSession, location: str) -> DataFra
 
 def run_apply_stock_adjustments(spark: SparkSession, location: str) -> DataFrame:
     t = TableStore(spark, location)
-    return I.apply_stock_adjustments(I.stock_move_outcomes(t.table("pos_products"), t.table("stock_moves")))
+    products = t.table("pos_products")
+    return I.apply_stock_adjustments(products, I.stock_move_outcomes(products, t.table("stock_moves")))
 
 
 def stock_adjustment_outputs(products: DataFrame, stock_moves: DataFrame) -> dict[str, DataFrame]:
     """The next product table, refused moves with reason and moves for unknown products."""
     outcomes = I.stock_move_outcomes(products, stock_moves).cache()
-    summary = I.apply_stock_adjustments(outcomes)
+    summary = I.apply_stock_adjustments(products, outcomes)
     move_cols = ["event_id", "ts", "product_id", "op", "quantity"]
     return {
         "products": I.next_product_table(products, summary),

@@ -57,7 +57,7 @@ def stock_levels(products: DataFrame, stock_moves: DataFrame, lateness: dt.timed
     """Batch form of the live stock: the table a stream reaches once it has read every move."""
     moves = mark_late(stock_moves.dropDuplicates(["event_id"]), None, lateness).cache()
     on_time = moves.filter(~F.col("late")).drop("late")
-    summary = I.apply_stock_adjustments(I.stock_move_outcomes(products, on_time))
+    summary = I.apply_stock_adjustments(products, I.stock_move_outcomes(products, on_time))
     late = moves.filter(F.col("late")).groupBy("product_id").agg(F.count(F.lit(1)).alias("late_dropped"))
     return summary.join(late, "product_id", "left").select(
         "product_id", F.col("stock_after").alias("stock"), status_label(F.col("stock_after")).alias("status"),
@@ -84,7 +84,7 @@ def _fold(products: DataFrame, state: DataFrame, moves: DataFrame) -> DataFrame:
         .join(state, "product_id", "left")
         .select("product_id", F.coalesce(F.col("stock"), stock_or_zero(F.col("stock_quantity"))).alias("stock_quantity"))
     )
-    summary = I.apply_stock_adjustments(I.stock_move_outcomes(start, moves))
+    summary = I.apply_stock_adjustments(start, I.stock_move_outcomes(start, moves))
     return summary.select("product_id", F.col("stock_after").alias("stock"))
 
 

@@ -133,7 +133,7 @@ def test_stock_moves_refuse_instead_of_clamping(spark, shop):
         for i, (op, q) in enumerate(moves, start=1)
     ] + [(99, ts("2024-03-03T11:00:00"), ts("2024-03-03T11:00:00"), 424242, "add", 1)], STOCK_MOVES)
     outcomes = I.stock_move_outcomes(shop["products"], df)
-    summary = I.apply_stock_adjustments(outcomes)
+    summary = I.apply_stock_adjustments(shop["products"], outcomes)
     assert rows(summary, "product_id", "stock_before", "stock_after", "applied", "refused") == [(3, 3, 0, 4, 3)]
     unknown = outcomes.filter("outcome = 'unknown product'")
     assert [r[0] for r in rows(unknown, "event_id")] == [99]
