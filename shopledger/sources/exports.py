@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from shopledger.functions.stock import stock_or_zero, stock_text
 
 # Options of the CSV writer and reader: quote with '"', double inner quotes,
-# keep outer spaces, always write a header.
+# keep outer spaces, always write a header; a missing value is an empty field.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -22,7 +22,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
 }
 
 # Header of the stock report, in file order.
@@ -94,9 +93,10 @@ def write_csv(rows: DataFrame, path: str, order_by: list | None = None) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """Read a CSV export back with every column as text."""
+    """Read a CSV export back with every column as text; an empty field reads as ''."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return rows.na.fill("")
 
 
 def sales_detail_rows(lines: DataFrame) -> DataFrame:
