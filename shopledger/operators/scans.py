@@ -74,42 +74,66 @@ def append_index(df: DataFrame, order_cols: list[str], out_col: str, start: int
     )
 
 
-def _running_count(key_col: str, flag_col: str):
+def _running_sums(key_col: str, value_cols: list[str], inclusive: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key, count = None, 0
+        last_key = None
+        totals = [0] * len(value_cols)
         for pdf in batches:
             keys = pdf[key_col].tolist()
-            flags = pdf[flag_col].fillna(False).astype(bool).tolist()
-            local = np.empty(len(keys), dtype="int64")
+            values = [pdf[c].fillna(0).astype("int64").tolist() for c in value_cols]
+            local = [np.empty(len(keys), dtype="int64") for _ in value_cols]
             for i in range(len(keys)):
                 if keys[i] != last_key:
-                    last_key, count = keys[i], 0
-                if flags[i]:
-                    count += 1
-                local[i] = count
-            yield pdf.assign(_local=local)
+                    last_key = keys[i]
+                    totals = [0] * len(value_cols)
+                for j in range(len(value_cols)):
+                    if inclusive:
+                        totals[j] += values[j][i]
+                        local[j][i] = totals[j]
+                    else:
+                        local[j][i] = totals[j]
+                        totals[j] += values[j][i]
+            out = pdf.copy()
+            for j, c in enumerate(value_cols):
+                out[f"_local_{c}"] = local[j]
+                out[f"_run_{c}"] = np.asarray(values[j], dtype="int64")
+            yield out
     return run
 
 
-def prefix_count_by_key(df: DataFrame, key_col: str, order_cols: list[str], flag_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col`` = number of rows with ``flag_col`` true at or before each row, per key, in order.
+def prefix_sums_by_key(df: DataFrame, key_col: str, order_cols: list[str], value_cols: list[str],
+                       out_cols: list[str], inclusive: bool = False) -> DataFrame:
+    """Add running sums of integer ``value_cols`` per key in order, as ``out_cols``.
 
-    One key's rows may span several partitions in contiguous runs; each run
-    counts locally and a table with one row per (partition, key) run supplies
-    the counts of the earlier runs of the same key.
+    Exclusive sums (rows strictly before) unless ``inclusive``. One key's rows
+    may span several partitions in contiguous runs, so a hot key is summed by
+    several tasks; each run sums locally and a table with one row per
+    (partition, key) run supplies the totals of the earlier runs of the key.
     """
     tagged = ordered_partitions(df, [key_col, *order_cols])
     runs = _run_cols(len(order_cols) + 1)
-    schema = T.StructType(list(tagged.schema.fields) + [T.StructField("_local", T.LongType())])
-    counted = tagged.mapInPandas(_running_count(key_col, flag_col), schema)
-    totals = counted.groupBy(*runs, key_col).agg(F.max("_local").alias("_run_total"))
+    extra = []
+    for c in value_cols:
+        extra += [T.StructField(f"_local_{c}", T.LongType()), T.StructField(f"_run_{c}", T.LongType())]
+    schema = T.StructType(list(tagged.schema.fields) + extra)
+    summed = tagged.mapInPandas(_running_sums(key_col, value_cols, inclusive), schema)
+    totals = summed.groupBy(*runs, key_col).agg(*[F.sum(f"_run_{c}").alias(f"_total_{c}") for c in value_cols])
     earlier = Window.partitionBy(key_col).orderBy(*runs).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*runs, key_col, F.coalesce(F.sum("_run_total").over(earlier), F.lit(0)).alias("_offset"))
-    return (
-        counted.join(offsets, [*runs, key_col])
-        .withColumn(out_col, F.col("_offset") + F.col("_local"))
-        .drop("_local", "_offset", "_idx", *runs)
+    offsets = totals.select(
+        *runs, key_col,
+        *[F.coalesce(F.sum(f"_total_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}") for c in value_cols],
     )
+    joined = summed.join(offsets, [*runs, key_col])
+    for c, out in zip(value_cols, out_cols):
+        joined = joined.withColumn(out, F.col(f"_offset_{c}") + F.col(f"_local_{c}"))
+    drop = ["_idx", *runs] + [f"{p}_{c}" for c in value_cols for p in ("_local", "_run", "_offset")]
+    return joined.drop(*drop)
+
+
+def prefix_count_by_key(df: DataFrame, key_col: str, order_cols: list[str], flag_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = number of rows with ``flag_col`` true at or before each row, per key, in order."""
+    counted = df.withColumn("_flag_n", F.coalesce(F.col(flag_col).cast("long"), F.lit(0).cast("long")))
+    return prefix_sums_by_key(counted, key_col, order_cols, ["_flag_n"], [out_col], inclusive=True).drop("_flag_n")
 
 
 def _running_max(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
