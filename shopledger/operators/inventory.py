@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from shopledger.functions.stock import in_band, restock_rank, status_label, stock_or_zero, stock_text
 from shopledger.functions.text import contains_text
 from shopledger.operators.catalog import UNCATEGORIZED
-from shopledger.operators.scans import prefix_count_by_key
+from shopledger.operators.scans import HOT_KEY_ROWS, max_rows_per_key, prefix_count_by_key
 from shopledger.schemas import PRODUCT_COLUMNS
 
 STOCK_OPS = ("add", "set", "remove")
@@ -171,15 +171,18 @@ def _is_reset(op, q):
 def move_stream(products: DataFrame, moves: DataFrame) -> DataFrame:
     """Moves of known products cut into independent segments, with each product's starting stock.
 
-    A valid 'set' fixes the stock whatever came before, so every product's
-    moves are cut at its sets: segment 0 starts from the stored stock, each
-    later segment starts at its set. Segments are folded in parallel, which
-    splits a product with very many moves into many small tasks. Segment
-    numbers come from a range-partitioned running count, not a window per
-    product.
+    A valid 'set' fixes the stock whatever came before, so when some product
+    has more moves than one task should walk, every product's moves are cut at
+    its sets: segment 0 starts from the stored stock, each later segment starts
+    at its set. Segments are folded in parallel, which splits a product with
+    very many moves into many small tasks; segment numbers come from a
+    range-partitioned running count. Otherwise each product is one segment.
     """
-    flagged = moves.withColumn("_reset", _is_reset(F.col("op"), F.col("quantity")))
-    segmented = prefix_count_by_key(flagged, "product_id", ["ts", "event_id"], "_reset", "_seg")
+    if max_rows_per_key(moves, ["product_id"]) > HOT_KEY_ROWS:
+        flagged = moves.withColumn("_reset", _is_reset(F.col("op"), F.col("quantity")))
+        segmented = prefix_count_by_key(flagged, "product_id", ["ts", "event_id"], "_reset", "_seg")
+    else:
+        segmented = moves.withColumn("_seg", F.lit(0).cast("bigint"))
     starts = products.select(
         "product_id",
         F.lit(0).cast("bigint").alias("_seg"),

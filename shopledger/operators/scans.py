@@ -101,22 +101,42 @@ def _running_sums(key_col: str, value_cols: list[str], inclusive: bool):
     return run
 
 
+# A key with at most this many rows is scanned by one task with a plain window;
+# beyond it the key's rows are split across tasks by range partitioning.
+HOT_KEY_ROWS = 2_000_000
+
+
+def max_rows_per_key(df: DataFrame, key_cols: list[str]) -> int:
+    """The largest number of rows sharing a key (0 for no rows); an aggregation with a partial step."""
+    top = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
 def prefix_sums_by_key(df: DataFrame, key_col: str, order_cols: list[str], value_cols: list[str],
-                       out_cols: list[str], inclusive: bool = False) -> DataFrame:
+                       out_cols: list[str], inclusive: bool = False, hot_key_rows: int | None = None) -> DataFrame:
     """Add running sums of integer ``value_cols`` per key in order, as ``out_cols``.
 
-    Exclusive sums (rows strictly before) unless ``inclusive``. One key's rows
-    may span several partitions in contiguous runs, so a hot key is summed by
-    several tasks; each run sums locally and a table with one row per
-    (partition, key) run supplies the totals of the earlier runs of the key.
+    Exclusive sums (rows strictly before) unless ``inclusive``. When every key
+    is small, a window per key does it. When a key holds more than
+    ``hot_key_rows`` rows, the rows are range-partitioned on (key, order) so
+    the hot key is summed by several tasks in contiguous runs; each run sums
+    locally and a table with one row per (partition, key) run supplies the
+    totals of the earlier runs of the key.
     """
+    limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    if max_rows_per_key(df, [key_col]) <= limit:
+        frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
+        w = Window.partitionBy(key_col).orderBy(*order_cols).rowsBetween(*frame)
+        for c, out in zip(value_cols, out_cols):
+            df = df.withColumn(out, F.coalesce(F.sum(F.col(c).cast("long")).over(w), F.lit(0).cast("long")))
+        return df
     tagged = ordered_partitions(df, [key_col, *order_cols])
     runs = _run_cols(len(order_cols) + 1)
     extra = []
     for c in value_cols:
         extra += [T.StructField(f"_local_{c}", T.LongType()), T.StructField(f"_run_{c}", T.LongType())]
     schema = T.StructType(list(tagged.schema.fields) + extra)
-    summed = tagged.mapInPandas(_running_sums(key_col, value_cols, inclusive), schema)
+    summed = tagged.mapInPandas(_running_sums(key_col, value_cols, inclusive), schema).persist()
     totals = summed.groupBy(*runs, key_col).agg(*[F.sum(f"_run_{c}").alias(f"_total_{c}") for c in value_cols])
     earlier = Window.partitionBy(key_col).orderBy(*runs).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -130,10 +150,12 @@ def prefix_sums_by_key(df: DataFrame, key_col: str, order_cols: list[str], value
     return joined.drop(*drop)
 
 
-def prefix_count_by_key(df: DataFrame, key_col: str, order_cols: list[str], flag_col: str, out_col: str) -> DataFrame:
+def prefix_count_by_key(df: DataFrame, key_col: str, order_cols: list[str], flag_col: str, out_col: str,
+                        hot_key_rows: int | None = None) -> DataFrame:
     """Add ``out_col`` = number of rows with ``flag_col`` true at or before each row, per key, in order."""
     counted = df.withColumn("_flag_n", F.coalesce(F.col(flag_col).cast("long"), F.lit(0).cast("long")))
-    return prefix_sums_by_key(counted, key_col, order_cols, ["_flag_n"], [out_col], inclusive=True).drop("_flag_n")
+    return prefix_sums_by_key(counted, key_col, order_cols, ["_flag_n"], [out_col], inclusive=True,
+                              hot_key_rows=hot_key_rows).drop("_flag_n")
 
 
 def _running_max(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -28,7 +28,7 @@ def test_append_index_is_dense_and_ordered_inside_a_union(spark):
 
 def test_prefix_count_by_key_inside_a_union(spark):
     data, df = _rows(spark)
-    counted = prefix_count_by_key(df, "key", ["t", "id"], "flag", "n")
+    counted = prefix_count_by_key(df, "key", ["t", "id"], "flag", "n", hot_key_rows=10)
     both = counted.select("id", "n").unionByName(spark.range(2).select("id", F.lit(-1).cast("long").alias("n")))
     got = {r["id"]: r["n"] for r in both.collect() if r["n"] >= 0}
     expected, running = {}, {}
@@ -44,3 +44,11 @@ def test_prefix_max_before_counts_strictly_earlier(spark):
     for row in data:
         earlier = [r[0] for r in data if r[2] < row[2]]
         assert got[row[0]] == (max(earlier) if earlier else None)
+
+
+def test_window_and_split_paths_agree(spark):
+    data, df = _rows(spark, n=300)
+    small = prefix_count_by_key(df, "key", ["t", "id"], "flag", "n")
+    split = prefix_count_by_key(df, "key", ["t", "id"], "flag", "n", hot_key_rows=10)
+    assert sorted(tuple(r) for r in small.select("id", "n").collect()) == sorted(
+        tuple(r) for r in split.select("id", "n").collect())
