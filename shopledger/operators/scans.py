@@ -62,7 +62,7 @@ def ordered_partitions(df: DataFrame, order_cols: list[str]) -> DataFrame:
 
 def append_index(df: DataFrame, order_cols: list[str], out_col: str, start: int = 1) -> DataFrame:
     """Add ``out_col`` = start + rank - 1 in ``order_cols`` order (the order must be unique)."""
-    tagged = ordered_partitions(df, order_cols)
+    tagged = ordered_partitions(df, order_cols).persist()
     runs = _run_cols(len(order_cols))
     sizes = tagged.groupBy(*runs).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(*runs).rowsBetween(Window.unboundedPreceding, -1)
@@ -113,7 +113,8 @@ def max_rows_per_key(df: DataFrame, key_cols: list[str]) -> int:
 
 
 def prefix_sums_by_key(df: DataFrame, key_col: str, order_cols: list[str], value_cols: list[str],
-                       out_cols: list[str], inclusive: bool = False, hot_key_rows: int | None = None) -> DataFrame:
+                       out_cols: list[str], inclusive: bool = False, hot_key_rows: int | None = None,
+                       max_key_rows: int | None = None) -> DataFrame:
     """Add running sums of integer ``value_cols`` per key in order, as ``out_cols``.
 
     Exclusive sums (rows strictly before) unless ``inclusive``. When every key
@@ -121,10 +122,12 @@ def prefix_sums_by_key(df: DataFrame, key_col: str, order_cols: list[str], value
     ``hot_key_rows`` rows, the rows are range-partitioned on (key, order) so
     the hot key is summed by several tasks in contiguous runs; each run sums
     locally and a table with one row per (partition, key) run supplies the
-    totals of the earlier runs of the key.
+    totals of the earlier runs of the key. ``max_key_rows``, when the caller
+    knows an upper bound of the rows per key, saves the counting pass.
     """
     limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
-    if max_rows_per_key(df, [key_col]) <= limit:
+    largest = max_rows_per_key(df, [key_col]) if max_key_rows is None else max_key_rows
+    if largest <= limit:
         frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
         w = Window.partitionBy(key_col).orderBy(*order_cols).rowsBetween(*frame)
         for c, out in zip(value_cols, out_cols):
@@ -151,11 +154,11 @@ def prefix_sums_by_key(df: DataFrame, key_col: str, order_cols: list[str], value
 
 
 def prefix_count_by_key(df: DataFrame, key_col: str, order_cols: list[str], flag_col: str, out_col: str,
-                        hot_key_rows: int | None = None) -> DataFrame:
+                        hot_key_rows: int | None = None, max_key_rows: int | None = None) -> DataFrame:
     """Add ``out_col`` = number of rows with ``flag_col`` true at or before each row, per key, in order."""
     counted = df.withColumn("_flag_n", F.coalesce(F.col(flag_col).cast("long"), F.lit(0).cast("long")))
     return prefix_sums_by_key(counted, key_col, order_cols, ["_flag_n"], [out_col], inclusive=True,
-                              hot_key_rows=hot_key_rows).drop("_flag_n")
+                              hot_key_rows=hot_key_rows, max_key_rows=max_key_rows).drop("_flag_n")
 
 
 def _running_max(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,7 +197,7 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     per_key = keyed.groupBy("_k").agg(F.max("_v").alias("_m"))
     tagged = ordered_partitions(per_key, ["_k"])
     schema = T.StructType(list(tagged.schema.fields) + [T.StructField("_prior_in_part", T.DoubleType())])
-    scanned = tagged.mapInPandas(_running_max, schema)
+    scanned = tagged.mapInPandas(_running_max, schema).persist()
     part_max = scanned.groupBy("_r0").agg(F.max("_m").alias("_pm"))
     offsets = part_max.select(
         "_r0", F.max("_pm").over(Window.orderBy("_r0").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
