@@ -50,6 +50,11 @@ def start_till_checkout(spark: SparkSession, source: str, till_events: DataFrame
     feed = read_feed(spark, source, "till_payments", max_files_per_trigger, file_glob)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            # Nothing arrived (e.g. a batch that only moves the watermark): the
+            # state of the last committed batch stays current.
+            return
+        batch = batch.persist()
         session = batch.sparkSession
         lines = session.read.parquet(lines_path)
         previous = _latest_committed(session, output, batch_id)
@@ -76,6 +81,7 @@ def start_till_checkout(spark: SparkSession, source: str, till_events: DataFrame
         next_state.write.mode("overwrite").parquet(batch_path(output, "stock", batch_id))
         top = numbered.agg(F.max("order_id")).first()[0]
         commit_batch(session, output, batch_id, {"last_order_id": top if top is not None else last_order})
+        batch.unpersist()
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True)
     return writer.start()

@@ -49,6 +49,11 @@ def start_order_intake(spark: SparkSession, source: str, products: DataFrame, or
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            # Nothing arrived (e.g. a batch that only moves the watermark): the
+            # state of the last committed batch stays current.
+            return
+        batch = batch.persist()
         session = batch.sparkSession
         last_order = last_value(session, output, "last_order_id", batch_id, base_order)
         last_item = last_value(session, output, "last_order_item_id", batch_id, base_item)
@@ -74,6 +79,7 @@ def start_order_intake(spark: SparkSession, source: str, products: DataFrame, or
             "last_order_id": top_order if top_order is not None else last_order,
             "last_order_item_id": top_item if top_item is not None else last_item,
         })
+        batch.unpersist()
 
     writer = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True)
     return writer.start()

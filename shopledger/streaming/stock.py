@@ -103,6 +103,11 @@ def start_stock_levels(spark: SparkSession, source: str, products: DataFrame, ou
     allowed = int(lateness.total_seconds() * 1_000_000)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            # Nothing arrived (e.g. a batch that only moves the watermark): the
+            # state of the last committed batch stays current.
+            return
+        batch = batch.persist()
         session = batch.sparkSession
         previous = _latest_committed(session, output, batch_id)
         earlier_max = None if previous is None else last_value(session, output, "max_ts_micros", batch_id, 0)
@@ -125,6 +130,7 @@ def start_stock_levels(spark: SparkSession, source: str, products: DataFrame, ou
         next_state.write.mode("overwrite").parquet(batch_path(output, "stock", batch_id))
         still.write.mode("overwrite").parquet(batch_path(output, "pending", batch_id))
         commit_batch(session, output, batch_id, {"max_ts_micros": new_max})
+        batch.unpersist()
 
     writer = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True)
     return writer.start()
