@@ -284,7 +284,7 @@ def apply_product_edits(products: DataFrame, order_lines: DataFrame, edits: Data
     return {"products": next_existing.unionByName(inserted), "refused": refused}
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 #
 # DuckDB statements over the shop tables, written independently of the plans
 # above, with the jobs' default parameters.

@@ -296,7 +296,7 @@ def next_product_table(products: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 #
 # DuckDB statements over the shop tables, written independently of the plans
 # above, with the jobs' default parameters.

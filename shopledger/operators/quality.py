@@ -169,7 +169,7 @@ def clean_order_lines(order_lines: DataFrame, orders: DataFrame, products: DataF
     }
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 
 CONSTRAINT_VIOLATIONS_SQL = """
 SELECT DISTINCT * FROM (

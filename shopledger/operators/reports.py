@@ -372,7 +372,7 @@ def api_sales_by_user(orders: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 #
 # DuckDB statements over the shop tables, stated independently of the Spark
 # plans above, for the default period 2023-01-01 .. 2024-12-31. Ratios are

@@ -103,7 +103,7 @@ def run_stream_payment_breakdown(spark: SparkSession, location: str) -> DataFram
     return _run(spark, location, "payment_breakdown").drop("method_key")
 
 
-# Reference SQL: the stream's final tables equal these aggregates over the whole orders table.
+# DuckDB statements: the stream's final tables equal these aggregates over the whole orders table.
 
 STREAM_DAILY_SALES_SQL = """
 SELECT CAST(created_date AS DATE) AS sale_date, CAST(sum(total_amount) AS DECIMAL(20,2)) AS daily_sales,

@@ -1,4 +1,4 @@
-"""Plain-Python serial models of the ordered jobs, used as brute-force references.
+"""Plain-Python serial models of the ordered jobs, used as brute-force checks.
 
 They read the same Parquet tables with pyarrow and follow the written rules
 one event at a time, with no Spark involved.

@@ -37,6 +37,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_job_matches_reference_sql(spark, request, which, job, sql):
+def test_job_matches_duckdb_statement(spark, request, which, job, sql):
     location = request.getfixturevalue(which)
     assert spark_rows(job(spark, location)) == duck_rows(location, sql)

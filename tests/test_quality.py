@@ -16,7 +16,7 @@ from tests.conftest import duck_rows, spark_rows
     (PQ.run_load_clean_order_lines, Q.LOAD_CLEAN_ORDER_LINES_SQL),
     (PQ.run_seed_reference_rows, Q.SEED_REFERENCE_ROWS_SQL),
 ], ids=["constraint_violations", "load_clean_order_lines", "seed_reference_rows"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_statement(spark, request, which, job, sql):
     location = request.getfixturevalue(which)
     assert spark_rows(job(spark, location)) == duck_rows(location, sql)
 
