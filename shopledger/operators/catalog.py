@@ -394,3 +394,50 @@ SELECT r.product_id,
        CASE WHEN r.product_id NOT IN (SELECT product_id FROM pos_products) THEN 'unknown product'
             WHEN r.product_id IN (SELECT product_id FROM order_lines) THEN 'has orders' END AS reason
 FROM req r"""
+
+APPLY_PRODUCT_EDITS_SQL = _VALID_FORMS_SQL + """, last_upd AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY ts DESC, event_id DESC) AS rn
+    FROM forms WHERE action = 'update' AND valid AND product_id IN (SELECT product_id FROM pos_products)
+  ) WHERE rn = 1
+), last_del AS (
+  SELECT * FROM (
+    SELECT product_id, ts, event_id,
+           row_number() OVER (PARTITION BY product_id ORDER BY ts DESC, event_id DESC) AS rn
+    FROM (SELECT DISTINCT event_id, ts, product_id FROM catalog_edits WHERE action = 'delete') d
+    WHERE product_id IN (SELECT product_id FROM pos_products)
+      AND product_id NOT IN (SELECT product_id FROM order_lines)
+  ) WHERE rn = 1
+), inserted AS (
+  SELECT (SELECT max(product_id) FROM pos_products) + row_number() OVER (ORDER BY ts, event_id) AS product_id,
+         name, description, price, cost_price, stock_quantity, barcode, category_id, is_active
+  FROM forms WHERE action = 'insert' AND valid
+)
+SELECT p.product_id,
+       CASE WHEN u.product_id IS NULL THEN p.name ELSE u.name END AS name,
+       CASE WHEN u.product_id IS NULL THEN p.description ELSE u.description END AS description,
+       CASE WHEN u.product_id IS NULL THEN p.price ELSE u.price END AS price,
+       CASE WHEN u.product_id IS NULL THEN p.cost_price ELSE u.cost_price END AS cost_price,
+       CASE WHEN u.product_id IS NULL THEN p.stock_quantity ELSE u.stock_quantity END AS stock_quantity,
+       CASE WHEN u.product_id IS NULL THEN p.barcode ELSE u.barcode END AS barcode,
+       CASE WHEN u.product_id IS NULL THEN p.category_id ELSE u.category_id END AS category_id,
+       CASE WHEN d.product_id IS NOT NULL
+                 AND (u.product_id IS NULL OR d.ts > u.ts OR (d.ts = u.ts AND d.event_id > u.event_id)) THEN false
+            WHEN u.product_id IS NULL THEN p.is_active ELSE u.is_active END AS is_active
+FROM pos_products p
+LEFT JOIN last_upd u ON u.product_id = p.product_id
+LEFT JOIN last_del d ON d.product_id = p.product_id
+UNION ALL
+SELECT * FROM inserted"""
+
+STOCK_REPORT_EXPORT_SQL = """
+WITH c AS (""" + PRODUCT_CATALOG_SQL + """)
+SELECT CAST(product_id AS VARCHAR) AS ProductID, name AS Name, description AS Description,
+       CAST(price AS VARCHAR) AS Price, coalesce(CAST(cost_price AS VARCHAR), '') AS CostPrice,
+       CAST(stock_quantity AS VARCHAR) AS StockQuantity,
+       CASE WHEN stock_quantity <= 0 THEN 'OUT OF STOCK'
+            WHEN stock_quantity <= 3 THEN 'VERY LOW (' || stock_quantity || ')'
+            WHEN stock_quantity <= 10 THEN 'LOW (' || stock_quantity || ')'
+            ELSE 'IN STOCK (' || stock_quantity || ')' END AS Status,
+       barcode AS Barcode, category_name AS Category, CASE WHEN is_active THEN 'True' ELSE 'False' END AS IsActive
+FROM c"""

@@ -392,3 +392,9 @@ SELECT p.product_id, coalesce(p.stock_quantity, 0) AS stock_before, CAST(w.s AS
        w.applied, w.refused
 FROM last l JOIN walk w ON w.product_id = l.product_id AND w.k = l.k
 JOIN pos_products p ON p.product_id = l.product_id"""
+
+STOCK_ADJUSTMENT_BATCH_SQL = """
+SELECT p.product_id, p.name, p.description, p.price, p.cost_price,
+       CASE WHEN a.product_id IS NULL THEN p.stock_quantity ELSE a.stock_after END AS stock_quantity,
+       p.barcode, p.category_id, p.is_active
+FROM pos_products p LEFT JOIN (""" + APPLY_STOCK_ADJUSTMENTS_SQL + """) a ON a.product_id = p.product_id"""

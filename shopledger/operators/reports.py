@@ -545,3 +545,10 @@ SELECT o.user_id, u.username, u.role, count(*) AS order_count,
 FROM pos_orders o LEFT JOIN pos_users u ON u.user_id = o.user_id
 WHERE o.user_id IS NOT NULL
 GROUP BY o.user_id, u.username, u.role"""
+
+SALES_DETAIL_EXPORT_SQL = "WITH" + PERIOD_LINES_SQL + """
+SELECT order_number AS OrderNumber, strftime(created_date, '%Y-%m-%dT%H:%M:%S') AS Date,
+       CAST(total_amount AS VARCHAR) AS "TotalAmount(Rs)", payment_method AS PaymentMethod, name AS Product,
+       CAST(quantity AS VARCHAR) AS Quantity, CAST(unit_price AS VARCHAR) AS "UnitPrice(Rs)",
+       CAST(total_price AS VARCHAR) AS "TotalPrice(Rs)"
+FROM period_lines"""

@@ -23,6 +23,8 @@ CASES = [
     (PC.run_insert_products, C.INSERT_PRODUCTS_SQL),
     (PC.run_update_products, C.UPDATE_PRODUCTS_SQL),
     (PC.run_soft_delete_products, C.SOFT_DELETE_PRODUCTS_SQL),
+    (PC.run_apply_product_edits, C.APPLY_PRODUCT_EDITS_SQL),
+    (PC.run_stock_report_export, C.STOCK_REPORT_EXPORT_SQL),
     (PI.run_stock_status, I.STOCK_STATUS_SQL),
     (PI.run_filter_stock, I.FILTER_STOCK_SQL),
     (PI.run_stock_statistics, I.STOCK_STATISTICS_SQL),
@@ -32,6 +34,7 @@ CASES = [
     (PI.run_deduct_stock, I.DEDUCT_STOCK_SQL),
     (PI.run_preview_stock_adjustments, I.PREVIEW_STOCK_ADJUSTMENTS_SQL),
     (PI.run_apply_stock_adjustments, I.APPLY_STOCK_ADJUSTMENTS_SQL),
+    (PI.run_stock_adjustment_batch, I.STOCK_ADJUSTMENT_BATCH_SQL),
 ]
 
 

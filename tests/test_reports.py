@@ -28,6 +28,7 @@ CASES = [
     (P.run_sales_by_category, R.SALES_BY_CATEGORY_SQL),
     (P.run_order_amount_audit, R.ORDER_AMOUNT_AUDIT_SQL),
     (P.run_api_sales_by_user, R.API_SALES_BY_USER_SQL),
+    (P.run_sales_detail_export, R.SALES_DETAIL_EXPORT_SQL),
 ]
 
 
