@@ -233,8 +233,8 @@ def apply_product_edits(products: DataFrame, order_lines: DataFrame, edits: Data
     Returns ``products`` (the next table) and ``refused`` (submissions not
     applied, with reason).
     """
-    edits = edits.dropDuplicates(["event_id"])
-    validated = validate_products(edits)
+    edits = edits.dropDuplicates(["event_id"]).cache()
+    validated = validate_products(edits).cache()
     last = _last_valid_updates(products, validated)
     deletes = edits.filter((F.col("action") == "delete") & F.col("product_id").isNotNull())
     ordered = order_lines.select("product_id").distinct().withColumn("has_orders", F.lit(True))
@@ -247,6 +247,7 @@ def apply_product_edits(products: DataFrame, order_lines: DataFrame, edits: Data
             F.when(F.col("known").isNull(), F.lit("unknown product")).when(F.col("has_orders"), F.lit("has orders")),
         )
     )
+    deletes_checked = deletes_checked.cache()
     last_delete = (
         deletes_checked.filter(F.col("reason").isNull())
         .groupBy("product_id")

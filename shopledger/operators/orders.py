@@ -192,7 +192,7 @@ def intake_outputs(decided: DataFrame, order_lines: DataFrame) -> dict[str, Data
     base = order_lines.agg(F.max("order_item_id")).first()[0] or 0
     new_lines = append_sequence(items, ["order_id", "pos"], "order_item_id", start=base + 1).select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price", "total_price"
-    )
+    ).cache()
     refused = decided.filter(~F.col("accepted")).select("event_id", "ts", "reason")
     return {"orders": new_orders, "order_lines": new_lines, "refused": refused}
 

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.text import name_key
-from shopledger.operators.reports import distinct_lines
 
 HEAVY_SHARE = 0.01
 QUANTILES = (0.5, 0.9, 0.99)
