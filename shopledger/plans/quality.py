@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.operators import quality as Q
 from shopledger.session import scratch_location
+from shopledger.sources.publish import publish
 from shopledger.sources.tables import TableStore
 
 
@@ -14,22 +15,21 @@ def run_constraint_violations(spark: SparkSession, location: str) -> DataFrame:
     return Q.constraint_violations({name: t.table(name) for name in Q.KEYS})
 
 
-def seed_reference_rows_job(spark: SparkSession, location: str, output: str) -> DataFrame:
-    """Write users and categories with the missing defaults added to ``output``; return the added rows.
+def seed_reference_rows_job(spark: SparkSession, location: str, output: str, version: str = "v1") -> DataFrame:
+    """Publish users and categories with the missing defaults added; return the added rows.
 
-    ``location`` may be ``output`` itself: a second run then finds the defaults and adds nothing.
+    The published folder (``published_location(spark, output)``) is a table
+    location: running the job again on it finds the defaults and adds nothing.
     """
     t = TableStore(spark, location)
     users, categories = t.table("pos_users"), t.table("pos_categories")
     added = Q.seed_missing(users, categories)
     listing = Q.seeded_rows(added).cache()
     listing.count()
-    staged = scratch_location(spark, "seed-stage")
-    users.unionByName(added["pos_users"]).write.mode("overwrite").parquet(f"{staged}/pos_users.parquet")
-    categories.unionByName(added["pos_categories"]).write.mode("overwrite").parquet(f"{staged}/pos_categories.parquet")
-    staged_store = TableStore(spark, staged)
-    for name in ("pos_users", "pos_categories"):
-        staged_store.table(name).write.mode("overwrite").parquet(f"{output.rstrip('/')}/{name}.parquet")
+    publish(spark, output, version, {
+        "pos_users": users.unionByName(added["pos_users"]),
+        "pos_categories": categories.unionByName(added["pos_categories"]),
+    })
     return listing
 
 
@@ -37,15 +37,17 @@ def run_seed_reference_rows(spark: SparkSession, location: str) -> DataFrame:
     return seed_reference_rows_job(spark, location, scratch_location(spark, "seeded"))
 
 
-def load_clean_order_lines_job(spark: SparkSession, location: str, output: str) -> dict[str, str]:
-    """Write clean lines partitioned by order month and the quarantine; a rerun replaces both."""
+def load_clean_order_lines_job(spark: SparkSession, location: str, output: str, version: str = "v1") -> dict[str, str]:
+    """Publish the clean lines partitioned by order month, with the quarantine.
+
+    A rerun publishes a new attempt that readers then see in place of the old
+    one, so lines are never appended twice.
+    """
     t = TableStore(spark, location)
     parts = Q.clean_order_lines(t.table("order_lines"), t.table("pos_orders"), t.table("pos_products"))
-    root = output.rstrip("/")
-    (parts["order_lines"].sortWithinPartitions("order_month")
-     .write.mode("overwrite").partitionBy("order_month").parquet(f"{root}/order_lines"))
-    parts["quarantine"].write.mode("overwrite").parquet(f"{root}/quarantine")
-    return {"order_lines": f"{root}/order_lines", "quarantine": f"{root}/quarantine"}
+    clean = parts["order_lines"].sortWithinPartitions("order_month")
+    return publish(spark, output, version, {"order_lines": clean, "quarantine": parts["quarantine"]},
+                   partition_by={"order_lines": ["order_month"]})
 
 
 def run_load_clean_order_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -57,8 +57,8 @@ def products_json(products: DataFrame) -> DataFrame:
 
 
 def write_json_lines(feed: DataFrame, path: str) -> None:
-    """Write the ``json`` column as JSON lines, replacing any earlier export at ``path``."""
-    feed.select(F.col("json").alias("value")).write.mode("overwrite").text(path)
+    """Write the ``json`` column as JSON lines to a new folder ``path``."""
+    feed.select(F.col("json").alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_json_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -86,10 +86,10 @@ def stock_report_rows(catalog: DataFrame) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str, order_by: list | None = None) -> None:
-    """Write rows as one CSV folder with a header, in the given order across part files."""
+    """Write rows as one new CSV folder with a header, in the given order across part files."""
     if order_by:
         rows = rows.orderBy(*order_by)
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, header: list[str]) -> DataFrame:

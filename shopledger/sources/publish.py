@@ -1,51 +1,85 @@
-"""Publishing several outputs as one set.
+"""Publishing several outputs as one set, without overwriting or deleting anything.
 
 Parquet folders have no transactions, so a job that must publish several
-tables together writes each of them below ``<root>/<version>/`` and then
-writes a commit marker ``<root>/_commits/<version>``. Readers take the newest
-committed version only; a stopped run leaves an uncommitted folder that no
-reader sees, and a rerun with the same version overwrites it and commits.
+tables together writes each of them below a fresh attempt folder,
+``<root>/<version>/attempt=<id>/<name>.parquet``, and then writes a commit
+marker ``<root>/_commits/version=<version>/attempt=<id>``. Readers take the
+newest committed version (and its latest committed attempt) only. A stopped run
+leaves an uncommitted attempt that no reader sees; a rerun writes a new attempt
+and commits it, so readers move to the rerun's result. Because every attempt
+folder is new, no existing file is ever replaced or removed.
+
+A committed attempt folder holds ``<name>.parquet`` for each output, so it can be
+handed to any job as its table location.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.StringType()),
+    T.StructField("attempt", T.StringType()),
+    T.StructField("outputs", T.ArrayType(T.StringType())),
+])
+
+
+def new_attempt() -> str:
+    """A sortable, unique attempt id: UTC time then random digits."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def attempt_location(root: str, version: str, attempt: str) -> str:
+    return f"{root.rstrip('/')}/{version}/attempt={attempt}"
+
 
 def publish(spark: SparkSession, root: str, version: str, outputs: dict[str, DataFrame],
             partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
-    """Write every output, then commit the version. Returns the output paths."""
-    root = root.rstrip("/")
+    """Write every output into a fresh attempt folder, then commit it. Returns the output paths."""
+    attempt = new_attempt()
+    folder = attempt_location(root, version, attempt)
     paths = {}
     for name, df in outputs.items():
-        path = f"{root}/{version}/{name}"
-        writer = df.write.mode("overwrite")
+        path = f"{folder}/{name}.parquet"
+        writer = df.write.mode("errorifexists")
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(path)
         paths[name] = path
-    marker = spark.createDataFrame([(version, sorted(outputs))], "version string, outputs array<string>")
-    marker.coalesce(1).write.mode("overwrite").json(f"{root}/_commits/{version}")
+    marker = spark.createDataFrame([(version, attempt, sorted(outputs))], COMMIT_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").json(
+        f"{root.rstrip('/')}/_commits/version={version}/attempt={attempt}")
     return paths
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed versions, oldest first (versions sort as text)."""
-    schema = T.StructType([T.StructField("version", T.StringType()), T.StructField("outputs", T.ArrayType(T.StringType()))])
+def committed(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """Committed (version, attempt) pairs, oldest first. The list is small: one entry per run."""
     try:
-        rows = spark.read.schema(schema).json(f"{root.rstrip('/')}/_commits/*").select("version").distinct().collect()
+        rows = spark.read.schema(COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits/*/*").select(
+            "version", "attempt").distinct().collect()
     except Exception:
         return []
-    return sorted(r[0] for r in rows)
+    return sorted((r[0], r[1]) for r in rows)
+
+
+def published_location(spark: SparkSession, root: str, version: str | None = None) -> str:
+    """The folder of the newest committed attempt (of the given or the newest version)."""
+    pairs = committed(spark, root)
+    if version is not None:
+        pairs = [p for p in pairs if p[0] == version]
+    if not pairs:
+        raise FileNotFoundError(f"no committed output below {root}")
+    latest_version = max(p[0] for p in pairs)
+    attempt = max(p[1] for p in pairs if p[0] == latest_version)
+    return attempt_location(root, latest_version, attempt)
 
 
 def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
     """Read one output of the newest (or the given) committed version."""
-    if version is None:
-        versions = committed_versions(spark, root)
-        if not versions:
-            raise FileNotFoundError(f"no committed version below {root}")
-        version = versions[-1]
-    return spark.read.parquet(f"{root.rstrip('/')}/{version}/{name}")
+    return spark.read.parquet(f"{published_location(spark, root, version)}/{name}.parquet")
+

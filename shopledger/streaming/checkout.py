@@ -5,7 +5,8 @@ payments is decided with the batch checkout rule against the stock left by all
 earlier accepted payments (kept as a per-batch state table of consumed stock)
 and with the carts accepted in earlier batches counted as already paid. New
 orders get ids continuing from the previous committed batch. Every output is
-written under its batch id, so a batch that runs again replaces its own rows.
+written into a new attempt folder of its batch, and readers use only the
+committed attempt, so a batch that runs again is counted once.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from shopledger.schemas import MONEY_SUM
 from shopledger.session import scratch_location
 from shopledger.sources.tables import TableStore
 from shopledger.streaming.common import (
-    batch_path, commit_batch, last_value, progress, read_batches, read_feed, run_available, write_batch,
+    batch_path, commit_batch, last_value, latest_committed, new_attempt, read_batches, read_feed, run_available,
+    write_batch,
 )
 
 STOCK_STATE = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("stock", T.IntegerType())])
@@ -34,17 +36,12 @@ DECISIONS = T.StructType([
 DECISION_COLUMNS = DECISIONS.fieldNames()
 
 
-def _latest_committed(spark: SparkSession, root: str, before: int) -> int | None:
-    row = progress(spark, root).filter(F.col("batch_id") < before).agg(F.max("batch_id")).first()
-    return None if row is None else row[0]
-
-
 def start_till_checkout(spark: SparkSession, source: str, till_events: DataFrame, products: DataFrame,
                         orders: DataFrame, output: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, file_glob: str | None = None):
     """Start the checkout stream from a payment feed folder into ``output``."""
-    lines_path = f"{output.rstrip('/')}/_cart_lines"
-    K.replay_carts(till_events, products).write.mode("overwrite").parquet(lines_path)
+    lines_path = f"{output.rstrip('/')}/_cart_lines/attempt={new_attempt()}"
+    K.replay_carts(till_events, products).write.mode("errorifexists").parquet(lines_path)
     base_order = orders.agg(F.max("order_id")).first()[0] or 0
     stored = products.select("product_id", stock_or_zero(F.col("stock_quantity")).alias("stock"))
     feed = read_feed(spark, source, "till_payments", max_files_per_trigger, file_glob)
@@ -56,10 +53,11 @@ def start_till_checkout(spark: SparkSession, source: str, till_events: DataFrame
             return
         batch = batch.persist()
         session = batch.sparkSession
+        attempt = new_attempt()
         lines = session.read.parquet(lines_path)
-        previous = _latest_committed(session, output, batch_id)
+        previous = latest_committed(session, output, batch_id)
         state = (session.createDataFrame([], STOCK_STATE) if previous is None
-                 else session.read.schema(STOCK_STATE).parquet(batch_path(output, "stock", previous)))
+                 else session.read.schema(STOCK_STATE).parquet(batch_path(output, "stock", *previous)))
         stock = stored.join(state.withColumnRenamed("stock", "_left"), "product_id", "left").select(
             "product_id", F.coalesce(F.col("_left"), F.col("stock")).alias("stock"))
         accepted_before = read_batches(session, output, "decisions", DECISIONS, upto=batch_id - 1).filter(
@@ -76,11 +74,11 @@ def start_till_checkout(spark: SparkSession, source: str, till_events: DataFrame
         touched = stock.join(used, "product_id").select(
             "product_id", (F.col("stock") - F.col("_used")).cast("int").alias("stock"))
         next_state = state.join(touched.select("product_id"), "product_id", "left_anti").unionByName(touched)
-        write_batch(decided.select(*DECISION_COLUMNS), output, "decisions", batch_id)
-        write_batch(new_orders, output, "orders", batch_id)
-        next_state.write.mode("overwrite").parquet(batch_path(output, "stock", batch_id))
+        write_batch(decided.select(*DECISION_COLUMNS), output, "decisions", batch_id, attempt)
+        write_batch(new_orders, output, "orders", batch_id, attempt)
+        write_batch(next_state, output, "stock", batch_id, attempt)
         top = numbered.agg(F.max("order_id")).first()[0]
-        commit_batch(session, output, batch_id, {"last_order_id": top if top is not None else last_order})
+        commit_batch(session, output, batch_id, attempt, {"last_order_id": top if top is not None else last_order})
         batch.unpersist()
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True)

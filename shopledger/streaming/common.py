@@ -1,4 +1,11 @@
-"""Shared pieces of the streams: feed readers, per-batch sinks and progress records."""
+"""Shared pieces of the streams: feed readers, per-batch sinks and progress records.
+
+Every run of a micro-batch writes into a fresh attempt folder,
+``<root>/<name>/batch_id=<n>/attempt=<id>``, and then records the attempt in
+``<root>/_progress``. Readers use only recorded attempts (the latest one per
+batch), so a batch that runs again after a failure never double-counts and
+nothing written earlier is replaced or removed.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +15,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopledger.schemas import TABLES
+from shopledger.sources.publish import new_attempt
+
+__all__ = [
+    "new_attempt", "read_feed", "batch_path", "write_batch", "read_batches", "commit_batch",
+    "committed_attempts", "latest_committed", "last_value", "run_available",
+]
 
 
 def read_feed(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None,
@@ -24,64 +37,74 @@ def read_feed(spark: SparkSession, path: str, table: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def batch_path(root: str, name: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{name}/batch_id={batch_id}"
-
-
-def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Write one micro-batch's rows of an output; rerunning the batch replaces them."""
-    df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
+def batch_path(root: str, name: str, batch_id: int, attempt: str) -> str:
+    return f"{root.rstrip('/')}/{name}/batch_id={batch_id}/attempt={attempt}"
 
 
-def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType,
-                 upto: int | None = None) -> DataFrame:
-    """All committed batches of an output (with a ``batch_id`` column), optionally up to a batch."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(f"{root.rstrip('/')}/{name}")
-    except Exception:
-        return spark.createDataFrame([], full)
-    committed = committed_batches(spark, root)
-    df = df.join(F.broadcast(committed), "batch_id", "left_semi")
-    if upto is not None:
-        df = df.filter(F.col("batch_id") <= upto)
-    return df
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int, attempt: str) -> None:
+    """Write one micro-batch attempt's rows of an output into a new folder."""
+    df.write.mode("errorifexists").parquet(batch_path(root, name, batch_id, attempt))
 
 
 PROGRESS_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
     T.StructField("name", T.StringType()),
     T.StructField("value", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
 ])
 
 
-def commit_batch(spark: SparkSession, root: str, batch_id: int, values: dict[str, int | None]) -> None:
-    """Record that a batch's outputs are complete, with counters the next batch continues from."""
-    rows = [(batch_id, k, None if v is None else int(v)) for k, v in values.items()]
-    spark.createDataFrame(rows, PROGRESS_SCHEMA).drop("batch_id").coalesce(1).write.mode("overwrite").parquet(
-        batch_path(root, "_progress", batch_id))
-
+def commit_batch(spark: SparkSession, root: str, batch_id: int, attempt: str, values: dict[str, int | None]) -> None:
+    """Record that an attempt's outputs are complete, with counters the next batch continues from."""
+    rows = [(k, None if v is None else int(v)) for k, v in values.items()] or [("done", None)]
+    spark.createDataFrame(rows, "name string, value long").coalesce(1).write.mode("errorifexists").parquet(
+        batch_path(root, "_progress", batch_id, attempt))
 
-def committed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Batch ids with a progress record (one row per committed batch)."""
-    return progress(spark, root).select("batch_id").distinct()
 
-
-def progress(spark: SparkSession, root: str) -> DataFrame:
+def _progress(spark: SparkSession, root: str) -> DataFrame:
     try:
         return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{root.rstrip('/')}/_progress")
     except Exception:
         return spark.createDataFrame([], PROGRESS_SCHEMA)
 
 
+def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """(batch_id, attempt) of the attempt readers use for every committed batch."""
+    return _progress(spark, root).groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+
+
+def latest_committed(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """The latest committed (batch_id, attempt) before a batch id (or overall)."""
+    attempts = committed_attempts(spark, root)
+    if before is not None:
+        attempts = attempts.filter(F.col("batch_id") < before)
+    row = attempts.orderBy(F.desc("batch_id")).first()
+    return None if row is None else (int(row["batch_id"]), row["attempt"])
+
+
+def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                 upto: int | None = None) -> DataFrame:
+    """Rows of an output from the committed attempts (with a ``batch_id`` column), optionally up to a batch."""
+    full = T.StructType(list(schema.fields) + [
+        T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+    try:
+        df = spark.read.schema(full).parquet(f"{root.rstrip('/')}/{name}")
+    except Exception:
+        return spark.createDataFrame([], full).drop("attempt")
+    df = df.join(F.broadcast(committed_attempts(spark, root)), ["batch_id", "attempt"], "left_semi")
+    if upto is not None:
+        df = df.filter(F.col("batch_id") <= upto)
+    return df.drop("attempt")
+
+
 def last_value(spark: SparkSession, root: str, name: str, before_batch: int, default: int) -> int:
     """The counter recorded by the latest committed batch before ``before_batch``."""
-    row = (
-        progress(spark, root)
+    rows = (
+        _progress(spark, root).join(committed_attempts(spark, root), ["batch_id", "attempt"], "left_semi")
         .filter((F.col("name") == name) & (F.col("batch_id") < before_batch))
         .orderBy(F.desc("batch_id")).select("value").first()
     )
-    return default if row is None or row[0] is None else int(row[0])
+    return default if rows is None or rows[0] is None else int(rows[0])
 
 
 def run_available(query: StreamingQuery) -> None:

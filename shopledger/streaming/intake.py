@@ -6,8 +6,9 @@ deliveries are dropped by a streaming de-duplication on event_id within a
 watermark on the request time (copies carry the same time). Accepted requests
 get order ids continuing from the last id of the previous committed batch, so
 the ids equal those of the batch job over the whole feed. A batch's orders,
-lines and refusals are written under its batch id and then committed with the
-last ids; a batch that runs again overwrites its own folders.
+lines and refusals are written into a new attempt folder of its batch and then
+committed with the last ids; a batch that runs again writes and commits a new
+attempt, and readers use only the committed one.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from shopledger.schemas import ORDER_LINES, ORDERS
 from shopledger.session import scratch_location
 from shopledger.sources.tables import TableStore
 from shopledger.streaming.common import (
-    commit_batch, last_value, read_batches, read_feed, run_available, write_batch,
+    commit_batch, last_value, new_attempt, read_batches, read_feed, run_available, write_batch,
 )
 
 DEDUPE_DELAY = "3 days"
@@ -55,6 +56,7 @@ def start_order_intake(spark: SparkSession, source: str, products: DataFrame, or
             return
         batch = batch.persist()
         session = batch.sparkSession
+        attempt = new_attempt()
         last_order = last_value(session, output, "last_order_id", batch_id, base_order)
         last_item = last_value(session, output, "last_order_item_id", batch_id, base_item)
         parsed = O.parse_order_requests(batch)
@@ -70,12 +72,13 @@ def start_order_intake(spark: SparkSession, source: str, products: DataFrame, or
             "order_id", "pos", "it.product_id", "it.quantity", "it.unit_price", "it.total_price")
         new_lines = append_sequence(items, ["order_id", "pos"], "order_item_id", start=last_item + 1).select(
             *ORDER_LINES.fieldNames()).cache()
-        write_batch(new_orders, output, "orders", batch_id)
-        write_batch(new_lines, output, "order_lines", batch_id)
-        write_batch(decided.filter(~F.col("accepted")).select("event_id", "ts", "reason"), output, "refused", batch_id)
+        write_batch(new_orders, output, "orders", batch_id, attempt)
+        write_batch(new_lines, output, "order_lines", batch_id, attempt)
+        write_batch(decided.filter(~F.col("accepted")).select("event_id", "ts", "reason"), output, "refused",
+                    batch_id, attempt)
         top_order = numbered.agg(F.max("order_id")).first()[0]
         top_item = new_lines.agg(F.max("order_item_id")).first()[0]
-        commit_batch(session, output, batch_id, {
+        commit_batch(session, output, batch_id, attempt, {
             "last_order_id": top_order if top_order is not None else last_order,
             "last_order_item_id": top_item if top_item is not None else last_item,
         })

@@ -4,8 +4,8 @@ Daily sales, hourly sales and the payment breakdown are stateful streaming
 aggregations without a watermark: a late order still updates its own day, and
 the state is bounded by the number of keys (dates, 24 hours, payment methods),
 not by the number of orders. In update mode each micro-batch emits the keys it
-changed; the sink writes them under the batch id, and the current table is the
-latest row per key among committed batches.
+changed; the sink writes them into a new attempt folder of the batch, and the
+current table is the latest row per key among committed batches.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from shopledger.functions.money import money_sum
 from shopledger.functions.text import name_key
 from shopledger.schemas import MONEY_SUM
 from shopledger.session import scratch_location
-from shopledger.streaming.common import commit_batch, read_batches, read_feed, run_available, write_batch
+from shopledger.streaming.common import commit_batch, new_attempt, read_batches, read_feed, run_available, write_batch
 
 
 def daily_sales_updates(orders: DataFrame) -> DataFrame:
@@ -66,8 +66,9 @@ def start_sales_stream(spark: SparkSession, source: str, output: str, checkpoint
     updates = build(read_feed(spark, source, "pos_orders", max_files_per_trigger, file_glob))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, report, batch_id)
-        commit_batch(batch.sparkSession, output, batch_id, {"rows": None})
+        attempt = new_attempt()
+        write_batch(batch, output, report, batch_id, attempt)
+        commit_batch(batch.sparkSession, output, batch_id, attempt, {})
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -7,7 +7,8 @@ still arrive up to an hour "in the past", moves are held as pending until the
 largest time seen passes them by the allowed lateness; only then is their
 order final and they are folded into the stock. Stock never expires from state.
 
-State lives in tables below the output folder, one version per micro-batch:
+State lives in tables below the output folder, one committed attempt per
+micro-batch (see :mod:`shopledger.streaming.common`):
 ``stock`` (products whose moves were folded), ``pending`` (moves not yet
 final), plus the largest time seen in the progress record. The current result
 folds the pending moves over the stock state.
@@ -28,7 +29,8 @@ from shopledger.schemas import STOCK_MOVES
 from shopledger.session import scratch_location
 from shopledger.sources.tables import TableStore
 from shopledger.streaming.common import (
-    batch_path, commit_batch, last_value, progress, read_batches, read_feed, run_available, write_batch,
+    batch_path, commit_batch, last_value, latest_committed, new_attempt, read_batches, read_feed, run_available,
+    write_batch,
 )
 
 LATENESS = dt.timedelta(hours=1)
@@ -65,15 +67,11 @@ def stock_levels(products: DataFrame, stock_moves: DataFrame, lateness: dt.timed
     )
 
 
-def _latest_committed(spark: SparkSession, root: str, before: int) -> int | None:
-    row = progress(spark, root).filter(F.col("batch_id") < before).agg(F.max("batch_id")).first()
-    return None if row is None else row[0]
-
-
-def _read_state(spark: SparkSession, root: str, name: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
-    if batch_id is None:
+def _read_state(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                committed: tuple[int, str] | None) -> DataFrame:
+    if committed is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_path(root, name, batch_id))
+    return spark.read.schema(schema).parquet(batch_path(root, name, *committed))
 
 
 def _fold(products: DataFrame, state: DataFrame, moves: DataFrame) -> DataFrame:
@@ -109,13 +107,14 @@ def start_stock_levels(spark: SparkSession, source: str, products: DataFrame, ou
             return
         batch = batch.persist()
         session = batch.sparkSession
-        previous = _latest_committed(session, output, batch_id)
+        attempt = new_attempt()
+        previous = latest_committed(session, output, batch_id)
         earlier_max = None if previous is None else last_value(session, output, "max_ts_micros", batch_id, 0)
         marked = mark_late(batch.select(*move_cols), earlier_max, lateness).cache()
         known = products.select("product_id")
-        write_batch(marked.filter(F.col("late")).select(*move_cols), output, "late", batch_id)
+        write_batch(marked.filter(F.col("late")).select(*move_cols), output, "late", batch_id, attempt)
         on_time = marked.filter(~F.col("late")).select(*move_cols)
-        write_batch(on_time.join(known, "product_id", "left_anti"), output, "unknown_product", batch_id)
+        write_batch(on_time.join(known, "product_id", "left_anti"), output, "unknown_product", batch_id, attempt)
         pending = _read_state(session, output, "pending", STOCK_MOVES, previous).unionByName(
             on_time.join(known, "product_id", "left_semi"))
         batch_max = marked.agg(F.max(_micros(F.col("ts")))).first()[0]
@@ -127,9 +126,9 @@ def start_stock_levels(spark: SparkSession, source: str, products: DataFrame, ou
         state = _read_state(session, output, "stock", STOCK_STATE, previous)
         folded = _fold(products, state, ready).cache()
         next_state = state.join(folded.select("product_id"), "product_id", "left_anti").unionByName(folded)
-        next_state.write.mode("overwrite").parquet(batch_path(output, "stock", batch_id))
-        still.write.mode("overwrite").parquet(batch_path(output, "pending", batch_id))
-        commit_batch(session, output, batch_id, {"max_ts_micros": new_max})
+        write_batch(next_state, output, "stock", batch_id, attempt)
+        write_batch(still, output, "pending", batch_id, attempt)
+        commit_batch(session, output, batch_id, attempt, {"max_ts_micros": new_max})
         batch.unpersist()
 
     writer = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True)
@@ -138,7 +137,7 @@ def start_stock_levels(spark: SparkSession, source: str, products: DataFrame, ou
 
 def current_levels(spark: SparkSession, output: str, products: DataFrame) -> DataFrame:
     """Stock per product with an on-time move: the folded state with pending moves applied."""
-    last = _latest_committed(spark, output, 1 << 62)
+    last = latest_committed(spark, output)
     state = _read_state(spark, output, "stock", STOCK_STATE, last)
     pending = _read_state(spark, output, "pending", STOCK_MOVES, last)
     tentative = _fold(products, state, pending)

@@ -7,6 +7,7 @@ import pytest
 from shopledger.operators import quality as Q
 from shopledger.plans import quality as PQ
 from shopledger.session import scratch_location
+from shopledger.sources.publish import published_location, read_published
 from tests.conftest import duck_rows, spark_rows
 
 
@@ -25,15 +26,15 @@ def test_seeding_twice_adds_nothing(spark, sf_dir):
     out = scratch_location(spark, "seed-test")
     first = PQ.seed_reference_rows_job(spark, sf_dir, out)
     assert first.count() >= 0
-    again = PQ.seed_reference_rows_job(spark, out, scratch_location(spark, "seed-test-2"))
+    again = PQ.seed_reference_rows_job(spark, published_location(spark, out), scratch_location(spark, "seed-test-2"))
     assert again.count() == 0
 
 
 def test_clean_load_rerun_replaces(spark, sf_dir):
     out = scratch_location(spark, "clean-test")
     PQ.load_clean_order_lines_job(spark, sf_dir, out)
-    n1 = spark.read.parquet(f"{out}/order_lines").count()
+    n1 = read_published(spark, out, "order_lines").count()
     PQ.load_clean_order_lines_job(spark, sf_dir, out)
-    assert spark.read.parquet(f"{out}/order_lines").count() == n1
-    q = spark.read.parquet(f"{out}/quarantine")
+    assert read_published(spark, out, "order_lines").count() == n1
+    q = read_published(spark, out, "quarantine")
     assert set(r[0] for r in q.select("reason").distinct().collect()) <= {"unknown order", "unknown product"}
