@@ -168,7 +168,7 @@ def _is_reset(op, q):
     return (op == "set") & q.isNotNull() & (q >= 0)
 
 
-def move_stream(products: DataFrame, moves: DataFrame) -> DataFrame:
+def move_stream(products: DataFrame, moves: DataFrame, max_moves_per_product: int | None = None) -> DataFrame:
     """Moves of known products cut into independent segments, with each product's starting stock.
 
     A valid 'set' fixes the stock whatever came before, so when some product
@@ -178,7 +178,8 @@ def move_stream(products: DataFrame, moves: DataFrame) -> DataFrame:
     very many moves into many small tasks; segment numbers come from a
     range-partitioned running count. Otherwise each product is one segment.
     """
-    if max_rows_per_key(moves, ["product_id"]) > HOT_KEY_ROWS:
+    largest = max_rows_per_key(moves, ["product_id"]) if max_moves_per_product is None else max_moves_per_product
+    if largest > HOT_KEY_ROWS:
         flagged = moves.withColumn("_reset", _is_reset(F.col("op"), F.col("quantity")))
         segmented = prefix_count_by_key(flagged, "product_id", ["ts", "event_id"], "_reset", "_seg")
     else:
@@ -262,7 +263,10 @@ def stock_move_outcomes(products: DataFrame, stock_moves: DataFrame) -> DataFram
         F.lit("unknown product").alias("outcome"), F.lit(None).cast("string").alias("reason"),
         F.lit(None).cast("int").alias("stock_after"),
     )
-    folded = move_stream(products, known).mapInPandas(_fold_moves, MOVE_OUTCOMES)
+    # Counting the raw feed (copies included) bounds the moves per product without
+    # waiting for the de-duplication.
+    bound = max_rows_per_key(stock_moves, ["product_id"])
+    folded = move_stream(products, known, bound).mapInPandas(_fold_moves, MOVE_OUTCOMES)
     return folded.unionByName(unknown)
 
 
