@@ -60,3 +60,23 @@ def daily_demand_forecast(orders: DataFrame, order_lines: DataFrame, products: D
         F.round(wk, 4).alias("weekday_mean"), F.round("overall_mean", 4).alias("overall_mean"),
         F.round(forecast, 2).alias("forecast_units"), "history_days",
     )
+
+
+def restock_suggestions(products: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Units to order per active product so that stock covers the forecast horizon.
+
+    Columns: product_id, name, stock_quantity (NULL as 0), forecast_units (sum over
+    the horizon, rounded to 2 places) and order_units = the whole units by which
+    the forecast exceeds the stock (0 when stock suffices). Products without
+    sales history have no forecast and are not listed.
+    """
+    demand = forecast.groupBy("product_id").agg(F.sum("forecast_units").alias("_demand"))
+    active = products.filter(F.col("is_active") == F.lit(True)).select(
+        "product_id", "name", F.coalesce(F.col("stock_quantity"), F.lit(0)).alias("stock_quantity"))
+    joined = active.join(demand, "product_id")
+    short = F.ceil(F.col("_demand") - F.col("stock_quantity"))
+    return joined.select(
+        "product_id", "name", "stock_quantity",
+        F.round("_demand", 2).alias("forecast_units"),
+        F.greatest(short, F.lit(0)).cast("bigint").alias("order_units"),
+    )

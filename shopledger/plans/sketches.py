@@ -28,3 +28,11 @@ def run_approx_daily_distinct_products(spark: SparkSession, location: str) -> Da
 def run_daily_demand_forecast(spark: SparkSession, location: str, last_day: str = DEFAULT_LAST_DAY) -> DataFrame:
     t = TableStore(spark, location)
     return FC.daily_demand_forecast(t.table("pos_orders"), t.table("order_lines"), t.table("pos_products"), last_day)
+
+
+def run_restock_suggestions(spark: SparkSession, location: str, last_day: str = DEFAULT_LAST_DAY) -> DataFrame:
+    """Units to order per active product to cover the next week's forecast demand."""
+    t = TableStore(spark, location)
+    products = t.table("pos_products")
+    forecast = FC.daily_demand_forecast(t.table("pos_orders"), t.table("order_lines"), products, last_day)
+    return FC.restock_suggestions(products, forecast)

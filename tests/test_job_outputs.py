@@ -180,3 +180,12 @@ def test_report_refresh_publishes_ten_reports(spark, sf_dir):
     assert set(listing) == set(PR.REFRESH_REPORTS)
     assert listing["top_products"] == 10 and listing["sales_summary"] == 1
     assert listing["daily_sales"] == PR.run_daily_sales(spark, sf_dir).count()
+
+
+def test_restock_suggestions_cover_the_forecast(spark, sf_dir):
+    rows = PS.run_restock_suggestions(spark, sf_dir).collect()
+    assert rows
+    for r in rows:
+        assert r["order_units"] >= 0
+        assert r["stock_quantity"] + r["order_units"] >= float(r["forecast_units"]) - 0.01
+        assert r["order_units"] == 0 or r["stock_quantity"] + r["order_units"] - 1 < float(r["forecast_units"]) + 0.01
