@@ -47,11 +47,12 @@ def start_till_checkout(spark: SparkSession, source: str, till_events: DataFrame
     feed = read_feed(spark, source, "till_payments", max_files_per_trigger, file_glob)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty():
             # Nothing arrived (e.g. a batch that only moves the watermark): the
             # state of the last committed batch stays current.
+            batch.unpersist()
             return
-        batch = batch.persist()
         session = batch.sparkSession
         attempt = new_attempt()
         lines = session.read.parquet(lines_path)

@@ -50,11 +50,12 @@ def start_order_intake(spark: SparkSession, source: str, products: DataFrame, or
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty():
             # Nothing arrived (e.g. a batch that only moves the watermark): the
             # state of the last committed batch stays current.
+            batch.unpersist()
             return
-        batch = batch.persist()
         session = batch.sparkSession
         attempt = new_attempt()
         last_order = last_value(session, output, "last_order_id", batch_id, base_order)
