@@ -61,17 +61,24 @@ def ordered_partitions(df: DataFrame, order_cols: list[str]) -> DataFrame:
 
 
 def append_index(df: DataFrame, order_cols: list[str], out_col: str, start: int = 1) -> DataFrame:
-    """Add ``out_col`` = start + rank - 1 in ``order_cols`` order (the order must be unique)."""
-    tagged = ordered_partitions(df, order_cols).persist()
-    runs = _run_cols(len(order_cols))
-    sizes = tagged.groupBy(*runs).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*runs).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*runs, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        tagged.join(F.broadcast(offsets), runs)
-        .withColumn(out_col, (F.lit(start) + F.col("_offset") + F.col("_idx")).cast("bigint"))
-        .drop("_idx", "_offset", *runs)
-    )
+    """Add ``out_col`` = start + rank - 1 in ``order_cols`` order (the order must be unique).
+
+    Rows are range-partitioned and sorted, and their places inside their
+    partitions are checkpointed. The places of a partition's rows follow on those
+    of all partitions before it, whose sizes are a table of one row per partition.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+    placed = ordered.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), part == F.col("_part"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return numbered.withColumn(out_col, F.lit(start) + F.col("_offset") + place).drop("_at", "_part", "_offset")
 
 
 def _running_sums(key_col: str, value_cols: list[str], inclusive: bool):
