@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.texts import LETTERS, TEXTS_AT_ONCE, annotate, free_name
+from shopledger.llm.texts import LETTERS, annotate, free_name, slices
 from shopledger.session import scratch_location
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -47,8 +47,7 @@ def count_triples(rows: DataFrame, declared: str, text: str, languages: tuple[st
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), BINS), "i8")
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(first, TEXTS_AT_ONCE)
+            for part in slices(batch, 1):
                 for k, t in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist()):
                     total[k] += np.bincount(triples(t), minlength=BINS)
         k, b = np.nonzero(total)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Texts given to a kernel at once; it bounds the memory of a task, not the result.
-TEXTS_AT_ONCE = 500
+# Bytes of text given to a kernel at once; it bounds the memory of a task, not the result. A longer text comes alone.
+BYTES_AT_ONCE = 2 << 20
 
 # Lower-cases A-Z and blanks every other ASCII character but letters and digits.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -31,7 +33,19 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def annotate(df: DataFrame, column: str, fields: str, start: Callable[[], Kernel], text: str = "text") -> DataFrame:
+def slices(batch: pa.RecordBatch, text: int, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of rows that hold about ``size`` bytes in column number ``text``."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype="i8")
+    first = 0
+    while first < batch.num_rows:
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
+def annotate(df: DataFrame, column: str, fields: str, start: Callable[[], Kernel], text: str = "text",
+             at_once: int = BYTES_AT_ONCE) -> DataFrame:
     """Add ``column``, a struct of ``fields`` that a kernel computes from each row's text.
 
     ``start`` runs once in every task and returns the kernel. The kernel gets a
@@ -45,8 +59,7 @@ def annotate(df: DataFrame, column: str, fields: str, start: Callable[[], Kernel
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = start()
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(first, TEXTS_AT_ONCE)
+            for part in slices(batch, at, at_once):
                 values = kernel([t or b"" for t in part.column(at).cast(pa.binary()).to_pylist()])
                 result = pa.StructArray.from_arrays([pa.array(v) if isinstance(v, list) else v for v in values], names)
                 yield pa.RecordBatch.from_arrays([*part.columns, result], [*batch.schema.names, column])
