@@ -13,11 +13,14 @@ input columns are not stored.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,10 +28,13 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from shopledger.llm.byte_bpe import Remembered
-from shopledger.llm.texts import TEXTS_AT_ONCE, whole_text
+from shopledger.llm.texts import slices, whole_text
 
 END_ID = 1
 
+# Bytes of text whose words are encoded together.
+ENCODED_AT_ONCE = 16 << 20
+
 # Row groups are what a task reads at once, pages what a selective read decodes.
 LAYOUT = {
     "parquet.block.size": str(32 << 20), "parquet.page.size": str(256 << 10), "parquet.enable.dictionary": "true",
@@ -38,27 +44,48 @@ LAYOUT = {
 ROW = "token_ids array<int>, n_tokens long, part int, part_start long"
 
 
+# Latin letters, then perhaps ASCII marks: the tokenizer cuts such a word into these two pieces. The dotted capital I
+# is left out, as it becomes two characters in lower case.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
+
+# The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the others from U+0100 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
 class WordTokenizer:
-    """A tokenizer that drops white space, applied word by word, so that a repeated word is encoded once."""
+    """A lower-casing tokenizer that drops white space, applied word by word, so that a repeated word is encoded once.
+
+    Plain words go straight to the tokenizer's model, all others through the whole tokenizer.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.model, self.words = self.tokenizer.model, Remembered(self._word)
-        self.letters = Remembered(lambda word: [t.id for t in self.model.tokenize(word)])
-
-    def _word(self, word: bytes) -> bytes:
-        core = word.rstrip(b".,")
-        if core.isalpha() and word.isascii():  # letters, then perhaps one run of marks: two pieces
-            ids = self.letters[core.decode().lower()]
-            ids = ids + self.letters[word[len(core) :].decode()] if len(core) < len(word) else ids
-        else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<i4").tobytes()
-
-    def encode(self, text: bytes) -> bytes:
-        """Ids as little-endian 32-bit integers."""
-        return b"".join(map(self.words.__getitem__, text.split()))
+        self.model, self.pieces = self.tokenizer.model, Remembered(self._piece)
+
+    def _piece(self, piece: str) -> bytes:
+        characters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("i", [t.id for t in self.model.tokenize(characters)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if plain := PLAIN_WORD.fullmatch(word):
+            letters, marks = plain.groups()
+            return self.pieces[letters.lower()] + (self.pieces[marks] if marks else b"")
+        return array("i", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, texts: pa.StringArray, end_id: int) -> pa.ListArray:
+        """The ids of each text, with the end id behind them. Each distinct word of the texts is encoded once."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        known = [self._word(w) for w in words.dictionary.to_pylist()]
+        sizes = np.array([len(k) // 4 for k in known], "i8")
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(np.frombuffer(b"".join(known), "i4")))
+        ids = lists.take(words.indices).flatten().to_numpy()
+        upto = np.r_[0, np.cumsum(sizes[words.indices.to_numpy()])]
+        ends = upto[np.cumsum(split.value_lengths().to_numpy(), dtype="i8")]
+        offsets = np.r_[0, ends + np.arange(1, len(ends) + 1)]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.insert(ids, ends, end_id)))
 
 
 def read_definition(spark: SparkSession, path: str) -> str:
@@ -72,15 +99,12 @@ def write_tokens(docs: DataFrame, definition: str, folder: str, id_col: str = "d
     schema = f"{id_col} {dict(docs.dtypes)[id_col]}, {ROW}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end, placed = WordTokenizer(definition), np.array([end_id], "<i4").tobytes(), 0
-        part = TaskContext.get().partitionId()
+        tokenizer, placed, part = WordTokenizer(definition), 0, TaskContext.get().partitionId()
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                rows = batch.slice(first, TEXTS_AT_ONCE)
-                packed = [tokenizer.encode(t) + end for t in rows.column(1).cast(pa.binary()).to_pylist()]
-                sizes = np.array([len(p) // 4 for p in packed], "i8")
+            for rows in slices(batch, 1, ENCODED_AT_ONCE):
+                ids = tokenizer.encode(rows.column(1), end_id)
+                sizes = ids.value_lengths().to_numpy().astype("i8")
                 ends = np.cumsum(sizes)
-                ids = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), ids, pa.array(sizes), pa.array(np.full(len(sizes), part, "i4")), pa.array(placed + ends - sizes)],
                     [id_col, "token_ids", "n_tokens", "part", "part_start"])
