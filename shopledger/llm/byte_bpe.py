@@ -32,10 +32,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECES, NO_RANK = regex.compile(SPLIT), 1 << 62
 
 # Distinct words and token pairs remembered by a task; beyond that it forgets them and starts again.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 # Bytes of text whose new words are encoded together. The more words, the more of each is known from the one before.
-LEARNT_AT_ONCE = 32 << 20
+LEARNT_AT_ONCE = 16 << 20
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:

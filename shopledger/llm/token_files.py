@@ -33,7 +33,7 @@ from shopledger.llm.texts import slices, whole_text
 END_ID = 1
 
 # Bytes of text whose words are encoded together.
-ENCODED_AT_ONCE = 16 << 20
+ENCODED_AT_ONCE = 8 << 20
 
 # Row groups are what a task reads at once, pages what a selective read decodes.
 LAYOUT = {
