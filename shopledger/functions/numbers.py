@@ -21,7 +21,7 @@ def parse_decimal(text: Column, scale: int = 2) -> Column:
     """Decimal value of a number text rounded half away from zero, NULL if not a number."""
     cleaned = strip_white_space(text)
     digits = F.regexp_replace(cleaned, ",", "")
-    value = F.round(digits.try_cast("decimal(38,10)"), scale).try_cast(f"decimal(10,{scale})")
+    value = digits.try_cast(f"decimal(10,{scale})")  # rounds once, from the full text
     return F.when(cleaned.rlike(DECIMAL_TEXT), value)
 
 

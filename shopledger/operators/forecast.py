@@ -68,15 +68,15 @@ def restock_suggestions(products: DataFrame, forecast: DataFrame) -> DataFrame:
     Columns: product_id, name, stock_quantity (NULL as 0), forecast_units (sum over
     the horizon, rounded to 2 places) and order_units = the whole units by which
     the forecast exceeds the stock (0 when stock suffices). Products without
-    sales history have no forecast and are not listed.
+    sales history have a forecast of 0.
     """
-    demand = forecast.groupBy("product_id").agg(F.sum("forecast_units").alias("_demand"))
+    demand = forecast.groupBy("product_id").agg(F.sum(F.col("forecast_units").cast("decimal(18,2)")).alias("_demand"))
     active = products.filter(F.col("is_active") == F.lit(True)).select(
         "product_id", "name", F.coalesce(F.col("stock_quantity"), F.lit(0)).alias("stock_quantity"))
-    joined = active.join(demand, "product_id")
+    joined = active.join(demand, "product_id", "left").withColumn("_demand", F.coalesce("_demand", F.lit(0).cast("decimal(28,2)")))
     short = F.ceil(F.col("_demand") - F.col("stock_quantity"))
     return joined.select(
         "product_id", "name", "stock_quantity",
-        F.round("_demand", 2).alias("forecast_units"),
+        F.col("_demand").cast("double").alias("forecast_units"),
         F.greatest(short, F.lit(0)).cast("bigint").alias("order_units"),
     )

@@ -55,9 +55,17 @@ def _pick_fields(obj: Column, names: list[str]) -> Column:
 
 
 def _amount(text: Column) -> Column:
-    """An amount: absent or null as 0, rounded to cents half away from zero."""
-    value = F.round(text.try_cast("decimal(38,10)"), 2).try_cast("decimal(10,2)")
-    return F.coalesce(value, F.lit(0).cast("decimal(10,2)"))
+    """An amount: absent or null as 0, rounded once to cents half away from zero; NULL if the column cannot hold it."""
+    return F.when(text.isNull(), F.lit(0).cast("decimal(10,2)")).otherwise(text.try_cast("decimal(10,2)"))
+
+
+def _json_object(body: Column) -> Column:
+    """The fields of a JSON object, NULL if the text is anything else or goes on behind the object.
+
+    The text is read as one field of a larger object, whose last field is found only if the text ends where its object does.
+    """
+    whole = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), "body map<string,string>, end int")
+    return F.when(whole["end"] == 1, whole["body"])
 
 
 def _integer(text: Column, type_name: str) -> Column:
@@ -76,7 +84,7 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     Refused rows carry NULL values.
     """
     reqs = requests.dropDuplicates(["event_id"])
-    doc = F.from_json(F.col("body"), "map<string,string>")
+    doc = _json_object(F.col("body"))
     header = reqs.select("event_id", "ts", doc.alias("_doc")).select(
         "event_id", "ts", F.col("_doc").isNull().alias("_malformed"), _pick_fields(F.col("_doc"), HEADER_FIELDS).alias("h"))
     raw_items = F.from_json(F.col("h.orderitems"), "array<map<string,string>>")
@@ -106,10 +114,14 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
         | F.exists(F.col("_picked"), lambda p: p.isNull())
         | F.exists(F.col("_items"), lambda it: it["product_id"].isNull() | it["quantity"].isNull())
     )
+    amounts = [F.col(c) for c in ("subtotal", "tax_amount", "discount_amount", "total_amount")]
+    bad_amount = F.exists(F.array(*amounts), lambda a: a.isNull()) | F.exists(
+        F.col("_items"), lambda it: it["unit_price"].isNull() | it["total_price"].isNull())
     reason = (
         F.when(F.col("_malformed"), F.lit("malformed"))
         .when(F.col("_items_text").isNull(), F.lit("missing items"))
         .when(bad_item, F.lit("bad item"))
+        .when(bad_amount, F.lit("bad amount"))
     )
     decided = with_items.withColumn("reason", reason)
     ok = F.col("reason").isNull()

@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -57,13 +59,20 @@ def publish(spark: SparkSession, root: str, version: str, outputs: dict[str, Dat
     return paths
 
 
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist. Any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def committed(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     """Committed (version, attempt) pairs, oldest first. The list is small: one entry per run."""
-    try:
-        rows = spark.read.schema(COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits/*/*").select(
-            "version", "attempt").distinct().collect()
-    except Exception:
-        return []
+    commits = read_if_present(lambda: spark.read.schema(COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits/*/*"))
+    rows = [] if commits is None else commits.select("version", "attempt").distinct().collect()
     return sorted((r[0], r[1]) for r in rows)
 
 

@@ -23,7 +23,7 @@ from shopledger.schemas import MONEY_SUM
 from shopledger.session import scratch_location
 from shopledger.sources.tables import TableStore
 from shopledger.streaming.common import (
-    batch_path, commit_batch, last_value, latest_committed, new_attempt, read_batches, read_feed, run_available,
+    batch_path, commit_batch, last_value, latest_committed, new_attempt, read_batches, read_feed, run_available, stored_table,
     write_batch,
 )
 
@@ -38,19 +38,17 @@ DECISION_COLUMNS = DECISIONS.fieldNames()
 
 def start_till_checkout(spark: SparkSession, source: str, till_events: DataFrame, products: DataFrame,
                         orders: DataFrame, output: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, file_glob: str | None = None):
+                        max_files_per_trigger: int | None = None):
     """Start the checkout stream from a payment feed folder into ``output``."""
     lines_path = f"{output.rstrip('/')}/_cart_lines/attempt={new_attempt()}"
     K.replay_carts(till_events, products).write.mode("errorifexists").parquet(lines_path)
     base_order = orders.agg(F.max("order_id")).first()[0] or 0
     stored = products.select("product_id", stock_or_zero(F.col("stock_quantity")).alias("stock"))
-    feed = read_feed(spark, source, "till_payments", max_files_per_trigger, file_glob)
+    feed = read_feed(spark, source, "till_payments", max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         if batch.isEmpty():
-            # Nothing arrived (e.g. a batch that only moves the watermark): the
-            # state of the last committed batch stays current.
             batch.unpersist()
             return
         session = batch.sparkSession
@@ -80,7 +78,8 @@ def start_till_checkout(spark: SparkSession, source: str, till_events: DataFrame
         write_batch(next_state, output, "stock", batch_id, attempt)
         top = numbered.agg(F.max("order_id")).first()[0]
         commit_batch(session, output, batch_id, attempt, {"last_order_id": top if top is not None else last_order})
-        batch.unpersist()
+        for frame in (numbered, decided, batch):
+            frame.unpersist()
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True)
     return writer.start()
@@ -94,7 +93,7 @@ def decisions(spark: SparkSession, output: str) -> DataFrame:
 def run_stream_till_checkout(spark: SparkSession, location: str) -> DataFrame:
     t = TableStore(spark, location)
     work = scratch_location(spark, "stream-checkout")
-    query = start_till_checkout(spark, location, t.table("till_events"), t.table("pos_products"), t.table("pos_orders"),
-                                f"{work}/out", f"{work}/checkpoint", file_glob="till_payments.parquet")
+    query = start_till_checkout(spark, stored_table(location, "till_payments"), t.table("till_events"), t.table("pos_products"), t.table("pos_orders"),
+                                f"{work}/out", f"{work}/checkpoint")
     run_available(query)
     return decisions(spark, f"{work}/out")

@@ -9,29 +9,33 @@ nothing written earlier is replaced or removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopledger.schemas import TABLES
-from shopledger.sources.publish import new_attempt
+from shopledger.sources.publish import new_attempt, read_if_present
 
 __all__ = [
     "new_attempt", "read_feed", "batch_path", "write_batch", "read_batches", "commit_batch",
-    "committed_attempts", "latest_committed", "last_value", "run_available",
+    "committed_attempts", "latest_committed", "last_value", "run_available", "stored_table", "unseen",
+    "write_seen",
 ]
 
 
-def read_feed(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None,
-              file_glob: str | None = None) -> DataFrame:
-    """A streaming read of a feed folder's Parquet files with the feed's fixed schema.
+def stored_table(location: str, table: str) -> str:
+    """The feed of a table that is stored as one file or as a folder of files.
 
-    ``file_glob`` keeps only matching file names, for a folder shared by several tables.
+    The stream's reader takes a plain path for a folder; a pattern, here one that
+    matches the table alone, may also name a file.
     """
+    return f"{location.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
+
+
+def read_feed(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of a feed with its fixed schema; ``path`` is a folder of Parquet files or a pattern."""
     reader = spark.readStream.schema(TABLES[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -62,10 +66,8 @@ def commit_batch(spark: SparkSession, root: str, batch_id: int, attempt: str, va
 
 
 def _progress(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{root.rstrip('/')}/_progress")
-    except Exception:
-        return spark.createDataFrame([], PROGRESS_SCHEMA)
+    found = read_if_present(lambda: spark.read.schema(PROGRESS_SCHEMA).parquet(f"{root.rstrip('/')}/_progress"))
+    return spark.createDataFrame([], PROGRESS_SCHEMA) if found is None else found
 
 
 def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
@@ -87,16 +89,39 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType
     """Rows of an output from the committed attempts (with a ``batch_id`` column), optionally up to a batch."""
     full = T.StructType(list(schema.fields) + [
         T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
-    try:
-        df = spark.read.schema(full).parquet(f"{root.rstrip('/')}/{name}")
-    except Exception:
+    df = read_if_present(lambda: spark.read.schema(full).parquet(f"{root.rstrip('/')}/{name}"))
+    if df is None:
         return spark.createDataFrame([], full).drop("attempt")
-    df = df.join(F.broadcast(committed_attempts(spark, root)), ["batch_id", "attempt"], "left_semi")
+    df = df.join(committed_attempts(spark, root), ["batch_id", "attempt"], "left_semi")
     if upto is not None:
         df = df.filter(F.col("batch_id") <= upto)
     return df.drop("attempt")
 
 
+SEEN = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("day", T.DateType())])
+
+
+def _day(ts: str) -> Column:
+    return F.coalesce(F.to_date(ts), F.lit("1970-01-01").cast("date"))
+
+
+def unseen(batch: DataFrame, root: str, batch_id: int, ts: str) -> DataFrame:
+    """One row per event id of the batch that no earlier committed batch has taken, however late it comes.
+
+    Copies of an event carry the same time, so only the ids of the batch's own
+    days are read.
+    """
+    days = batch.agg(F.min(_day(ts)), F.max(_day(ts))).first()
+    seen = read_batches(batch.sparkSession, root, "seen", SEEN, upto=batch_id - 1).where(F.col("day").between(*map(F.lit, days)))
+    return batch.dropDuplicates(["event_id"]).join(seen.select("event_id"), "event_id", "left_anti")
+
+
+def write_seen(taken: DataFrame, root: str, batch_id: int, attempt: str, ts: str) -> None:
+    """Store the event ids that a batch has taken, by day."""
+    taken.select("event_id", _day(ts).alias("day")).repartition("day").write.mode("errorifexists").partitionBy("day").parquet(
+        batch_path(root, "seen", batch_id, attempt))
+
+
 def last_value(spark: SparkSession, root: str, name: str, before_batch: int, default: int) -> int:
     """The counter recorded by the latest committed batch before ``before_batch``."""
     rows = (

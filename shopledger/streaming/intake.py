@@ -2,8 +2,8 @@
 
 Each micro-batch of requests (in (ts, event_id) order) is parsed and decided
 exactly as the batch intake does, against the fixed product table. Repeated
-deliveries are dropped by a streaming de-duplication on event_id within a
-watermark on the request time (copies carry the same time). Accepted requests
+deliveries are dropped by comparing event ids with those of all committed
+batches, so a request is taken once however late it comes. Accepted requests
 get order ids continuing from the last id of the previous committed batch, so
 the ids equal those of the batch job over the whole feed. A batch's orders,
 lines and refusals are written into a new attempt folder of its batch and then
@@ -23,11 +23,9 @@ from shopledger.schemas import ORDER_LINES, ORDERS
 from shopledger.session import scratch_location
 from shopledger.sources.tables import TableStore
 from shopledger.streaming.common import (
-    commit_batch, last_value, new_attempt, read_batches, read_feed, run_available, write_batch,
+    commit_batch, last_value, new_attempt, read_batches, read_feed, run_available, stored_table, unseen, write_batch, write_seen,
 )
 
-DEDUPE_DELAY = "3 days"
-
 INTAKE_COLUMNS = [
     "event_id", "order_id", "order_number", "subtotal", "tax_amount", "discount_amount", "total_amount",
     "payment_method", "created_date", "user_id",
@@ -36,26 +34,16 @@ INTAKE_COLUMNS = [
 
 def start_order_intake(spark: SparkSession, source: str, products: DataFrame, orders: DataFrame,
                        order_lines: DataFrame, output: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, file_glob: str | None = None):
+                       max_files_per_trigger: int | None = None):
     """Start the intake stream from a request feed folder into ``output``."""
     base_order = orders.agg(F.max("order_id")).first()[0] or 0
     base_item = order_lines.agg(F.max("order_item_id")).first()[0] or 0
-    feed = read_feed(spark, source, "order_requests", max_files_per_trigger, file_glob)
-    # Watermarks need TIMESTAMP; the request time is wall-clock TIMESTAMP_NTZ.
-    unique = (
-        feed.withColumn("_event_time", F.col("ts").cast("timestamp"))
-        .withWatermark("_event_time", DEDUPE_DELAY)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_event_time")
-    )
+    feed = read_feed(spark, source, "order_requests", max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         if batch.isEmpty():
-            # Nothing arrived (e.g. a batch that only moves the watermark): the
-            # state of the last committed batch stays current.
-            batch.unpersist()
             return
+        batch = unseen(batch, output, batch_id, "ts").persist()
         session = batch.sparkSession
         attempt = new_attempt()
         last_order = last_value(session, output, "last_order_id", batch_id, base_order)
@@ -79,13 +67,15 @@ def start_order_intake(spark: SparkSession, source: str, products: DataFrame, or
                     batch_id, attempt)
         top_order = numbered.agg(F.max("order_id")).first()[0]
         top_item = new_lines.agg(F.max("order_item_id")).first()[0]
+        write_seen(batch, output, batch_id, attempt, "ts")
         commit_batch(session, output, batch_id, attempt, {
             "last_order_id": top_order if top_order is not None else last_order,
             "last_order_item_id": top_item if top_item is not None else last_item,
         })
-        batch.unpersist()
+        for frame in (new_lines, numbered, decided, batch):
+            frame.unpersist()
 
-    writer = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True)
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True)
     return writer.start()
 
 
@@ -98,7 +88,7 @@ def appended_orders(spark: SparkSession, output: str) -> DataFrame:
 def run_stream_order_intake(spark: SparkSession, location: str) -> DataFrame:
     t = TableStore(spark, location)
     work = scratch_location(spark, "stream-intake")
-    query = start_order_intake(spark, location, t.table("pos_products"), t.table("pos_orders"), t.table("order_lines"),
-                               f"{work}/out", f"{work}/checkpoint", file_glob="order_requests.parquet")
+    query = start_order_intake(spark, stored_table(location, "order_requests"), t.table("pos_products"), t.table("pos_orders"), t.table("order_lines"),
+                               f"{work}/out", f"{work}/checkpoint")
     run_available(query)
     return appended_orders(spark, f"{work}/out")

@@ -18,7 +18,7 @@ from shopledger.functions.money import money_sum
 from shopledger.functions.text import name_key
 from shopledger.schemas import MONEY_SUM
 from shopledger.session import scratch_location
-from shopledger.streaming.common import commit_batch, new_attempt, read_batches, read_feed, run_available, write_batch
+from shopledger.streaming.common import commit_batch, new_attempt, read_batches, read_feed, run_available, stored_table, write_batch
 
 
 def daily_sales_updates(orders: DataFrame) -> DataFrame:
@@ -59,11 +59,10 @@ AGGREGATES = {
 
 
 def start_sales_stream(spark: SparkSession, source: str, output: str, checkpoint: str, report: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True,
-                       file_glob: str | None = None):
+                       max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the streaming aggregate ``report`` from an orders feed folder into ``output``."""
     build, _, _ = AGGREGATES[report]
-    updates = build(read_feed(spark, source, "pos_orders", max_files_per_trigger, file_glob))
+    updates = build(read_feed(spark, source, "pos_orders", max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         attempt = new_attempt()
@@ -86,8 +85,7 @@ def current_table(spark: SparkSession, output: str, report: str) -> DataFrame:
 
 def _run(spark: SparkSession, location: str, report: str) -> DataFrame:
     work = scratch_location(spark, f"stream-{report}")
-    query = start_sales_stream(spark, location, f"{work}/out", f"{work}/checkpoint", report,
-                               file_glob="pos_orders.parquet")
+    query = start_sales_stream(spark, stored_table(location, "pos_orders"), f"{work}/out", f"{work}/checkpoint", report)
     run_available(query)
     return current_table(spark, f"{work}/out", report)
 

@@ -29,12 +29,11 @@ from shopledger.schemas import STOCK_MOVES
 from shopledger.session import scratch_location
 from shopledger.sources.tables import TableStore
 from shopledger.streaming.common import (
-    batch_path, commit_batch, last_value, latest_committed, new_attempt, read_batches, read_feed, run_available,
-    write_batch,
+    batch_path, commit_batch, last_value, latest_committed, new_attempt, read_batches, read_feed, run_available, stored_table,
+    unseen, write_batch, write_seen,
 )
 
 LATENESS = dt.timedelta(hours=1)
-DEDUPE_DELAY = "1 hour"
 
 STOCK_STATE = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("stock", T.IntegerType())])
 LEVEL_COLUMNS = ["product_id", "stock", "status", "late_dropped"]
@@ -87,26 +86,16 @@ def _fold(products: DataFrame, state: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def start_stock_levels(spark: SparkSession, source: str, products: DataFrame, output: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, file_glob: str | None = None,
-                       lateness: dt.timedelta = LATENESS):
+                       max_files_per_trigger: int | None = None, lateness: dt.timedelta = LATENESS):
     """Start the live stock stream from a stock-move feed folder into ``output``."""
-    feed = read_feed(spark, source, "stock_moves", max_files_per_trigger, file_glob)
-    unique = (
-        feed.withColumn("_received", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_received", DEDUPE_DELAY)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_received")
-    )
+    feed = read_feed(spark, source, "stock_moves", max_files_per_trigger)
     move_cols = STOCK_MOVES.fieldNames()
     allowed = int(lateness.total_seconds() * 1_000_000)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         if batch.isEmpty():
-            # Nothing arrived (e.g. a batch that only moves the watermark): the
-            # state of the last committed batch stays current.
-            batch.unpersist()
             return
+        batch = unseen(batch, output, batch_id, "ts").persist()
         session = batch.sparkSession
         attempt = new_attempt()
         previous = latest_committed(session, output, batch_id)
@@ -129,10 +118,12 @@ def start_stock_levels(spark: SparkSession, source: str, products: DataFrame, ou
         next_state = state.join(folded.select("product_id"), "product_id", "left_anti").unionByName(folded)
         write_batch(next_state, output, "stock", batch_id, attempt)
         write_batch(still, output, "pending", batch_id, attempt)
+        write_seen(batch, output, batch_id, attempt, "ts")
         commit_batch(session, output, batch_id, attempt, {"max_ts_micros": new_max})
-        batch.unpersist()
+        for frame in (folded, marked, batch):
+            frame.unpersist()
 
-    writer = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True)
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True)
     return writer.start()
 
 
@@ -156,7 +147,6 @@ def current_levels(spark: SparkSession, output: str, products: DataFrame) -> Dat
 def run_stream_stock_levels(spark: SparkSession, location: str) -> DataFrame:
     products = TableStore(spark, location).table("pos_products")
     work = scratch_location(spark, "stream-stock")
-    query = start_stock_levels(spark, location, products, f"{work}/out", f"{work}/checkpoint",
-                               file_glob="stock_moves.parquet")
+    query = start_stock_levels(spark, stored_table(location, "stock_moves"), products, f"{work}/out", f"{work}/checkpoint")
     run_available(query)
     return current_levels(spark, f"{work}/out", products)

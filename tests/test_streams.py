@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from pathlib import Path
@@ -88,3 +89,25 @@ def test_checkout_stream_equals_batch(spark, small_dir):
         spark, feed, t.table("till_events"), t.table("pos_products"), t.table("pos_orders"),
         f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1))
     assert spark_rows(SK.decisions(spark, f"{work}/out")) == spark_rows(PK.run_checkout(spark, small_dir))
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    for table in ("pos_orders", "order_requests", "pos_products", "order_lines", "stock_moves"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for run in (SS.run_stream_daily_sales, SI.run_stream_order_intake, ST.run_stream_stock_levels):
+        rows = spark_rows(run(spark, str(tmp_path)))
+        assert rows and rows == spark_rows(run(spark, small_dir))
+
+
+def test_a_late_request_is_accepted_once(spark, tmp_path):
+    """Requests made up for the test; the second file holds one ten days older and a copy of the first."""
+    body = '{"OrderItems":[{"ProductId":1,"Quantity":1}],"PaymentMethod":"Cash"}'
+    ts = lambda day: dt.datetime(2024, 3, day, 12)
+    schema = "event_id long, ts timestamp_ntz, body string"
+    products = spark.createDataFrame([(1,)], "product_id long")
+    none = spark.createDataFrame([], "order_id long, order_item_id long")
+    for rows in ([(1, ts(11), body)], [(2, ts(1), body), (1, ts(11), body)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        SI.run_available(SI.start_order_intake(spark, str(tmp_path / "feed"), products, none, none, str(tmp_path / "out"), str(tmp_path / "progress")))
+    found = SI.appended_orders(spark, str(tmp_path / "out")).collect()
+    assert sorted((r.event_id, r.order_id) for r in found) == [(1, 1), (2, 2)]
