@@ -61,11 +61,10 @@ def search_products(products: DataFrame, text: str | None) -> DataFrame:
 def product_catalog(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product with its category name, listed by name then id.
 
-    The category table is a small dimension (one row per category) and is
-    broadcast; NULL or unknown ids show 'Uncategorized'.
+    NULL or unknown category ids show 'Uncategorized'.
     """
     cats = categories.select("category_id", F.col("name").alias("category_name"))
-    joined = products.join(F.broadcast(cats), "category_id", "left")
+    joined = products.join(cats, "category_id", "left")
     return joined.select(
         "product_id", "name",
         F.coalesce(F.col("description"), F.lit("")).alias("description"),

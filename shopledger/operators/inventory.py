@@ -73,7 +73,7 @@ def low_stock_by_category(products: DataFrame, categories: DataFrame) -> DataFra
     per_cat = products.groupBy(F.coalesce(F.col("category_id"), F.lit(0).cast("bigint")).alias("category_id")).agg(
         *_band_counts(stock_or_zero(F.col("stock_quantity")))
     )
-    return per_cat.join(F.broadcast(cats), "category_id", "left").select(
+    return per_cat.join(cats, "category_id", "left").select(
         "category_id",
         F.when(F.col("category_id") == 0, F.lit(UNCATEGORIZED))
         .otherwise(F.coalesce(F.col("category_name"), F.lit(UNCATEGORIZED))).alias("category_name"),

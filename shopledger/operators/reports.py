@@ -306,12 +306,11 @@ def product_profitability(facts: DataFrame, k: int = 8) -> DataFrame:
 def sales_by_category(facts: DataFrame, categories: DataFrame) -> DataFrame:
     """Units, line revenue and profit per product category.
 
-    Unknown or missing category ids become 0, 'Uncategorized'. The category
-    table is a small dimension and is broadcast.
+    Unknown or missing category ids become 0, 'Uncategorized'.
     """
     cats = categories.select("category_id", F.col("name").alias("category_name"))
     cost = F.col("cost_price") * F.col("units")
-    joined = facts.join(F.broadcast(cats), "category_id", "left").select(
+    joined = facts.join(cats, "category_id", "left").select(
         F.when(F.col("category_name").isNull(), F.lit(0).cast("bigint")).otherwise(F.col("category_id")).alias("category_id"),
         F.coalesce(F.col("category_name"), F.lit("Uncategorized")).alias("category_name"),
         "units", "line_revenue", "cost_price", cost.alias("cost"),
@@ -367,7 +366,7 @@ def api_sales_by_user(orders: DataFrame, users: DataFrame) -> DataFrame:
             F.coalesce(money_sum(F.col("discount_amount")), F.lit(0).cast(MONEY_SUM)).alias("discount"),
         )
     )
-    return per_user.join(F.broadcast(users.select("user_id", "username", "role")), "user_id", "left").select(
+    return per_user.join(users.select("user_id", "username", "role"), "user_id", "left").select(
         "user_id", "username", "role", "order_count", "amount", "discount"
     )
 
