@@ -1,10 +1,10 @@
-"""Reports on what the shop keeps on its shelves: margins per category over time, and stock that does not sell."""
+"""Reports on what the shop keeps on its shelves: margins over time, stock that does not sell, products bought together."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.operators.reports import distinct_lines
@@ -48,6 +48,44 @@ def unsold_stock(products: DataFrame, orders: DataFrame, order_lines: DataFrame,
         "product_id", "name", "stock_quantity", (F.col("stock_quantity") * F.col("cost_price")).cast(MONEY).alias("tied_up"), "last_sold")
 
 
+def bought_together(order_lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """Per product, the ``k`` others that most orders contain together with it, and the lift.
+
+    Each order gives every pair of its products once, with the smaller id first.
+    The pairs are counted before they are turned both ways, and Spark keeps only
+    the first ``k`` of a product in each task before it ranks them.
+    """
+    baskets = order_lines.where("quantity > 0").select("order_id", "product_id").distinct().join(
+        products.select("product_id"), "product_id", "left_semi").repartition("order_id")
+    orders = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
+    all_orders = baskets.agg(F.count_distinct("order_id")).first()[0]
+    pairs = baskets.alias("a").join(baskets.alias("b"), F.expr("a.order_id = b.order_id AND a.product_id < b.product_id")).groupBy(
+        F.col("a.product_id").alias("a"), F.col("b.product_id").alias("b")).agg(F.count("*").alias("order_count"))
+    both = pairs.select(F.inline(F.array(
+        F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id"), "order_count"),
+        F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_product_id"), "order_count"))))
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("order_count"), "other_product_id"))
+    best = both.withColumn("rank", place).where(F.col("rank") <= k)
+    other = orders.select(F.col("product_id").alias("other_product_id"), F.col("orders").alias("other_orders"))
+    lift = (F.col("order_count") * F.lit(all_orders)).cast("double") / (F.col("orders") * F.col("other_orders"))
+    return best.join(orders, "product_id").join(other, "other_product_id").select(
+        "product_id", "rank", "other_product_id", "order_count", lift.alias("lift"))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT order_id, product_id FROM order_lines JOIN pos_products USING (product_id) WHERE quantity > 0
+), orders AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1), pairs AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS order_count
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY order_count DESC, other_product_id) AS rank FROM pairs
+)
+SELECT r.product_id, rank, other_product_id, order_count,
+       CAST(order_count * (SELECT count(DISTINCT order_id) FROM baskets) AS DOUBLE) / (a.n * b.n) AS lift
+FROM ranked r JOIN orders a ON a.product_id = r.product_id JOIN orders b ON b.product_id = r.other_product_id
+WHERE rank <= 5"""
+
 CATEGORY_MARGIN_TREND_SQL = """
 WITH lines AS (
   SELECT DISTINCT ON (l.order_item_id) l.unit_price, l.quantity, o.created_date, p.cost_price, c.category_id, c.name

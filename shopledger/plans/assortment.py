@@ -16,3 +16,8 @@ def run_category_margin_trend(spark: SparkSession, location: str) -> DataFrame:
 def run_unsold_stock(spark: SparkSession, location: str, today: str = "2024-12-31") -> DataFrame:
     t = TableStore(spark, location)
     return A.unsold_stock(t.table("pos_products"), t.table("pos_orders"), t.table("order_lines"), today)
+
+
+def run_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    t = TableStore(spark, location)
+    return A.bought_together(t.table("order_lines"), t.table("pos_products"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.period import Period
 from shopledger.operators import reports as R
+from shopledger.operators.screen import screen_texts
 from shopledger.session import scratch_location
 from shopledger.sources import exports as X
 from shopledger.sources.publish import publish
@@ -166,6 +167,11 @@ def run_sales_report_refresh(spark: SparkSession, location: str, start: str = DE
     return reduce(DataFrame.unionByName, counts)
 
 
+def run_report_screen_texts(spark: SparkSession, location: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    t = TableStore(spark, location)
+    return screen_texts(report_set(t.table("pos_orders"), t.table("order_lines"), t.table("pos_products"), _period(start, end)))
+
+
 def sales_detail_export_job(spark: SparkSession, location: str, output: str, start: str = DEFAULT_START,
                             end: str = DEFAULT_END) -> str:
     """Write the period's sales detail CSV (one row per sold line, newest order first) to ``output``."""

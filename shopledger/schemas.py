@@ -111,6 +111,11 @@ TILL_PAYMENTS = _struct(
     ("payment_method", T.StringType()),
 )
 
+TILL_PAYMENT_USERS = _struct(
+    ("payment_id", T.LongType()),
+    ("user_id", T.LongType()),
+)
+
 CART_LINES = _struct(
     ("cart_id", T.LongType()),
     ("line_no", T.IntegerType()),
@@ -132,6 +137,7 @@ TABLES: dict[str, T.StructType] = {
     "stock_moves": STOCK_MOVES,
     "till_events": TILL_EVENTS,
     "till_payments": TILL_PAYMENTS,
+    "till_payment_users": TILL_PAYMENT_USERS,
 }
 
 # Feeds whose rows may be delivered more than once; a repeated key is an exact copy.
