@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from shopledger.functions.stock import in_band, restock_rank, status_label, stock_or_zero, stock_text
 from shopledger.functions.text import contains_text
 from shopledger.operators.catalog import UNCATEGORIZED
-from shopledger.operators.scans import HOT_KEY_ROWS, max_rows_per_key, prefix_count_by_key
+from shopledger.operators.scans import prefix_sums_by_key
 from shopledger.schemas import PRODUCT_COLUMNS
 
 STOCK_OPS = ("add", "set", "remove")
@@ -168,22 +168,16 @@ def _is_reset(op, q):
     return (op == "set") & q.isNotNull() & (q >= 0)
 
 
-def move_stream(products: DataFrame, moves: DataFrame, max_moves_per_product: int | None = None) -> DataFrame:
+def move_stream(products: DataFrame, moves: DataFrame) -> DataFrame:
     """Moves of known products cut into independent segments, with each product's starting stock.
 
-    A valid 'set' fixes the stock whatever came before, so when some product
-    has more moves than one task should walk, every product's moves are cut at
-    its sets: segment 0 starts from the stored stock, each later segment starts
-    at its set. Segments are folded in parallel, which splits a product with
-    very many moves into many small tasks; segment numbers come from a
-    range-partitioned running count. Otherwise each product is one segment.
+    A valid 'set' fixes the stock whatever came before, so every product's moves
+    are cut at its sets: segment 0 starts from the stored stock, each later
+    segment starts at its set. The segments are folded in parallel, which
+    spreads a product with very many moves over the tasks.
     """
-    largest = max_rows_per_key(moves, ["product_id"]) if max_moves_per_product is None else max_moves_per_product
-    if largest > HOT_KEY_ROWS:
-        flagged = moves.withColumn("_reset", _is_reset(F.col("op"), F.col("quantity")))
-        segmented = prefix_count_by_key(flagged, "product_id", ["ts", "event_id"], "_reset", "_seg")
-    else:
-        segmented = moves.withColumn("_seg", F.lit(0).cast("bigint"))
+    sets = moves.withColumn("_set", _is_reset(F.col("op"), F.col("quantity")).cast("int"))
+    segmented = prefix_sums_by_key(sets.fillna(0, ["_set"]), "product_id", ["ts", "event_id"], ["_set"], ["_seg"], inclusive=True)
     starts = products.select(
         "product_id",
         F.lit(0).cast("bigint").alias("_seg"),
@@ -263,10 +257,7 @@ def stock_move_outcomes(products: DataFrame, stock_moves: DataFrame) -> DataFram
         F.lit("unknown product").alias("outcome"), F.lit(None).cast("string").alias("reason"),
         F.lit(None).cast("int").alias("stock_after"),
     )
-    # Counting the raw feed (copies included) bounds the moves per product without
-    # waiting for the de-duplication.
-    bound = max_rows_per_key(stock_moves, ["product_id"])
-    folded = move_stream(products, known, bound).mapInPandas(_fold_moves, MOVE_OUTCOMES)
+    folded = move_stream(products, known).mapInPandas(_fold_moves, MOVE_OUTCOMES)
     return folded.unionByName(unknown)
 
 

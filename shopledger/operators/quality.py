@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.text import name_key
@@ -46,26 +46,42 @@ MAX_LENGTH = {
 # Columns whose values must be unique once case and trailing spaces are ignored.
 UNIQUE = {"pos_orders": "order_number", "pos_users": "username"}
 
+# Columns that name a row of another table.
+PARENTS = {
+    "pos_products": {"category_id": "pos_categories"},
+    "order_lines": {"order_id": "pos_orders", "product_id": "pos_products"},
+}
+
 ROLES = ("Cashier", "Manager", "Admin")
 
 
-def _rows(df: DataFrame, table: str, rule: str, keep) -> DataFrame:
-    return df.filter(keep).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(KEYS[table]).cast("string").alias("row_key")
-    )
+def _broken(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+    """One row per row of ``df`` and rule whose condition, that of a broken rule, holds for it."""
+    names = F.array_compact(F.array(*[F.when(broken, F.lit(rule)) for rule, broken in rules.items()]))
+    return df.select(F.lit(table).alias("table_name"), F.explode(names).alias("rule"), F.col(KEYS[table]).cast("string").alias("row_key"))
+
+
+def _row_rules(table: str) -> dict[str, Column]:
+    """Conditions that a single row breaks by itself."""
+    rules = {f"not_null:{c}": F.col(c).isNull() for c in NOT_NULL.get(table, [])}
+    rules |= {f"length:{c}": F.length(c) > limit for c, limit in MAX_LENGTH.get(table, {}).items()}
+    if table == "pos_users":
+        rules["check:role"] = ~name_key(F.col("role")).isin(*[r.lower() for r in ROLES])
+    return rules
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per (table_name, rule, row_key) breaking a rule of the shop schema."""
+    """One row per (table_name, rule, row_key) breaking a rule of the shop schema.
+
+    A table is read once for the rules on single rows, once for its keys, and
+    once each for unique columns and for its parents.
+    """
     parts = []
     for table, key in KEYS.items():
         df = tables[table]
-        dup_keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
-        parts.append(_rows(dup_keys, table, "primary_key", F.lit(True)))
-        for col in NOT_NULL.get(table, []):
-            parts.append(_rows(df, table, f"not_null:{col}", F.col(col).isNull()))
-        for col, limit in MAX_LENGTH.get(table, {}).items():
-            parts.append(_rows(df, table, f"length:{col}", F.length(col) > limit))
+        parts.append(_broken(df, table, _row_rules(table)))
+        repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
+        parts.append(_broken(repeated, table, {"primary_key": F.lit(True)}))
         if table in UNIQUE:
             col = UNIQUE[table]
             shared = (
@@ -74,20 +90,14 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("_k")
             )
             involved = df.join(shared, name_key(F.col(col)) == F.col("_k"), "left_semi")
-            parts.append(_rows(involved, table, f"unique:{col}", F.lit(True)))
-    users = tables["pos_users"]
-    parts.append(_rows(users, "pos_users", "check:role",
-                       F.col("role").isNotNull() & ~name_key(F.col("role")).isin(*[r.lower() for r in ROLES])))
-    products, lines = tables["pos_products"], tables["order_lines"]
-    orphan_cat = products.filter(F.col("category_id").isNotNull()).join(
-        tables["pos_categories"].select("category_id"), "category_id", "left_anti")
-    parts.append(_rows(orphan_cat, "pos_products", "foreign_key:category_id", F.lit(True)))
-    orphan_order = lines.filter(F.col("order_id").isNotNull()).join(
-        tables["pos_orders"].select("order_id"), "order_id", "left_anti")
-    parts.append(_rows(orphan_order, "order_lines", "foreign_key:order_id", F.lit(True)))
-    orphan_product = lines.filter(F.col("product_id").isNotNull()).join(
-        products.select("product_id"), "product_id", "left_anti")
-    parts.append(_rows(orphan_product, "order_lines", "foreign_key:product_id", F.lit(True)))
+            parts.append(_broken(involved, table, {f"unique:{col}": F.lit(True)}))
+    for table, parents in PARENTS.items():
+        df = tables[table]
+        for col, parent in parents.items():
+            known = tables[parent].select(col).distinct().withColumn(f"_has_{col}", F.lit(True))
+            df = df.join(known, col, "left")
+        parts.append(_broken(df, table, {
+            f"foreign_key:{col}": F.col(col).isNotNull() & F.col(f"_has_{col}").isNull() for col in parents}))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

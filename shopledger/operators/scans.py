@@ -81,91 +81,23 @@ def append_index(df: DataFrame, order_cols: list[str], out_col: str, start: int
     return numbered.withColumn(out_col, F.lit(start) + F.col("_offset") + place).drop("_at", "_part", "_offset")
 
 
-def _running_sums(key_col: str, value_cols: list[str], inclusive: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key = None
-        totals = [0] * len(value_cols)
-        for pdf in batches:
-            keys = pdf[key_col].tolist()
-            values = [pdf[c].fillna(0).astype("int64").tolist() for c in value_cols]
-            local = [np.empty(len(keys), dtype="int64") for _ in value_cols]
-            for i in range(len(keys)):
-                if keys[i] != last_key:
-                    last_key = keys[i]
-                    totals = [0] * len(value_cols)
-                for j in range(len(value_cols)):
-                    if inclusive:
-                        totals[j] += values[j][i]
-                        local[j][i] = totals[j]
-                    else:
-                        local[j][i] = totals[j]
-                        totals[j] += values[j][i]
-            out = pdf.copy()
-            for j, c in enumerate(value_cols):
-                out[f"_local_{c}"] = local[j]
-                out[f"_run_{c}"] = np.asarray(values[j], dtype="int64")
-            yield out
-    return run
-
-
-# A key with at most this many rows is scanned by one task with a plain window;
-# beyond it the key's rows are split across tasks by range partitioning.
-HOT_KEY_ROWS = 2_000_000
-
-
-def max_rows_per_key(df: DataFrame, key_cols: list[str]) -> int:
-    """The largest number of rows sharing a key (0 for no rows); an aggregation with a partial step."""
-    top = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
 def prefix_sums_by_key(df: DataFrame, key_col: str, order_cols: list[str], value_cols: list[str],
-                       out_cols: list[str], inclusive: bool = False, hot_key_rows: int | None = None,
-                       max_key_rows: int | None = None) -> DataFrame:
+                       out_cols: list[str], inclusive: bool = False) -> DataFrame:
     """Add running sums of integer ``value_cols`` per key in order, as ``out_cols``.
 
-    Exclusive sums (rows strictly before) unless ``inclusive``. When every key
-    is small, a window per key does it. When a key holds more than
-    ``hot_key_rows`` rows, the rows are range-partitioned on (key, order) so
-    the hot key is summed by several tasks in contiguous runs; each run sums
-    locally and a table with one row per (partition, key) run supplies the
-    totals of the earlier runs of the key. ``max_key_rows``, when the caller
-    knows an upper bound of the rows per key, saves the counting pass.
+    Exclusive sums (rows strictly before) unless ``inclusive``. The first order
+    column is a time; neither it nor the key is NULL. The rows of a key are
+    summed hour by hour, so those of a key with very many rows are spread over
+    the tasks. A table with one row per key and hour supplies what the hours
+    before contribute.
     """
-    limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
-    largest = max_rows_per_key(df, [key_col]) if max_key_rows is None else max_key_rows
-    if largest <= limit:
-        frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
-        w = Window.partitionBy(key_col).orderBy(*order_cols).rowsBetween(*frame)
-        for c, out in zip(value_cols, out_cols):
-            df = df.withColumn(out, F.coalesce(F.sum(F.col(c).cast("long")).over(w), F.lit(0).cast("long")))
-        return df
-    tagged = ordered_partitions(df, [key_col, *order_cols])
-    runs = _run_cols(len(order_cols) + 1)
-    extra = []
-    for c in value_cols:
-        extra += [T.StructField(f"_local_{c}", T.LongType()), T.StructField(f"_run_{c}", T.LongType())]
-    schema = T.StructType(list(tagged.schema.fields) + extra)
-    summed = tagged.mapInPandas(_running_sums(key_col, value_cols, inclusive), schema).persist()
-    totals = summed.groupBy(*runs, key_col).agg(*[F.sum(f"_run_{c}").alias(f"_total_{c}") for c in value_cols])
-    earlier = Window.partitionBy(key_col).orderBy(*runs).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *runs, key_col,
-        *[F.coalesce(F.sum(f"_total_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}") for c in value_cols],
-    )
-    joined = summed.join(offsets, [*runs, key_col])
-    for c, out in zip(value_cols, out_cols):
-        joined = joined.withColumn(out, F.col(f"_offset_{c}") + F.col(f"_local_{c}"))
-    drop = ["_idx", *runs] + [f"{p}_{c}" for c in value_cols for p in ("_local", "_run", "_offset")]
-    return joined.drop(*drop)
-
-
-def prefix_count_by_key(df: DataFrame, key_col: str, order_cols: list[str], flag_col: str, out_col: str,
-                        hot_key_rows: int | None = None, max_key_rows: int | None = None) -> DataFrame:
-    """Add ``out_col`` = number of rows with ``flag_col`` true at or before each row, per key, in order."""
-    counted = df.withColumn("_flag_n", F.coalesce(F.col(flag_col).cast("long"), F.lit(0).cast("long")))
-    return prefix_sums_by_key(counted, key_col, order_cols, ["_flag_n"], [out_col], inclusive=True,
-                              hot_key_rows=hot_key_rows, max_key_rows=max_key_rows).drop("_flag_n")
+    hourly = df.withColumn("_hour", F.date_trunc("hour", F.col(order_cols[0]).cast("timestamp_ntz")))
+    earlier = Window.partitionBy(key_col).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = hourly.groupBy(key_col, "_hour").agg(*[F.sum(c).alias(f"_total_{c}") for c in value_cols]).select(
+        key_col, "_hour", *[F.coalesce(F.sum(f"_total_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in value_cols])
+    inside = Window.partitionBy(key_col, "_hour").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    sums = {out: F.col(f"_before_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0)) for c, out in zip(value_cols, out_cols)}
+    return hourly.join(before, [key_col, "_hour"]).withColumns(sums).drop("_hour", *[f"_before_{c}" for c in value_cols])
 
 
 def _running_max(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -53,14 +53,15 @@ def start_till_checkout(spark: SparkSession, source: str, till_events: DataFrame
             return
         session = batch.sparkSession
         attempt = new_attempt()
-        lines = session.read.parquet(lines_path)
+        named = batch.select("cart_id").distinct()
+        lines = session.read.parquet(lines_path).join(named, "cart_id", "left_semi")
         previous = latest_committed(session, output, batch_id)
         state = (session.createDataFrame([], STOCK_STATE) if previous is None
                  else session.read.schema(STOCK_STATE).parquet(batch_path(output, "stock", *previous)))
         stock = stored.join(state.withColumnRenamed("stock", "_left"), "product_id", "left").select(
             "product_id", F.coalesce(F.col("_left"), F.col("stock")).alias("stock"))
         accepted_before = read_batches(session, output, "decisions", DECISIONS, upto=batch_id - 1).filter(
-            F.col("accepted")).select("cart_id")
+            F.col("accepted")).select("cart_id").join(named, "cart_id", "left_semi")
         decided = K.checkout(lines, batch, stock, accepted_before).cache()
         last_order = last_value(session, output, "last_order_id", batch_id, base_order)
         accepted = decided.filter(F.col("accepted"))

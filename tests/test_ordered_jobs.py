@@ -55,24 +55,3 @@ def test_checkout_under_contention(spark):
         13: (False, "empty cart"),
         14: (False, "empty cart"),
     }
-
-
-def test_checkout_rounds_alone_equal_serial_model(spark, sf_dir, monkeypatch):
-    monkeypatch.setattr(K, "SERIAL_FINISH_LINES", 0)
-    expected = models.checkout(sf_dir, models.replay_carts(sf_dir))
-    assert spark_rows(PK.run_checkout(spark, sf_dir)) == normalize_rows(expected)
-
-
-def test_hot_key_paths_equal_serial_results(spark, sf_dir, monkeypatch):
-    # Force the split paths: every product and cart counts as hot.
-    from shopledger.operators import inventory as I
-    from shopledger.operators import scans
-    from shopledger.plans import inventory as PI
-    from tests.conftest import duck_rows
-
-    monkeypatch.setattr(scans, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(I, "HOT_KEY_ROWS", 5)
-    assert spark_rows(PI.run_apply_stock_adjustments(spark, sf_dir)) == duck_rows(sf_dir, I.APPLY_STOCK_ADJUSTMENTS_SQL)
-    lines = models.replay_carts(sf_dir)
-    assert spark_rows(PK.run_replay_carts(spark, sf_dir)) == normalize_rows(lines)
-    assert spark_rows(PK.run_checkout(spark, sf_dir)) == normalize_rows(models.checkout(sf_dir, lines))

@@ -46,3 +46,8 @@ def test_line_reports_read_only_needed_columns(spark, sf_dir):
 def test_line_reports_pre_aggregate_per_product_before_the_product_join(spark, sf_dir):
     plan = plan_text(PR.run_top_products(spark, sf_dir))
     assert "partial_sum" in plan
+
+
+def test_rule_checks_scan_order_lines_three_times(spark, sf_dir):
+    plan = PQ.run_constraint_violations(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "order_item_id" in line for line in plan.splitlines()) == 3

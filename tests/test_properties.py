@@ -8,14 +8,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopledger.operators import carts as K
 from shopledger.operators import inventory as I
-from shopledger.operators import scans
 from shopledger.plans import inventory as PI
 from shopledger.plans import reports as PR
 from shopledger.schemas import PRODUCTS, STOCK_MOVES, TILL_EVENTS
@@ -53,13 +51,9 @@ def _serial_stock(stocks, moves):
     return {pid: ((stocks[pid - 1] or 0), s, a, r) for pid, (s, a, r) in result.items()}
 
 
-@pytest.mark.parametrize("hot", [False, True])
 @SETTINGS
 @given(stocks=st.lists(stock_values, min_size=3, max_size=3), moves=st.lists(move, min_size=1, max_size=25))
-def test_stock_fold_equals_serial_model(spark, monkeypatch, hot, stocks, moves):
-    if hot:
-        monkeypatch.setattr(scans, "HOT_KEY_ROWS", 2)
-        monkeypatch.setattr(I, "HOT_KEY_ROWS", 2)
+def test_stock_fold_equals_serial_model(spark, stocks, moves):
     products = _products(spark, stocks)
     rows = [(eid, T0 + dt.timedelta(minutes=m), T0, pid, op, q) for eid, (pid, op, q, m) in enumerate(moves)]
     df = spark.createDataFrame(rows, STOCK_MOVES)

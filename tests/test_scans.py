@@ -1,12 +1,13 @@
-"""Ordered scans: fresh ids, running counts per key and prefix maxima, also inside unions."""
+"""Ordered scans: fresh ids, running sums per key and prefix maxima, also inside unions."""
 
 from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from shopledger.operators.scans import append_index, prefix_count_by_key, prefix_max_before
+from shopledger.operators.scans import append_index, prefix_max_before, prefix_sums_by_key
 
 
 def _rows(spark, n=500, keys=5, seed=7):
@@ -26,16 +27,17 @@ def test_append_index_is_dense_and_ordered_inside_a_union(spark):
     assert got == expected
 
 
-def test_prefix_count_by_key_inside_a_union(spark):
+@pytest.mark.parametrize("inclusive", [False, True])
+def test_running_sums_per_key_go_on_from_hour_to_hour(spark, inclusive):
     data, df = _rows(spark)
-    counted = prefix_count_by_key(df, "key", ["t", "id"], "flag", "n", hot_key_rows=10)
-    both = counted.select("id", "n").unionByName(spark.range(2).select("id", F.lit(-1).cast("long").alias("n")))
-    got = {r["id"]: r["n"] for r in both.collect() if r["n"] >= 0}
+    timed = df.select("id", "key", F.timestamp_seconds(F.col("t") * 600).cast("timestamp_ntz").alias("ts"), (F.col("id") % 7).alias("v"))
+    summed = prefix_sums_by_key(timed, "key", ["ts", "id"], ["v"], ["n"], inclusive)
     expected, running = {}, {}
-    for row in sorted(data, key=lambda r: (r[1], r[2], r[0])):
-        running[row[1]] = running.get(row[1], 0) + (1 if row[3] else 0)
-        expected[row[0]] = running[row[1]]
-    assert got == expected
+    for i, key, _, _ in sorted(data, key=lambda r: (r[1], r[2], r[0])):
+        before = running.get(key, 0)
+        running[key] = before + i % 7
+        expected[i] = running[key] if inclusive else before
+    assert {r["id"]: r["n"] for r in summed.collect()} == expected
 
 
 def test_prefix_max_before_counts_strictly_earlier(spark):
@@ -44,11 +46,3 @@ def test_prefix_max_before_counts_strictly_earlier(spark):
     for row in data:
         earlier = [r[0] for r in data if r[2] < row[2]]
         assert got[row[0]] == (max(earlier) if earlier else None)
-
-
-def test_window_and_split_paths_agree(spark):
-    data, df = _rows(spark, n=300)
-    small = prefix_count_by_key(df, "key", ["t", "id"], "flag", "n")
-    split = prefix_count_by_key(df, "key", ["t", "id"], "flag", "n", hot_key_rows=10)
-    assert sorted(tuple(r) for r in small.select("id", "n").collect()) == sorted(
-        tuple(r) for r in split.select("id", "n").collect())
