@@ -10,8 +10,12 @@ rest are verified by their distance in bits.
 
 Only distinct fingerprints are indexed: a million copies are one entry. From a
 posting list comes a spanning forest of its links, never all pairs, so a group
-of near copies costs as many links as it has fingerprints. Posting lists hold
-8-byte values; a list is read by one task.
+of near copies costs as many links as it has fingerprints.
+
+A list is read by one task. Texts made from one template can crowd under one key,
+so a long list is split by two more bytes: the pairs in it that share five bytes
+share two of the other five, so each meets again in one of ten finer lists. What
+shares five bytes differs in three, which bounds the finer lists.
 
 Defined cases: a null or empty text has fingerprint zero, and such documents are
 linked like any others; repeated rows get the same component; an empty table
@@ -37,8 +41,18 @@ MIN_SHARED_BYTES = 8 - MAX_BITS
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
-# Three bytes of the lower half or three of the upper half, as masks.
-KEYS = [sum(255 << 8 * i for i in three) for half in (range(4), range(4, 8)) for three in combinations(half, 3)]
+# Posting lists with more fingerprints than this are split by two more bytes.
+LONG_LIST = 10_000
+
+
+def _mask(places: tuple[int, ...]) -> int:
+    """The bytes at these places as a mask, a signed 64-bit integer."""
+    return int.from_bytes(bytes(255 if i in places else 0 for i in range(8)), "little", signed=True)
+
+
+# Three bytes of the lower half or three of the upper half; for each, the same with two of the other five.
+KEYS = [three for half in (range(4), range(4, 8)) for three in combinations(half, 3)]
+FINER_KEYS = [[three + two for two in combinations(sorted({*range(8)} - {*three}), 2)] for three in KEYS]
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -113,14 +127,16 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from linked(key, bits.view("u8"), doc)
 
 
-def near_links(fingerprints: DataFrame) -> DataFrame:
+def near_links(fingerprints: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
     """Links ``a`` > ``b`` between the ids ``doc`` of distinct fingerprints ``bits``."""
     parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = F.explode(F.array(*[
-        F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m))) for i, m in enumerate(KEYS)]))
-    posted = fingerprints.select(keys.alias("key"), "bits", "doc")
-    lists = posted.repartition(parts, "key").sortWithinPartitions("key")
-    return lists.mapInArrow(_links, "a long, b long").distinct()
+    key = F.xxhash64("mask", F.col("bits").bitwiseAND(F.col("mask"))).alias("key")
+    posted = fingerprints.select("bits", "doc", F.posexplode(F.lit([_mask(k) for k in KEYS])).alias("i", "mask")).select("*", key)
+    long = posted.groupBy("key").count().where(F.col("count") > long_list).select("key", F.lit(True).alias("long"))
+    finer = F.get(F.lit([[_mask(k) for k in keys] for keys in FINER_KEYS]), F.col("i"))
+    masks = F.when(F.col("long"), finer).otherwise(F.array("mask"))
+    lists = posted.join(long, "key", "left").select("bits", "doc", F.explode(masks).alias("mask")).select(key, "bits", "doc")
+    return lists.repartition(parts, "key").sortWithinPartitions("key").mapInArrow(_links, "a long, b long").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def test_near_duplicates_match_all_pairs(spark, odd_texts, small_dir, texts_of):
     assert simhash_dedup.near_duplicates(odd_texts.limit(0)).count() == 0
 
 
-def test_chains_and_clusters_are_linked_whole(spark):
+@pytest.mark.parametrize("long_list", [simhash_dedup.LONG_LIST, 3])
+def test_chains_and_clusters_are_linked_whole(spark, long_list):
     """Fingerprints made up for the test: a long chain, a dense cluster and strangers."""
     pick = random.Random(5)
     chain, value = [], pick.getrandbits(64)
@@ -54,7 +55,7 @@ def test_chains_and_clusters_are_linked_whole(spark):
     cluster = [centre ^ 1 << a ^ 1 << b for a in range(0, 64, 3) for b in range(1, 64, 5) if a != b]
     values = dict(enumerate(dict.fromkeys([*chain, *cluster, *(pick.getrandbits(64) for _ in range(200))])))
     rows = spark.createDataFrame([(i, v - (1 << 64) if v >> 63 else v) for i, v in values.items()], "doc long, bits long")
-    links = simhash_dedup.near_links(rows)
+    links = simhash_dedup.near_links(rows, long_list)
     found = {r.doc: r.component for r in simhash_dedup.components(links).collect()}
     assert {i: found.get(i, i) for i in values} == plain_groups(values)
     assert links.count() < 8 * len(values)
