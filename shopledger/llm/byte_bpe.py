@@ -17,6 +17,7 @@ all input columns pass through.
 from __future__ import annotations
 
 import base64
+import gc
 from array import array
 
 import numpy as np
@@ -192,6 +193,7 @@ class PrefixTable:
 def add_tokens(docs: DataFrame, ranks: dict[bytes, int], column: str = "encoded", text: str = "text") -> DataFrame:
     """Add ``column.ids``: the text's token ids, packed as little-endian unsigned 32-bit integers."""
     def start():
+        gc.collect()  # frees what an earlier task of this worker remembered, which refers to itself
         pairs = BytePairs(ranks)
 
         def encode(texts: list[bytes]):

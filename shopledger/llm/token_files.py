@@ -13,6 +13,7 @@ input columns are not stored.
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from collections.abc import Iterator
@@ -99,6 +100,7 @@ def write_tokens(docs: DataFrame, definition: str, folder: str, id_col: str = "d
     schema = f"{id_col} {dict(docs.dtypes)[id_col]}, {ROW}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.collect()  # frees what an earlier task of this worker remembered, which refers to itself
         tokenizer, placed, part = WordTokenizer(definition), 0, TaskContext.get().partitionId()
         for batch in batches:
             for rows in slices(batch, 1, ENCODED_AT_ONCE):
