@@ -1,13 +1,14 @@
-"""Receipts and abandoned carts compared with serial Python models, value by value."""
+"""Receipts, abandoned carts and stock shortfalls compared with serial Python models, value by value."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 
+from shopledger.operators import inventory as I
 from shopledger.plans import carts as PK
 from shopledger.plans import orders as PO
 from tests import models
-from tests.conftest import normalize_rows, spark_rows
+from tests.conftest import duck, normalize_rows, spark_rows
 
 
 def test_receipts_equal_serial_model(spark, odd_dir):
@@ -37,3 +38,13 @@ def test_abandoned_carts_equal_serial_model(spark, odd_dir):
             carts[cart] = [a + b for a, b in zip(carts[cart], (1, quantity, total))]
     expected = [(cart, *sums, clicked[cart]) for cart, sums in carts.items()]
     assert spark_rows(PK.run_abandoned_carts(spark, odd_dir)) == normalize_rows(expected)
+
+
+def test_stock_shortfalls_equal_serial_model(spark, odd_dir):
+    after_moves = duck(odd_dir).sql(f"SELECT product_id, stock_quantity FROM ({I.STOCK_ADJUSTMENT_BATCH_SQL.rstrip().rstrip(';')})")
+    stock, short = dict(after_moves.fetchall()), {}
+    for cart, _, product, name, _, quantity, _ in sorted(models.replay_carts(odd_dir)):
+        if quantity > (stock.get(product) or 0):
+            short.setdefault(cart, (cart, product, name, stock.get(product) or 0, quantity))
+    assert short
+    assert spark_rows(PK.run_stock_shortfalls(spark, odd_dir)) == normalize_rows(short.values())
