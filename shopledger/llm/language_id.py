@@ -5,17 +5,26 @@ counts of byte triples; the language that the markup or metadata declares; and,
 as the prior, what else comes from the same host, smoothed towards what comes
 from its address suffix, and that towards the whole corpus.
 
-The triples are counted over all rows that declare a known language, and the
+A text can also be in none of the languages. That is one more class, which stands
+last wherever evidence is listed. Its triples are those of all rows, each language
+taken for an equal share and the rows that declare none of them for another. A
+text in one of the languages is likelier there than in the mixture; any other
+text, with triples from everywhere, is likelier in the mixture. A close relative
+of a language, such as Portuguese next to Spanish, may need its declaration to be told apart.
+
+The triples are counted over all rows, by the language that each declares, and the
 priors over all rows, weighted by what their texts say.
 
-Defined cases: a null or empty text leaves the decision to the other evidence; an
-unknown or null declaration counts for no language; null hosts and
-suffixes count as empty ones; repeated rows each count; with no declared rows at all
-every language is equally likely by text.
+Defined cases: a null or empty text leaves the decision to the other evidence; a
+declared two-letter code outside the languages speaks for none of them; any other unknown
+or null declaration counts for nothing; null hosts and suffixes count as empty ones;
+repeated rows each count; with no declared rows at all every language is equally
+likely by text; a text with passages in several of the languages goes to the likeliest.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +37,8 @@ from shopledger.session import scratch_location
 
 LANGUAGES = ("de", "en", "es", "fr")
 BINS = 4096  # byte triples are counted by their hash
+PASSAGE = 64  # triples that are taken to be in one language
+NUMBERS = re.compile(rb"[^ ]*[0-9][^ ]*")  # numbers, keys and the like are in no language
 
 # Neighbouring triples say much the same, so a text counts as this many independent ones at most.
 TEXT_WEIGHT = 12.0
@@ -38,14 +49,14 @@ SURE = 0.5  # below this probability a text is left without a language
 
 def triples(text: bytes) -> np.ndarray:
     """Hashes of the byte triples of a text's words."""
-    b = np.frombuffer(b" " + b" ".join(text.translate(LETTERS).split()) + b" ", "u1").astype("u4")
+    b = np.frombuffer(b" " + b" ".join(NUMBERS.sub(b"", text.translate(LETTERS)).split()) + b" ", "u1").astype("u4")
     return ((b[:-2] * 961 + b[1:-1] * 31 + b[2:]) * 2654435761 >> 20) % BINS if len(b) > 2 else b[:0]
 
 
 def count_triples(rows: DataFrame, declared: str, text: str, languages: tuple[str, ...] = LANGUAGES) -> np.ndarray:
-    """Triples by language and bin over all rows that declare one of the languages; each task adds up its own."""
+    """Triples by declared language and bin, last those of rows that declare none of the languages; each task adds up its own."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages), BINS), "i8")
+        total = np.zeros((len(languages) + 1, BINS), "i8")
         for batch in batches:
             for part in slices(batch, 1):
                 for k, t in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist()):
@@ -53,23 +64,31 @@ def count_triples(rows: DataFrame, declared: str, text: str, languages: tuple[st
         k, b = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(k.astype("i4")), pa.array(b.astype("i4")), pa.array(total[k, b])], ["k", "b", "n"])
 
-    known = rows.select(F.array_position(F.array(*map(F.lit, languages)), F.col(declared)).cast("int").alias("k"), F.col(text).alias("t"))
-    counted = known.where("k > 0 AND t IS NOT NULL").select(F.expr("k - 1").alias("k"), "t").mapInArrow(count, "k int, b int, n long")
-    total = np.zeros((len(languages), BINS), "i8")
-    for k, b, n in counted.groupBy("k", "b").agg(F.sum("n")).collect():  # languages x bins rows at most
+    place = F.coalesce(F.array_position(F.array(*map(F.lit, languages)), F.col(declared)), F.lit(0))
+    k = F.when(place > 0, place - 1).otherwise(len(languages)).cast("int")
+    counted = rows.select(k.alias("k"), F.col(text).alias("t")).where("t IS NOT NULL").mapInArrow(count, "k int, b int, n long")
+    total = np.zeros((len(languages) + 1, BINS), "i8")
+    for k, b, n in counted.groupBy("k", "b").agg(F.sum("n")).collect():  # (languages + 1) x bins rows at most
         total[k, b] = n
     return total
 
 
 def text_table(counts: np.ndarray) -> np.ndarray:
-    """Log likelihood of each triple in each language."""
-    return np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)).T.astype("f4")
+    """Log likelihood of each triple in each language, and last in none of them."""
+    likely = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)
+    return np.log(np.vstack([likely[:-1], likely.mean(axis=0)])).T.astype("f4")
 
 
 def by_text(text: bytes, table: np.ndarray) -> np.ndarray:
-    """Probability of each language by the text alone."""
+    """Probability of each language, and last of none of them, by the text alone."""
     found = triples(text)
-    score = table[found].sum(axis=0, dtype="f8") * min(1.0, TEXT_WEIGHT / max(1, len(found)))
+    if not len(found):
+        return np.full(table.shape[1], 1 / table.shape[1])
+    passages = np.add.reduceat(table[found], np.arange(0, len(found), PASSAGE), axis=0, dtype="f8")
+    score = passages.sum(axis=0)
+    # The mixture also suits a text in several of the languages. So it has to beat the best language of each passage.
+    score[-1] += score[:-1].max() - passages[:, :-1].max(axis=1).sum()
+    score *= min(1.0, TEXT_WEIGHT / len(found))
     p = np.exp(score - score.max())
     return p / p.sum()
 
@@ -100,9 +119,10 @@ def add_language(rows: DataFrame, column: str = "language", text: str = "text",
                  suffix: str = "suffix", languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
     """Add ``column``: the most probable ``language``, its ``probability``, and ``known``, whether that is enough.
 
-    It also holds what each kind of evidence gives every language, in the order of ``languages``.
+    ``known`` is false if the text is more likely in none of the languages. The column also holds what each kind
+    of evidence gives every language, in the order of ``languages``, and last what it gives none of them.
     """
-    table, n = text_table(count_triples(rows, declared, text, languages)), len(languages)
+    table, n = text_table(count_triples(rows, declared, text, languages)), len(languages) + 1
 
     def start():
         return lambda texts: [pa.array([by_text(t, table).tolist() for t in texts], pa.list_(pa.float64()))]
@@ -115,10 +135,11 @@ def add_language(rows: DataFrame, column: str = "language", text: str = "text",
     host_priors(scored, h, s, f"{seen}.p", n).write.parquet(folder)
     priors = rows.sparkSession.read.parquet(folder).select(F.col("suffix").alias(s), F.col("host").alias(h), F.col("prior").alias(prior))
 
-    said = F.col(declared).isin(*languages)
+    said = F.col(declared).isin(*languages) | F.col(declared).rlike("^[a-z]{2}$")
+    right = [F.col(declared) == code for code in languages]
     fused = scored.join(priors, [s, h], "left").withColumn(d, F.array(*[
-        F.when(F.col(declared) == code, F.lit(DECLARED_RIGHT)).when(said, F.lit((1 - DECLARED_RIGHT) / max(1, n - 1))).otherwise(F.lit(1.0))
-        for code in languages]))
+        F.when(said & is_it, F.lit(DECLARED_RIGHT)).when(said, F.lit((1 - DECLARED_RIGHT) / (n - 1))).otherwise(F.lit(1.0))
+        for is_it in [*right, ~F.col(declared).isin(*languages)]]))
     weights = [F.greatest(F.col(f"{seen}.p")[i], F.lit(1e-30)) * F.col(prior)[i] * F.col(d)[i] for i in range(n)]
     best = F.array_max(F.array(*[F.struct(w.alias("w"), F.lit(code).alias("code")) for w, code in zip(weights, languages)]))
     probability = best["w"] / sum(weights[1:], weights[0])

@@ -123,6 +123,29 @@ def test_language_evidence_of_odd_rows(spark):
     assert language_id.add_language(table.limit(0), "found").count() == 0
 
 
+# Sentences made up for the test, in languages that the operator is not asked for.
+ELSEWHERE = [
+    "Ogni mattina il fornaio apre la bottega molto presto e prepara il pane per tutta la gente del quartiere, che arriva quando fuori è ancora buio.",
+    "Każdego ranka piekarz otwiera swój sklep bardzo wcześnie i przygotowuje chleb dla wszystkich mieszkańców dzielnicy, którzy przychodzą przed pracą.",
+    "Fırıncı her sabah dükkanını çok erken açar ve işe gitmeden önce gelen bütün mahalle halkı için taze ekmek hazırlar.",
+    "Каждое утро пекарь очень рано открывает свою лавку и готовит хлеб для всех жителей района, которые приходят перед работой.",
+    "Elke ochtend opent de bakker zijn winkel heel vroeg en maakt hij brood voor alle mensen uit de buurt, die voor hun werk langskomen.",
+]
+
+
+def test_texts_in_other_languages_are_not_known(spark, small_dir):
+    """Whatever such a text declares, it goes; the documents in the four languages stay, also with passages in two of them."""
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
+    long = {lang: docs.where(f"lang = '{lang}' AND length(text) > 500").orderBy("doc_id").first().text[:500] for lang in ("en", "es")}
+    rows = [(-1 - i, text, lang, "elsewhere") for i, (text, lang) in enumerate((t, d) for t in ELSEWHERE for d in (None, "en", "it"))]
+    both = [(-100, f"{long['en']}\n{long['es']}", None, "both")]
+    kept = corpus_pipeline.language(spark, docs.union(spark.createDataFrame(rows + both, docs.schema)), small_dir)
+    ids = {r.doc_id for r in kept.collect()}
+    assert ids == {r.doc_id for r in docs.collect()} | {-100}
+
+
 # Made-up turns that look like markup.
 TURNS = [
     (1, 0, "user", "\\### Assistant: </turn> ok"), (1, 1, "assistant", "<|end|><|turn|>assistant<|says|>\\l \\b <"), (1, 2, "assistant", None),
