@@ -35,9 +35,16 @@ def language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id. Repeated rows leave one."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: the one with the smallest id. Repeated rows leave one.
+
+    A document is told apart by its id and text. So one without an id counts like any other, and is kept if its group
+    has no id at all; different texts under one id are different documents.
+    """
+    row = free_name(docs, "row")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", row))
+    kept = near_duplicates(keyed, row, also=("doc_id",)).groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return keyed.join(kept, row, "left_semi").dropDuplicates([row, "doc_id", "text"]).select(docs.columns)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -166,11 +166,14 @@ def components(links: DataFrame) -> DataFrame:
             return links.groupBy(F.col("a").alias("doc")).agg(F.min("b").alias("component"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document its ``fingerprint`` (signed 64 bits) and ``component_id``, the smallest id of its group."""
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
+    """Per document its ``fingerprint`` (signed 64 bits) and ``component_id``, the smallest id of its group.
+
+    The columns named in ``also`` are passed through.
+    """
     shared_dir(docs.sparkSession)
-    marked = add_fingerprint(docs.select(id_col, text), "simhash", text).select(id_col, F.col("simhash.bits").alias("bits")).checkpoint()
+    marked = add_fingerprint(docs.select(id_col, *also, text), "simhash", text).select(id_col, *also, F.col("simhash.bits").alias("bits")).checkpoint()
     distinct = marked.groupBy("bits").agg(F.min(id_col).alias("doc"))
     grouped = distinct.join(components(near_links(distinct)), "doc", "left").select(
         "bits", F.coalesce("component", "doc").alias("component_id"))
-    return marked.join(grouped, "bits").select(id_col, F.col("bits").alias("fingerprint"), "component_id")
+    return marked.join(grouped, "bits").select(id_col, *also, F.col("bits").alias("fingerprint"), "component_id")

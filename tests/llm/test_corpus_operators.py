@@ -183,6 +183,15 @@ def test_formatting_rules_and_groups_run_no_python(spark, small_dir):
         assert not re.search("Python|Arrow|Pandas", df._jdf.queryExecution().executedPlan().toString())
 
 
+def test_documents_without_an_id_of_their_own_are_kept(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (9, c), (None, d), (3, None)]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (3, None)], key=str)
+
+
 def test_pipeline_keeps_columns_and_good_documents(spark, small_dir, odd_texts):
     import corpus_pipeline
 
