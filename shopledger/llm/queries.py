@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import byte_bpe, quality_model, quality_rules, token_files
+from shopledger.llm import byte_bpe, periodic_runs, quality_model, quality_rules, token_files
 from shopledger.llm.chat_format import format_conversations, read_loss, read_turns, text_part
+from shopledger.llm.conversation_repair import repair_conversations, summarise
 from shopledger.llm.decontamination import add_contamination
 from shopledger.llm.hilbert_shards import add_shards
 from shopledger.llm.language_id import add_language
@@ -135,3 +136,27 @@ def document_groups(spark: SparkSession, location: str) -> DataFrame:
     """Groups of documents whose fingerprints are linked by three differing bits or fewer."""
     found = near_duplicates(_read(spark, location, "documents", "doc_id", "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Each text's periodic runs, the one that repeats most often, and the text without the repetitions."""
+    runs = F.col("repeats.runs")
+    # Runs come by start, then period, so the first of equal exponents stays. Fractions are compared without rounding.
+    most = F.aggregate(runs, F.get(runs, F.lit(0)), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.add_runs(docs.select("doc_id", "text"))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("repeats.collapsed").cast("binary"), 256).alias("collapsed_sha256"), "repeats.n_words")
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What was wrong with each of the ``conversations``, the cheapest repair, and the digest of the repaired turns."""
+    gaps = turns.groupBy("conv_id").agg(F.coalesce(F.max("turn") - F.min("turn") + 1 - F.countDistinct("turn"), F.lit(0)).alias("gaps"))
+    found = conversations.select("conv_id").distinct().join(gaps, "conv_id", "left").join(summarise(repair_conversations(turns)), "conv_id", "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select("conv_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
