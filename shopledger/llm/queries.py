@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import byte_bpe, periodic_runs, quality_model, quality_rules, token_files
+from shopledger.llm import byte_bpe, periodic_runs, quality_model, quality_rules, token_files, warc
 from shopledger.llm.chat_format import format_conversations, read_loss, read_turns, text_part
 from shopledger.llm.conversation_repair import repair_conversations, summarise
 from shopledger.llm.decontamination import add_contamination
@@ -160,3 +160,17 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFr
     counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
     return found.select("conv_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
                         F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Write all pages as web archives, repeated ones as revisits, and tell from the archives what became of each."""
+    folder, prefix = scratch_location(spark, "warc"), "urn:page:"
+    pages = warc.mark_revisits(_read(spark, location, "pages", "page_id", "url", "html"))
+    named = [F.concat(F.lit(prefix), F.col(c).cast("string")).alias(n) for c, n in (("page_id", "id"), ("refers_to", "refers_to"))]
+    warc.write_warc(pages.select(*named, F.col("url").alias("uri"), F.col("html").alias("payload")), folder, date="2024-12-31T00:00:00Z")
+    records = warc.read_warc(warc.written_files(spark, folder), payloads=False).where("gap IS NULL").drop("payload").checkpoint()
+    full = records.where("type = 'response'").select(F.col("id").alias("refers_to"), "digest", F.col("size").alias("full")).distinct()
+    page = [F.substr(c, F.lit(len(prefix) + 1)).cast("long") for c in ("id", "refers_to")]
+    return records.join(full, ["refers_to", "digest"], "left").select(
+        page[0].alias("page_id"), F.coalesce("full", "size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), page[1].alias("refers_to"))
