@@ -7,10 +7,10 @@ Refused submissions come back as rows with a ``reason``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.numbers import DECIMAL_TEXT, parse_decimal, parse_whole
+from shopledger.functions.numbers import parse_decimal, parse_whole
 from shopledger.functions.text import contains_text, is_blank, name_key, strip_white_space
 from shopledger.operators.keys import append_sequence
 from shopledger.schemas import PRODUCT_COLUMNS
@@ -124,9 +124,9 @@ def duplicate_product_names(products: DataFrame) -> DataFrame:
 FORM_ACTIONS = ("insert", "update")
 
 
-def _decimal_raw(text):
-    cleaned = strip_white_space(text)
-    return F.when(cleaned.rlike(DECIMAL_TEXT), F.regexp_replace(cleaned, ",", "").try_cast("decimal(38,10)"))
+def _below_zero(text: Column) -> Column:
+    """Whether a number text stands for less than zero, however little; ``-0.00`` does not."""
+    return strip_white_space(text).rlike("^-.*[1-9]")
 
 
 def validate_products(edits: DataFrame) -> DataFrame:
@@ -140,8 +140,8 @@ def validate_products(edits: DataFrame) -> DataFrame:
     price = parse_decimal(F.col("price"))
     cost = parse_decimal(F.col("cost_price"))
     stock = parse_whole(F.col("stock_quantity"))
-    bad_price = price.isNull() | (_decimal_raw(F.col("price")) < 0)
-    bad_cost = cost.isNull() | (_decimal_raw(F.col("cost_price")) < 0)
+    bad_price = price.isNull() | _below_zero(F.col("price"))
+    bad_cost = cost.isNull() | _below_zero(F.col("cost_price"))
     bad_stock = stock.isNull() | (stock < 0)
     reason = (
         F.when(is_blank(F.col("name")), F.lit("blank name"))
@@ -351,8 +351,8 @@ WITH f AS (
 ), r AS (
   SELECT *,
     CASE WHEN name IS NULL OR c_name = '' THEN 'blank name'
-         WHEN r_price IS NULL OR r_price < 0 OR TRY_CAST(round(r_price, 2) AS DECIMAL(10,2)) IS NULL THEN 'bad price'
-         WHEN r_cost IS NULL OR r_cost < 0 OR TRY_CAST(round(r_cost, 2) AS DECIMAL(10,2)) IS NULL THEN 'bad cost'
+         WHEN r_price IS NULL OR regexp_matches(t_price, '^-.*[1-9]') OR TRY_CAST(round(r_price, 2) AS DECIMAL(10,2)) IS NULL THEN 'bad price'
+         WHEN r_cost IS NULL OR regexp_matches(t_cost, '^-.*[1-9]') OR TRY_CAST(round(r_cost, 2) AS DECIMAL(10,2)) IS NULL THEN 'bad cost'
          WHEN r_stock IS NULL OR r_stock < 0 THEN 'bad stock' END AS reason
   FROM v
 )

@@ -62,10 +62,12 @@ def _amount(text: Column) -> Column:
 def _json_object(body: Column) -> Column:
     """The fields of a JSON object, NULL if the text is anything else or goes on behind the object.
 
-    The text is read as one field of a larger object, whose last field is found only if the text ends where its object does.
+    The text is read as one field of a larger object, whose last field is found only if the text ends where its object
+    does, and as the one element of a list, since further fields behind the object would fit into the larger one.
     """
     whole = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), "body map<string,string>, end int")
-    return F.when(whole["end"] == 1, whole["body"])
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
+    return F.when((whole["end"] == 1) & alone, whole["body"])
 
 
 def _integer(text: Column, type_name: str) -> Column:

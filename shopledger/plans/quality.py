@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shopledger.operators import quality as Q
+from shopledger.schemas import ORDER_LINES
 from shopledger.session import scratch_location
 from shopledger.sources.publish import publish
 from shopledger.sources.tables import TableStore
@@ -52,5 +54,5 @@ def load_clean_order_lines_job(spark: SparkSession, location: str, output: str,
 
 def run_load_clean_order_lines(spark: SparkSession, location: str) -> DataFrame:
     paths = load_clean_order_lines_job(spark, location, scratch_location(spark, "clean-lines"))
-    clean = spark.read.parquet(paths["order_lines"])
-    return clean.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "total_price", "order_month")
+    schema = T.StructType([*ORDER_LINES.fields, T.StructField("order_month", T.DateType())])
+    return spark.read.schema(schema).parquet(paths["order_lines"])  # no file tells the schema when no line is clean

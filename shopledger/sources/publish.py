@@ -4,7 +4,7 @@ Parquet folders have no transactions, so a job that must publish several
 tables together writes each of them below a fresh attempt folder,
 ``<root>/<version>/attempt=<id>/<name>.parquet``, and then writes a commit
 marker ``<root>/_commits/version=<version>/attempt=<id>``. Readers take the
-newest committed version (and its latest committed attempt) only. A stopped run
+newest committed attempt only. A stopped run
 leaves an uncommitted attempt that no reader sees; a rerun writes a new attempt
 and commits it, so readers move to the rerun's result. Because every attempt
 folder is new, no existing file is ever replaced or removed.
@@ -73,22 +73,20 @@ def committed(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     """Committed (version, attempt) pairs, oldest first. The list is small: one entry per run."""
     commits = read_if_present(lambda: spark.read.schema(COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits/*/*"))
     rows = [] if commits is None else commits.select("version", "attempt").distinct().collect()
-    return sorted((r[0], r[1]) for r in rows)
+    return sorted(((r[0], r[1]) for r in rows), key=lambda p: p[1])
 
 
 def published_location(spark: SparkSession, root: str, version: str | None = None) -> str:
-    """The folder of the newest committed attempt (of the given or the newest version)."""
+    """The folder of the newest committed attempt, of the given version if there is one. Versions are names and have no order."""
     pairs = committed(spark, root)
     if version is not None:
         pairs = [p for p in pairs if p[0] == version]
     if not pairs:
         raise FileNotFoundError(f"no committed output below {root}")
-    latest_version = max(p[0] for p in pairs)
-    attempt = max(p[1] for p in pairs if p[0] == latest_version)
-    return attempt_location(root, latest_version, attempt)
+    return attempt_location(root, *max(pairs, key=lambda p: p[1]))
 
 
 def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    """Read one output of the newest (or the given) committed version."""
+    """Read one output of the newest committed attempt, or of the given version's."""
     return spark.read.parquet(f"{published_location(spark, root, version)}/{name}.parquet")
 

@@ -157,7 +157,8 @@ def test_form_number_text(spark):
                 description=None, price="10", cost_price="5", stock_quantity="1", barcode=None, is_active=None,
                 category_id=None)
     cases = [("price", "1,250.00", None), ("price", "0", None), ("price", "1e2", "bad price"),
-             ("price", "-0.001", "bad price"), ("price", "abc", "bad price"), ("price", " ", "bad price"),
+             ("price", "-0.001", "bad price"), ("price", "-0.00000000001", "bad price"), ("cost_price", " -0.00000000001", "bad cost"),
+             ("price", "-0.00", None), ("price", "abc", "bad price"), ("price", " ", "bad price"),
              ("stock_quantity", "1.5", "bad stock"), ("stock_quantity", " 12 ", None), ("stock_quantity", "+4", None),
              ("name", "　", "blank name"), ("cost_price", None, "bad cost")]
     data = []
