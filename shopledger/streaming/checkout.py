@@ -2,7 +2,7 @@
 
 The carts are replayed once from the complete click table. Each micro-batch of
 payments is decided with the batch checkout rule against the stock left by all
-earlier accepted payments (kept as a per-batch state table of consumed stock)
+earlier accepted payments (each batch adds the products that it sold to a keyed table)
 and with the carts accepted in earlier batches counted as already paid. New
 orders get ids continuing from the previous committed batch. Every output is
 written into a new attempt folder of its batch, and readers use only the
@@ -23,8 +23,7 @@ from shopledger.schemas import MONEY_SUM
 from shopledger.session import scratch_location
 from shopledger.sources.tables import TableStore
 from shopledger.streaming.common import (
-    batch_path, commit_batch, last_value, latest_committed, new_attempt, read_batches, read_feed, run_available, stored_table,
-    write_batch,
+    commit_batch, last_value, new_attempt, read_batches, read_feed, read_latest, run_available, stored_table, write_batch, write_changes,
 )
 
 STOCK_STATE = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("stock", T.IntegerType())])
@@ -55,9 +54,7 @@ def start_till_checkout(spark: SparkSession, source: str, till_events: DataFrame
         attempt = new_attempt()
         named = batch.select("cart_id").distinct()
         lines = session.read.parquet(lines_path).join(named, "cart_id", "left_semi")
-        previous = latest_committed(session, output, batch_id)
-        state = (session.createDataFrame([], STOCK_STATE) if previous is None
-                 else session.read.schema(STOCK_STATE).parquet(batch_path(output, "stock", *previous)))
+        state = read_latest(session, output, "stock", "product_id", STOCK_STATE, batch_id - 1)
         stock = stored.join(state.withColumnRenamed("stock", "_left"), "product_id", "left").select(
             "product_id", F.coalesce(F.col("_left"), F.col("stock")).alias("stock"))
         accepted_before = read_batches(session, output, "decisions", DECISIONS, upto=batch_id - 1).filter(
@@ -73,12 +70,11 @@ def start_till_checkout(spark: SparkSession, source: str, till_events: DataFrame
             F.sum("quantity").alias("_used"))
         touched = stock.join(used, "product_id").select(
             "product_id", (F.col("stock") - F.col("_used")).cast("int").alias("stock"))
-        next_state = state.join(touched.select("product_id"), "product_id", "left_anti").unionByName(touched)
         write_batch(decided.select(*DECISION_COLUMNS), output, "decisions", batch_id, attempt)
         write_batch(new_orders, output, "orders", batch_id, attempt)
-        write_batch(next_state, output, "stock", batch_id, attempt)
+        kept = write_changes(touched, output, "stock", "product_id", STOCK_STATE, batch_id, attempt)
         top = numbered.agg(F.max("order_id")).first()[0]
-        commit_batch(session, output, batch_id, attempt, {"last_order_id": top if top is not None else last_order})
+        commit_batch(session, output, batch_id, attempt, {"last_order_id": top if top is not None else last_order, **kept})
         for frame in (numbered, decided, batch):
             frame.unpersist()
 

@@ -9,7 +9,10 @@ nothing written earlier is replaced or removed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,8 +22,8 @@ from shopledger.sources.publish import new_attempt, read_if_present
 
 __all__ = [
     "new_attempt", "read_feed", "batch_path", "write_batch", "read_batches", "commit_batch",
-    "committed_attempts", "latest_committed", "last_value", "run_available", "stored_table", "unseen",
-    "write_seen",
+    "committed_attempts", "last_value", "run_available", "stored_table", "keyed_state", "new_rows",
+    "write_changes", "read_latest", "batches_with",
 ]
 
 
@@ -75,15 +78,6 @@ def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
     return _progress(spark, root).groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
 
 
-def latest_committed(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
-    """The latest committed (batch_id, attempt) before a batch id (or overall)."""
-    attempts = committed_attempts(spark, root)
-    if before is not None:
-        attempts = attempts.filter(F.col("batch_id") < before)
-    row = attempts.orderBy(F.desc("batch_id")).first()
-    return None if row is None else (int(row["batch_id"]), row["attempt"])
-
-
 def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType,
                  upto: int | None = None) -> DataFrame:
     """Rows of an output from the committed attempts (with a ``batch_id`` column), optionally up to a batch."""
@@ -98,31 +92,73 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType
     return df.drop("attempt")
 
 
-SEEN = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("day", T.DateType())])
-
-
-def _day(ts: str) -> Column:
-    return F.coalesce(F.to_date(ts), F.lit("1970-01-01").cast("date"))
-
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB and write only its changes to their checkpoint.
 
-def unseen(batch: DataFrame, root: str, batch_id: int, ts: str) -> DataFrame:
-    """One row per event id of the batch that no earlier committed batch has taken, however late it comes.
-
-    Copies of an event carry the same time, so only the ids of the batch's own
-    days are read.
+    So the state may outgrow an executor's memory. A stream keeps the settings that it was started with.
     """
-    days = batch.agg(F.min(_day(ts)), F.max(_day(ts))).first()
-    seen = read_batches(batch.sparkSession, root, "seen", SEEN, upto=batch_id - 1).where(F.col("day").between(*map(F.lit, days)))
-    return batch.dropDuplicates(["event_id"]).join(seen.select("event_id"), "event_id", "left_anti")
-
-
-def write_seen(taken: DataFrame, root: str, batch_id: int, attempt: str, ts: str) -> None:
-    """Store the event ids that a batch has taken, by day."""
-    taken.select("event_id", _day(ts).alias("day")).repartition("day").write.mode("errorifexists").partitionBy("day").parquet(
-        batch_path(root, "seen", batch_id, attempt))
-
-
-def last_value(spark: SparkSession, root: str, name: str, before_batch: int, default: int) -> int:
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def new_rows(batch: DataFrame) -> DataFrame | None:
+    """The persisted rows of a micro-batch, or None without any. Counting reads the state of every partition once."""
+    batch = batch.persist()
+    if batch.count():
+        return batch
+    batch.unpersist()
+    return None
+
+
+def write_changes(changes: DataFrame, root: str, name: str, key: str, schema: T.StructType, batch_id: int, attempt: str,
+                  compact_every: int = 50) -> dict[str, int]:
+    """Store the rows of a keyed table that a batch has changed. Returns what to commit with the batch.
+
+    Once the last compaction is ``compact_every`` batches old, the whole table is written as well, and readers start
+    from there. An attempt that stops meanwhile is not committed, so its compaction is never read.
+    """
+    write_batch(changes, root, name, batch_id, attempt)
+    session = changes.sparkSession
+    if batch_id - last_value(session, root, f"{name}_base", batch_id, -1) < compact_every:
+        return {}
+    before = read_latest(session, root, name, key, schema, upto=batch_id - 1)
+    write_batch(before.join(changes, key, "left_anti").unionByName(changes), root, f"{name}_base", batch_id, attempt)
+    return {f"{name}_base": batch_id}
+
+
+def read_latest(spark: SparkSession, root: str, name: str, key: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """A table kept with :func:`write_changes`, as of a batch: the newest row of each key."""
+    last = 1 << 62 if upto is None else upto
+    base = last_value(spark, root, f"{name}_base", last + 1, -1)
+    changes = read_batches(spark, root, name, schema, upto=last).where(F.col("batch_id") > base)
+    if base >= 0:
+        changes = changes.unionByName(read_batches(spark, root, f"{name}_base", schema).where(F.col("batch_id") == base))
+    values = [c for c in schema.fieldNames() if c != key]
+    newest = changes.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("row"))
+    return newest.select(key, *[F.col(f"row.{c}").alias(c) for c in values])
+
+
+def batches_with(spark: SparkSession, root: str, name: str, least: int) -> list[int]:
+    """The committed batches that recorded a counter of ``least`` or more. Few, if old batches fall below it."""
+    recorded = _progress(spark, root).join(committed_attempts(spark, root), ["batch_id", "attempt"], "left_semi")
+    return [r.batch_id for r in recorded.where((F.col("name") == name) & (F.col("value") >= least)).select("batch_id").collect()]
+
+
+def last_value(spark: SparkSession, root: str, name: str, before_batch: int, default: int | None) -> int | None:
     """The counter recorded by the latest committed batch before ``before_batch``."""
     rows = (
         _progress(spark, root).join(committed_attempts(spark, root), ["batch_id", "attempt"], "left_semi")

@@ -2,8 +2,8 @@
 
 Each micro-batch of requests (in (ts, event_id) order) is parsed and decided
 exactly as the batch intake does, against the fixed product table. Repeated
-deliveries are dropped by comparing event ids with those of all committed
-batches, so a request is taken once however late it comes. Accepted requests
+deliveries are dropped by Spark's streaming de-duplication, whose state holds the
+ids of all requests read, so a request is taken once however late it comes. Accepted requests
 get order ids continuing from the last id of the previous committed batch, so
 the ids equal those of the batch job over the whole feed. A batch's orders,
 lines and refusals are written into a new attempt folder of its batch and then
@@ -23,7 +23,7 @@ from shopledger.schemas import ORDER_LINES, ORDERS
 from shopledger.session import scratch_location
 from shopledger.sources.tables import TableStore
 from shopledger.streaming.common import (
-    commit_batch, last_value, new_attempt, read_batches, read_feed, run_available, stored_table, unseen, write_batch, write_seen,
+    commit_batch, keyed_state, last_value, new_attempt, new_rows, read_batches, read_feed, run_available, stored_table, write_batch,
 )
 
 INTAKE_COLUMNS = [
@@ -38,12 +38,12 @@ def start_order_intake(spark: SparkSession, source: str, products: DataFrame, or
     """Start the intake stream from a request feed folder into ``output``."""
     base_order = orders.agg(F.max("order_id")).first()[0] or 0
     base_item = order_lines.agg(F.max("order_item_id")).first()[0] or 0
-    feed = read_feed(spark, source, "order_requests", max_files_per_trigger)
+    feed = read_feed(spark, source, "order_requests", max_files_per_trigger).dropDuplicates(["event_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        batch = new_rows(batch)
+        if batch is None:
             return
-        batch = unseen(batch, output, batch_id, "ts").persist()
         session = batch.sparkSession
         attempt = new_attempt()
         last_order = last_value(session, output, "last_order_id", batch_id, base_order)
@@ -67,7 +67,6 @@ def start_order_intake(spark: SparkSession, source: str, products: DataFrame, or
                     batch_id, attempt)
         top_order = numbered.agg(F.max("order_id")).first()[0]
         top_item = new_lines.agg(F.max("order_item_id")).first()[0]
-        write_seen(batch, output, batch_id, attempt, "ts")
         commit_batch(session, output, batch_id, attempt, {
             "last_order_id": top_order if top_order is not None else last_order,
             "last_order_item_id": top_item if top_item is not None else last_item,
@@ -76,7 +75,8 @@ def start_order_intake(spark: SparkSession, source: str, products: DataFrame, or
             frame.unpersist()
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True)
-    return writer.start()
+    with keyed_state(spark):
+        return writer.start()
 
 
 def appended_orders(spark: SparkSession, output: str) -> DataFrame:

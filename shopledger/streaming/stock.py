@@ -8,10 +8,11 @@ largest time seen passes them by the allowed lateness; only then is their
 order final and they are folded into the stock. Stock never expires from state.
 
 State lives in tables below the output folder, one committed attempt per
-micro-batch (see :mod:`shopledger.streaming.common`):
-``stock`` (products whose moves were folded), ``pending`` (moves not yet
-final), plus the largest time seen in the progress record. The current result
-folds the pending moves over the stock state.
+micro-batch (see :mod:`shopledger.streaming.common`). A batch adds its moves to
+``moves`` and the products whose stock it has folded to ``stock``; what earlier
+batches wrote stays as it is. The largest times seen are in the progress record
+and tell which batches still hold moves that are not final. The current result
+folds those over the stock.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from shopledger.schemas import STOCK_MOVES
 from shopledger.session import scratch_location
 from shopledger.sources.tables import TableStore
 from shopledger.streaming.common import (
-    batch_path, commit_batch, last_value, latest_committed, new_attempt, read_batches, read_feed, run_available, stored_table,
-    unseen, write_batch, write_seen,
+    batches_with, commit_batch, keyed_state, last_value, new_attempt, new_rows, read_batches, read_feed, read_latest, run_available,
+    stored_table, write_batch, write_changes,
 )
 
 LATENESS = dt.timedelta(hours=1)
@@ -43,6 +44,10 @@ def _micros(ts):
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
+def _time(micros: int):
+    return F.timestamp_add("MICROSECOND", F.lit(micros), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def mark_late(moves: DataFrame, earlier_max_micros: int | None = None, lateness: dt.timedelta = LATENESS) -> DataFrame:
     """Add ``late``: ts is more than ``lateness`` before the largest ts among moves received earlier."""
     with_prior = prefix_max_before(moves, "ingested_at", "ts", "_prior_ts")
@@ -66,11 +71,14 @@ def stock_levels(products: DataFrame, stock_moves: DataFrame, lateness: dt.timed
     )
 
 
-def _read_state(spark: SparkSession, root: str, name: str, schema: T.StructType,
-                committed: tuple[int, str] | None) -> DataFrame:
-    if committed is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_path(root, name, *committed))
+def _pending(spark: SparkSession, root: str, cutoff: int | None, upto: int | None = None) -> DataFrame:
+    """On-time moves of committed batches that are not folded yet: those whose time is ``cutoff`` or later."""
+    moves = read_batches(spark, root, "moves", STOCK_MOVES, upto)
+    if cutoff is None:
+        return moves.drop("batch_id")
+    # Only recent batches hold such moves; the others are not read.
+    recent = batches_with(spark, root, "last_move_micros", cutoff)
+    return moves.where(F.col("batch_id").isin(recent) & (F.col("ts") >= _time(cutoff))).drop("batch_id")
 
 
 def _fold(products: DataFrame, state: DataFrame, moves: DataFrame) -> DataFrame:
@@ -86,52 +94,45 @@ def _fold(products: DataFrame, state: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def start_stock_levels(spark: SparkSession, source: str, products: DataFrame, output: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, lateness: dt.timedelta = LATENESS):
+                       max_files_per_trigger: int | None = None, lateness: dt.timedelta = LATENESS, compact_every: int = 50):
     """Start the live stock stream from a stock-move feed folder into ``output``."""
-    feed = read_feed(spark, source, "stock_moves", max_files_per_trigger)
+    feed = read_feed(spark, source, "stock_moves", max_files_per_trigger).dropDuplicates(["event_id"])
     move_cols = STOCK_MOVES.fieldNames()
     allowed = int(lateness.total_seconds() * 1_000_000)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        batch = new_rows(batch)
+        if batch is None:
             return
-        batch = unseen(batch, output, batch_id, "ts").persist()
         session = batch.sparkSession
         attempt = new_attempt()
-        previous = latest_committed(session, output, batch_id)
-        earlier_max = None if previous is None else last_value(session, output, "max_ts_micros", batch_id, 0)
-        marked = mark_late(batch.select(*move_cols), earlier_max, lateness).cache()
-        known = products.select("product_id")
-        write_batch(marked.filter(F.col("late")).select(*move_cols), output, "late", batch_id, attempt)
-        on_time = marked.filter(~F.col("late")).select(*move_cols)
-        write_batch(on_time.join(known, "product_id", "left_anti"), output, "unknown_product", batch_id, attempt)
-        pending = _read_state(session, output, "pending", STOCK_MOVES, previous).unionByName(
-            on_time.join(known, "product_id", "left_semi"))
-        batch_max = marked.agg(F.max(_micros(F.col("ts")))).first()[0]
-        seen = [v for v in (earlier_max, batch_max) if v is not None]
-        new_max = max(seen) if seen else None
-        cutoff = None if new_max is None else new_max - allowed
-        ready = pending.filter(_micros(F.col("ts")) < F.lit(cutoff)) if cutoff is not None else pending.limit(0)
-        still = pending.filter(_micros(F.col("ts")) >= F.lit(cutoff)) if cutoff is not None else pending
-        state = _read_state(session, output, "stock", STOCK_STATE, previous)
-        folded = _fold(products, state, ready).cache()
-        next_state = state.join(folded.select("product_id"), "product_id", "left_anti").unionByName(folded)
-        write_batch(next_state, output, "stock", batch_id, attempt)
-        write_batch(still, output, "pending", batch_id, attempt)
-        write_seen(batch, output, batch_id, attempt, "ts")
-        commit_batch(session, output, batch_id, attempt, {"max_ts_micros": new_max})
+        earlier_max = last_value(session, output, "max_ts_micros", batch_id, None)
+        earlier_cutoff = None if earlier_max is None else earlier_max - allowed
+        marked = mark_late(batch.select(*move_cols), earlier_max, lateness).join(
+            products.select("product_id", F.lit(True).alias("known")), "product_id", "left").persist()
+        on_time = marked.where("known AND NOT late").select(*move_cols)
+        write_batch(marked.where("late").select(*move_cols), output, "late", batch_id, attempt)
+        write_batch(marked.where("known IS NULL AND NOT late").select(*move_cols), output, "unknown_product", batch_id, attempt)
+        write_batch(on_time, output, "moves", batch_id, attempt)
+        latest, last_move = marked.agg(F.max(_micros(F.col("ts"))), F.max(F.when(F.expr("known AND NOT late"), _micros(F.col("ts"))))).first()
+        new_max = max(latest, earlier_max or latest)
+        ready = _pending(session, output, earlier_cutoff, batch_id - 1).unionByName(on_time).where(F.col("ts") < _time(new_max - allowed))
+        folded = _fold(products, read_latest(session, output, "stock", "product_id", STOCK_STATE, batch_id - 1), ready).persist()
+        kept = write_changes(folded, output, "stock", "product_id", STOCK_STATE, batch_id, attempt, compact_every)
+        commit_batch(session, output, batch_id, attempt, {"max_ts_micros": new_max, "last_move_micros": last_move, **kept})
         for frame in (folded, marked, batch):
             frame.unpersist()
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True)
-    return writer.start()
+    with keyed_state(spark):
+        return writer.start()
 
 
-def current_levels(spark: SparkSession, output: str, products: DataFrame) -> DataFrame:
+def current_levels(spark: SparkSession, output: str, products: DataFrame, lateness: dt.timedelta = LATENESS) -> DataFrame:
     """Stock per product with an on-time move: the folded state with pending moves applied."""
-    last = latest_committed(spark, output)
-    state = _read_state(spark, output, "stock", STOCK_STATE, last)
-    pending = _read_state(spark, output, "pending", STOCK_MOVES, last)
+    last = last_value(spark, output, "max_ts_micros", 1 << 62, None)
+    state = read_latest(spark, output, "stock", "product_id", STOCK_STATE)
+    pending = _pending(spark, output, None if last is None else last - int(lateness.total_seconds() * 1_000_000))
     tentative = _fold(products, state, pending)
     levels = state.join(tentative.select("product_id"), "product_id", "left_anti").unionByName(tentative)
     late = (

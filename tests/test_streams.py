@@ -12,6 +12,7 @@ import pytest
 
 from shopledger.plans import carts as PK
 from shopledger.plans import orders as PO
+from shopledger.schemas import STOCK_MOVES
 from shopledger.session import scratch_location
 from shopledger.sources.tables import TableStore
 from shopledger.streaming import checkout as SK
@@ -111,3 +112,36 @@ def test_a_late_request_is_accepted_once(spark, tmp_path):
         SI.run_available(SI.start_order_intake(spark, str(tmp_path / "feed"), products, none, none, str(tmp_path / "out"), str(tmp_path / "progress")))
     found = SI.appended_orders(spark, str(tmp_path / "out")).collect()
     assert sorted((r.event_id, r.order_id) for r in found) == [(1, 1), (2, 2)]
+
+
+def test_a_batch_writes_only_the_stock_that_it_changes(spark, tmp_path, monkeypatch):
+    """Moves made up for the test, one file per batch. The third batch stops once it has written its compaction."""
+    ts = lambda hour: dt.datetime(2024, 3, 1) + dt.timedelta(hours=hour)
+    products = spark.createDataFrame([(p, 100) for p in range(200)], "product_id long, stock_quantity int")
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+
+    def add(batch, moves):
+        rows = [(1000 * batch + i, ts(3 * batch), ts(3 * batch), p, "remove", q) for i, (p, q) in enumerate(moves)]
+        spark.createDataFrame(rows, STOCK_MOVES).coalesce(1).write.mode("append").parquet(feed)
+
+    def run():
+        run_available(ST.start_stock_levels(spark, feed, products, out, str(tmp_path / "progress"), compact_every=3))
+
+    add(0, [(p, 1) for p in range(150)])
+    run()
+    add(1, [(p, 2) for p in range(10)])
+    run()
+    add(2, [(p, 4) for p in range(5, 10)])
+    commit = ST.commit_batch
+    monkeypatch.setattr(ST, "commit_batch", lambda *_: 1 / 0)
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        run()
+    assert (tmp_path / "out" / "stock_base").exists()
+    monkeypatch.setattr(ST, "commit_batch", commit)
+    run()
+    add(3, [(199, 8)])
+    run()
+    written = {b: spark.read.parquet(f"{out}/stock/batch_id={b}").count() for b in range(1, 4)}
+    assert written == {1: 150, 2: 10, 3: 5}
+    found = {r.product_id: r.stock for r in ST.current_levels(spark, out, products).collect()}
+    assert found == {p: 100 - 1 - 2 * (p < 10) - 4 * (5 <= p < 10) for p in range(150)} | {199: 92}
