@@ -12,19 +12,22 @@ from shopledger.plans.carts import checkout_outputs, product_stock
 from shopledger.plans.inventory import stock_adjustment_outputs
 from shopledger.schemas import ORDER_COLUMNS
 from shopledger.session import scratch_location, shared_dir
-from shopledger.sources.publish import publish, published_location, read_published
-from shopledger.sources.tables import TableStore
+from shopledger.sources.publish import publish, published_parts, read_published
+from shopledger.sources.tables import PublishedTables, TableStore
 
 FEEDS = ("catalog_edits", "stock_moves", "till_payments", "order_requests")
 
+# Tables that a close only adds rows to. Once one is spread over this many folders, a close writes it whole again.
+APPENDED, MAX_PARTS = ("pos_orders", "order_lines", "paid_carts"), 100
+
 
 def _added(orders: DataFrame, source: str, key: str) -> DataFrame:
     total = F.col("total_amount").cast("decimal(20,2)").alias("total_amount")
     return orders.select(F.lit(source).alias("source"), F.col(key).alias("source_id"), "order_id", "order_number", total, "created_date")
 
 
-def close_outputs(tables: TableStore, feeds: dict[str, DataFrame], till_events: DataFrame, paid: DataFrame | None) -> dict[str, DataFrame]:
-    """Whole tables after a close, the orders it added and what it refused.
+def close_outputs(tables: TableStore | PublishedTables, feeds: dict[str, DataFrame], till_events: DataFrame, paid: DataFrame | None) -> dict[str, DataFrame]:
+    """The products after a close, the rows it adds to orders, lines and paid carts, and what it refused.
 
     Form submissions come first, then stock moves, till payments and service
     requests, each on what the step before left. ``paid`` lists the carts that
@@ -44,12 +47,11 @@ def close_outputs(tables: TableStore, feeds: dict[str, DataFrame], till_events:
 
     requests = O.ingest_orders(O.parse_order_requests(feeds["order_requests"]), products, orders).checkpoint()
     service = O.intake_outputs(requests, order_lines)
-    accepted = decided.where("accepted").select("cart_id")
     return {
         "pos_products": till["products"],
-        "pos_orders": orders.unionByName(service["orders"].select(ORDER_COLUMNS)),
-        "order_lines": order_lines.unionByName(service["order_lines"]),
-        "paid_carts": accepted if paid is None else paid.unionByName(accepted),
+        "pos_orders": till["orders"].unionByName(service["orders"].select(ORDER_COLUMNS)),
+        "order_lines": till["order_lines"].unionByName(service["order_lines"]),
+        "paid_carts": decided.where("accepted").select("cart_id"),
         "added_orders": _added(till["new_orders"], "till", "payment_id").unionByName(_added(service["orders"], "service", "event_id")),
         "receipts": till["receipts"],
         "refused_edits": edited["refused"],
@@ -66,7 +68,8 @@ def close_job(spark: SparkSession, location: str, output: str, close: str, after
 
     It starts from the tables that the close named ``after`` published, or from
     those at ``location``. Running a close again starts from the same tables and
-    publishes the same rows in place of its first result.
+    publishes the same rows in place of its first result. The first close copies
+    orders and lines; later ones write only what they add.
     """
     t = TableStore(spark, location)
     feeds = {name: t.table(name) for name in FEEDS}
@@ -76,9 +79,16 @@ def close_job(spark: SparkSession, location: str, output: str, close: str, after
         if until:
             rows = rows.where(F.col("ts") < F.lit(until).cast("timestamp_ntz"))
         feeds[name] = rows
-    start = t if after is None else TableStore(spark, published_location(spark, output, after))
-    paid = None if after is None else read_published(spark, output, "paid_carts", after)
-    return publish(spark, output, close, close_outputs(start, feeds, t.table("till_events"), paid))
+    before = {} if after is None else published_parts(spark, output, after)
+    start = PublishedTables(spark, before) if before else t
+    paid = spark.read.parquet(*before["paid_carts"]) if before else None
+    outputs = close_outputs(start, feeds, t.table("till_events"), paid)
+    continues = {name: before[name] for name in APPENDED if 0 < len(before.get(name, [])) < MAX_PARTS}
+    whole = {"pos_orders": start.table("pos_orders"), "order_lines": start.table("order_lines"), "paid_carts": paid}
+    for name in APPENDED:
+        if name not in continues and whole[name] is not None:
+            outputs[name] = whole[name].unionByName(outputs[name])
+    return publish(spark, output, close, outputs, continues=continues)
 
 
 def run_shop_close(spark: SparkSession, location: str, second_from: str = "2024-01-01") -> DataFrame:

@@ -10,7 +10,9 @@ and commits it, so readers move to the rerun's result. Because every attempt
 folder is new, no existing file is ever replaced or removed.
 
 A committed attempt folder holds ``<name>.parquet`` for each output, so it can be
-handed to any job as its table location.
+handed to any job as its table location. An output may also continue an earlier
+one: then the folder holds only the added rows, and the commit marker lists all
+folders that make up the table, so appending to a large table writes little.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("attempt", T.StringType()),
     T.StructField("outputs", T.ArrayType(T.StringType())),
+    T.StructField("parts", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
 ])
 
 
@@ -40,8 +43,11 @@ def attempt_location(root: str, version: str, attempt: str) -> str:
 
 
 def publish(spark: SparkSession, root: str, version: str, outputs: dict[str, DataFrame],
-            partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
-    """Write every output into a fresh attempt folder, then commit it. Returns the output paths."""
+            partition_by: dict[str, list[str]] | None = None, continues: dict[str, list[str]] | None = None) -> dict[str, str]:
+    """Write every output into a fresh attempt folder, then commit it. Returns the output paths.
+
+    ``continues`` names the folders (see :func:`published_parts`) whose rows come before those of an output.
+    """
     attempt = new_attempt()
     folder = attempt_location(root, version, attempt)
     paths = {}
@@ -53,7 +59,8 @@ def publish(spark: SparkSession, root: str, version: str, outputs: dict[str, Dat
             writer = writer.partitionBy(*cols)
         writer.parquet(path)
         paths[name] = path
-    marker = spark.createDataFrame([(version, attempt, sorted(outputs))], COMMIT_SCHEMA)
+    parts = {name: [*(continues or {}).get(name, []), path] for name, path in paths.items()}
+    marker = spark.createDataFrame([(version, attempt, sorted(outputs), parts)], COMMIT_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").json(
         f"{root.rstrip('/')}/_commits/version={version}/attempt={attempt}")
     return paths
@@ -69,24 +76,36 @@ def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
         return None
 
 
-def committed(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """Committed (version, attempt) pairs, oldest first. The list is small: one entry per run."""
+def _commits(spark: SparkSession, root: str) -> list:
+    """All commits, oldest first. The list is small: one entry per run."""
     commits = read_if_present(lambda: spark.read.schema(COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits/*/*"))
-    rows = [] if commits is None else commits.select("version", "attempt").distinct().collect()
-    return sorted(((r[0], r[1]) for r in rows), key=lambda p: p[1])
+    return [] if commits is None else sorted(commits.collect(), key=lambda c: c.attempt)
 
 
-def published_location(spark: SparkSession, root: str, version: str | None = None) -> str:
-    """The folder of the newest committed attempt, of the given version if there is one. Versions are names and have no order."""
-    pairs = committed(spark, root)
-    if version is not None:
-        pairs = [p for p in pairs if p[0] == version]
-    if not pairs:
+def committed(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """Committed (version, attempt) pairs, oldest first."""
+    return [(c.version, c.attempt) for c in _commits(spark, root)]
+
+
+def _newest(spark: SparkSession, root: str, version: str | None):
+    """The newest commit, of the given version if there is one. Versions are names and have no order."""
+    commits = [c for c in _commits(spark, root) if version in (None, c.version)]
+    if not commits:
         raise FileNotFoundError(f"no committed output below {root}")
-    return attempt_location(root, *max(pairs, key=lambda p: p[1]))
+    return commits[-1]
 
 
-def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    """Read one output of the newest committed attempt, or of the given version's."""
-    return spark.read.parquet(f"{published_location(spark, root, version)}/{name}.parquet")
+def published_location(spark: SparkSession, root: str, version: str | None = None) -> str:
+    """The folder of the newest committed attempt (of the given version)."""
+    commit = _newest(spark, root, version)
+    return attempt_location(root, commit.version, commit.attempt)
+
 
+def published_parts(spark: SparkSession, root: str, version: str | None = None) -> dict[str, list[str]]:
+    """The folders that make up each output of the newest committed attempt (of the given version)."""
+    return _newest(spark, root, version).parts
+
+
+def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
+    """Read one output of the newest committed attempt (of the given version), with all that it continues."""
+    return spark.read.parquet(*published_parts(spark, root, version)[name])

@@ -73,3 +73,14 @@ class TableStore:
     def feed(self, name: str) -> DataFrame:
         """A feed with repeated deliveries dropped."""
         return dedupe_deliveries(self.table(name), name)
+
+
+@dataclass(frozen=True)
+class PublishedTables:
+    """Shop tables that may each be spread over several folders, as :func:`~shopledger.sources.publish.published_parts` lists them."""
+
+    spark: SparkSession
+    parts: dict[str, list[str]]
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(*self.parts[name])

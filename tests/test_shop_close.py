@@ -15,7 +15,7 @@ from shopledger.plans import orders as PO
 from shopledger.plans import reports as PR
 from shopledger.plans import shop_close as PX
 from shopledger.session import scratch_location
-from shopledger.sources.publish import read_published
+from shopledger.sources.publish import published_location, read_published
 from shopledger.sources.tables import TableStore
 from tests import models
 from tests.conftest import normalize_rows, spark_rows
@@ -69,6 +69,8 @@ def test_two_closes_equal_the_separate_jobs(spark, odd_dir):
     for name in ("pos_products", "pos_orders"):
         assert spark_rows(read_published(spark, output, name, "2")) == spark_rows(tables[name])
     assert read_published(spark, output, "order_lines", "2").count() == tables["order_lines"].count()
+    # The second close writes its own orders only; the first one's files are part of the table.
+    assert spark.read.parquet(f"{published_location(spark, output, '2')}/pos_orders.parquet").count() == len(second)
 
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
