@@ -10,31 +10,37 @@ built over the stretches in which every three words (or fewer, if the shortest
 window is shorter) also follow one another in a benchmark text; a stretch ends
 in a separator that matches nothing.
 
-The benchmark is read in blocks of bounded size, each of which passes over the
-documents once within the same job; no document leaves its task.
+The benchmark is stored in blocks of bounded size in the shared folder. Each task
+reads one block at a time for the documents that it holds, so neither the driver
+nor a task ever has the whole benchmark, and no document leaves its task.
 
 Defined cases: null and empty texts have no words and are never contaminated; a
 null item matches nothing; items with equal words are all reported; repeated
-documents are judged alike; with no benchmark every document is clean; all input
-columns pass through.
+documents are judged alike; with no benchmark every document is clean; very long
+and very repetitive texts are searched whole; all input columns pass through.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.texts import annotate, free_name, letter_words
+from shopledger.llm.texts import BYTES_AT_ONCE, annotate, free_name, letter_words, located
+from shopledger.session import scratch_location
 
 WINDOW_WORDS = 13
 
 # Bytes of benchmark text searched for in one pass. An item longer than this is a block of its own.
 BLOCK_BYTES = 16 << 20
+BYTES_PER_BLOCK = 32 << 20  # of documents, for each of several blocks
 
 MATCHES = "n_words long, matches array<struct<item_id:string,word:int,words:int>>"
 
@@ -135,49 +141,72 @@ class Benchmark:
         near = np.r_[np.where(origin < 0, 0, words[origin]), np.zeros(self.windows.shape[1], "i8")]
         suffixes = suffix_array(near[: len(origin)], self.longest)
         low, high = self.search(near, suffixes, False), self.search(near, suffixes, True)
-        found = []
+        at, place = self._left_ends(near, suffixes, low, high)
+        there, size = self.starts[place], self.sizes[place].copy()
+        going = np.arange(len(at))
+        while len(going):
+            a, b = near[at[going] + size[going]], self.stream[there[going] + size[going]]
+            going = going[(a == b) & (a > 0)]
+            size[going] += 1
+        return list(zip(origin[at].tolist(), size.tolist(), place.tolist()))
+
+    def _left_ends(self, near: np.ndarray, suffixes: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the text and windows of the benchmark where equal words begin, but don't go on to the left.
+
+        The places of a window are paired by the word before them, so places inside a longer match are never paired.
+        """
+        pairs = [(np.zeros(0, "i8"), np.zeros(0, "i8"))]
         for window in np.flatnonzero(high > low):
-            for at in suffixes[low[window] : high[window]].tolist():
-                for place in self.places[window].tolist():
-                    there = int(self.starts[place])
-                    if at and near[at - 1] and there and near[at - 1] == self.stream[there - 1]:
-                        continue  # part of the match that begins one word earlier
-                    size = int(self.sizes[place])
-                    while near[at + size] and near[at + size] == self.stream[there + size]:
-                        size += 1
-                    found.append((int(origin[at]), size, place))
-        return found
-
-
-def _finder(items: list[tuple[str, bytes]], window: int):
+            places, at = self.places[window], suffixes[low[window] : high[window]]
+            before = np.where(self.starts[places] > 0, self.stream[self.starts[places] - 1], 0)
+            left = np.where(at > 0, near[at - 1], 0)
+            for word in np.unique(left):
+                fresh, here = places[(before != word) | (word == 0)], at[left == word]
+                pairs.append((np.repeat(here, len(fresh)), np.tile(fresh, len(here))))
+        return tuple(map(np.concatenate, zip(*pairs)))
+
+
+def _store_blocks(benchmark: DataFrame, item: str, text: str, block_bytes: int) -> list[str]:
+    """Write the benchmark's items in blocks of about ``block_bytes``; returns their folders."""
+    items = benchmark.where(F.col(text).isNotNull()).select(
+        F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"), F.col(text).cast("binary").alias("text"))
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = int(total // block_bytes) + 1
+    folder = scratch_location(benchmark.sparkSession, "benchmark")
+    block = F.pmod(F.xxhash64("item", "text"), F.lit(n)).cast("int").alias("block")
+    items.select("*", block).repartition(n, "block").write.partitionBy("block").parquet(folder)
+    return [f"{folder}/block={k}" for k in range(n)]
+
+
+def _read_block(folder: str) -> list[tuple[str, bytes]]:
+    store, path = located(folder)
+    if store.get_file_info(path).type == fs.FileType.NotFound:
+        return []  # no item fell into this block
+    rows = pq.read_table(path, filesystem=store, columns=["item", "text"], partitioning=None)
+    return list(zip(rows["item"].to_pylist(), rows["text"].to_pylist()))
+
+
+def _finder(blocks: list[str], window: int):
     def start():
-        benchmark = Benchmark(items, window)
+        read = lru_cache(1)(lambda folder: Benchmark(_read_block(folder), window))
 
         def find(texts: list[bytes]):
             split = [letter_words(t) for t in texts]
             ends = np.cumsum([len(w) + 1 for w in split])
-            shard = np.concatenate([np.fromiter(map(benchmark.ids.get, [*w, b""], repeat(0)), "i8", len(w) + 1) for w in split])
             matches: list[list[dict]] = [[] for _ in texts]
-            for at, size, place in sorted(benchmark.matches(shard)):
-                doc = int(np.searchsorted(ends, at, side="right"))
-                word = at - int(ends[doc - 1] if doc else 0)
-                matches[doc] += [{"item_id": i, "word": word, "words": size} for i in benchmark.items[place]]
+            for folder in blocks:
+                benchmark = read(folder)
+                shard = np.concatenate([np.fromiter(map(benchmark.ids.get, [*w, b""], repeat(0)), "i8", len(w) + 1) for w in split])
+                for at, size, place in sorted(benchmark.matches(shard)):
+                    doc = int(np.searchsorted(ends, at, side="right"))
+                    word = at - int(ends[doc - 1] if doc else 0)
+                    matches[doc] += [{"item_id": i, "word": word, "words": size} for i in benchmark.items[place]]
             kind = pa.list_(pa.struct([("item_id", pa.string()), ("word", pa.int32()), ("words", pa.int32())]))
             return [pa.array([len(w) for w in split], pa.int64()), pa.array(matches, kind)]
         return find
     return start
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str, block_bytes: int):
-    """The benchmark's items in blocks of about ``block_bytes``, one at a time on the driver."""
-    items = benchmark.where(F.col(text).isNotNull()).select(F.col(item).cast("string").alias("i"), F.col(text).alias("t"))
-    total = items.agg(F.sum(F.octet_length("t"))).first()[0] or 0
-    n = int(total // block_bytes) + 1
-    for k in range(n):
-        part = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(n)) == k) if n > 1 else items
-        yield [(i or "", t.encode()) for i, t in part.toLocalIterator()]
-
-
 def covered_words(matches: Column) -> Column:
     """Number of distinct words inside the matches of one document."""
     reached = F.aggregate(
@@ -198,13 +227,10 @@ def add_contamination(docs: DataFrame, benchmark: DataFrame, column: str = "cont
     twentieth of its words or more are hit. ``matches`` holds each longest
     verbatim match with its item, first document word and length.
     """
-    found, added = docs, []
-    for items in _blocks(benchmark, item, item_text, block_bytes):
-        added.append(free_name(found, "matched"))
-        found = annotate(found, added[-1], MATCHES, _finder(items, window), text)
-    matches, all_matches = free_name(found, "all_matches"), F.concat(*[F.col(f"{c}.matches") for c in added])
-    found = found.withColumn(matches, all_matches)
-    n_words, m = F.col(f"{added[0]}.n_words"), F.col(matches)
+    blocks, matched = _store_blocks(benchmark, item, item_text, block_bytes), free_name(docs, "matched")
+    # With several blocks, each is read once for as many documents as a task can hold.
+    found = annotate(docs, matched, MATCHES, _finder(blocks, window), text, at_once=BYTES_AT_ONCE if len(blocks) == 1 else BYTES_PER_BLOCK)
+    n_words, m = F.col(f"{matched}.n_words"), F.col(f"{matched}.matches")
     hit = free_name(found, "hit")
     found = found.withColumn(hit, covered_words(m))
     return found.select(*[found[f"`{c}`"] for c in docs.columns], F.struct(

@@ -115,34 +115,55 @@ def host_priors(evidence: DataFrame, host: str, suffix: str, shares: str, n: int
     return joined.select("suffix", "host", F.array(*smoothed("n", [F.col("above")[i] for i in range(n)])).alias("prior"))
 
 
-def add_language(rows: DataFrame, column: str = "language", text: str = "text", declared: str = "declared", host: str = "host",
-                 suffix: str = "suffix", languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
-    """Add ``column``: the most probable ``language``, its ``probability``, and ``known``, whether that is enough.
+def add_text_evidence(rows: DataFrame, column: str, text: str = "text", declared: str = "declared",
+                      languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
+    """Add ``column``, a struct of ``p``: what the text alone gives each language, and last none of them.
 
-    ``known`` is false if the text is more likely in none of the languages. The column also holds what each kind
-    of evidence gives every language, in the order of ``languages``, and last what it gives none of them.
+    All rows are read once to count their triples; scoring reads them a second time. Store the result before using it twice.
     """
-    table, n = text_table(count_triples(rows, declared, text, languages)), len(languages) + 1
+    table = text_table(count_triples(rows, declared, text, languages))
 
     def start():
         return lambda texts: [pa.array([by_text(t, table).tolist() for t in texts], pa.list_(pa.float64()))]
+    return annotate(rows, column, "p array<double>", start, text)
 
-    seen, h, s, prior, d = (free_name(rows, name) for name in ("by_text", "host_key", "suffix_key", "prior", "by_declared"))
-    keyed = rows.withColumns({h: F.coalesce(F.col(host), F.lit("")), s: F.coalesce(F.col(suffix), F.lit(""))})
-    scored = annotate(keyed, seen, "p array<double>", start, text)
-    # Stored, so that Spark knows the table's size when it chooses how to join it.
-    folder = scratch_location(rows.sparkSession, "host-priors")
-    host_priors(scored, h, s, f"{seen}.p", n).write.parquet(folder)
-    priors = rows.sparkSession.read.parquet(folder).select(F.col("suffix").alias(s), F.col("host").alias(h), F.col("prior").alias(prior))
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared folder and read from there, so that Spark neither repeats them nor guesses their size."""
+    folder = scratch_location(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def fuse(scored: DataFrame, seen: str, column: str = "language", declared: str = "declared", host: str = "host",
+         suffix: str = "suffix", languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
+    """Combine the text evidence in ``seen`` with all other evidence; ``column`` is added in its place, see :func:`add_language`."""
+    n = len(languages) + 1
+    h, s, prior, d = (free_name(scored, name) for name in ("host_key", "suffix_key", "prior", "by_declared"))
+    keyed = scored.withColumns({h: F.coalesce(F.col(host), F.lit("")), s: F.coalesce(F.col(suffix), F.lit(""))})
+    priors = stored(host_priors(keyed, h, s, f"{seen}.p", n), "host-priors").select(
+        F.col("suffix").alias(s), F.col("host").alias(h), F.col("prior").alias(prior))
 
     said = F.col(declared).isin(*languages) | F.col(declared).rlike("^[a-z]{2}$")
     right = [F.col(declared) == code for code in languages]
-    fused = scored.join(priors, [s, h], "left").withColumn(d, F.array(*[
+    fused = keyed.join(priors, [s, h], "left").withColumn(d, F.array(*[
         F.when(said & is_it, F.lit(DECLARED_RIGHT)).when(said, F.lit((1 - DECLARED_RIGHT) / (n - 1))).otherwise(F.lit(1.0))
         for is_it in [*right, ~F.col(declared).isin(*languages)]]))
     weights = [F.greatest(F.col(f"{seen}.p")[i], F.lit(1e-30)) * F.col(prior)[i] * F.col(d)[i] for i in range(n)]
     best = F.array_max(F.array(*[F.struct(w.alias("w"), F.lit(code).alias("code")) for w, code in zip(weights, languages)]))
     probability = best["w"] / sum(weights[1:], weights[0])
-    return fused.select(*[fused[f"`{c}`"] for c in rows.columns], F.struct(
+    return fused.select(*[fused[f"`{c}`"] for c in scored.columns if c != seen], F.struct(
         best["code"].alias("language"), probability.alias("probability"), (probability >= SURE).alias("known"),
         F.col(f"{seen}.p").alias("by_text"), F.col(d).alias("by_declaration"), F.col(prior).alias("by_host")).alias(column))
+
+
+def add_language(rows: DataFrame, column: str = "language", text: str = "text", declared: str = "declared", host: str = "host",
+                 suffix: str = "suffix", languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
+    """Add ``column``: the most probable ``language``, its ``probability``, and ``known``, whether that is enough.
+
+    ``known`` is false if the text is more likely in none of the languages. The column also holds what each kind
+    of evidence gives every language, in the order of ``languages``, and last what it gives none of them.
+    """
+    seen = free_name(rows, "by_text")
+    scored = stored(add_text_evidence(rows, seen, text, declared, languages), "scored-texts")
+    return fuse(scored, seen, column, declared, host, suffix, languages)

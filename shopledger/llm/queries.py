@@ -16,7 +16,7 @@ from shopledger.llm.chat_format import format_conversations, read_loss, read_tur
 from shopledger.llm.conversation_repair import repair_conversations, summarise
 from shopledger.llm.decontamination import add_contamination
 from shopledger.llm.hilbert_shards import add_shards
-from shopledger.llm.language_id import add_language
+from shopledger.llm.language_id import add_text_evidence, fuse, stored
 from shopledger.llm.license_scan import add_licences
 from shopledger.llm.simhash_dedup import near_duplicates
 from shopledger.session import scratch_location
@@ -118,7 +118,8 @@ def languages(spark: SparkSession, location: str) -> DataFrame:
         F.regexp_replace("html", "(?is)<(script|style)\\b.*?</\\1>|<[^>]*>", " ").alias("text"),
         F.lower(F.regexp_extract("html", "(?i)<html[^>]*\\slang\\s*=\\s*[\"']?([a-z]+)", 1)).alias("declared"),
         host.alias("host"), F.substring_index(host, ".", -1).alias("suffix"))
-    return add_language(documents.unionByName(pages)).select("doc_id", "page_id", "language.*")
+    scored = add_text_evidence(documents.unionByName(pages), "seen").drop("text")
+    return fuse(stored(scored, "scored-texts"), "seen").select("doc_id", "page_id", "language.*")
 
 
 def chat_texts(turns: DataFrame) -> DataFrame:

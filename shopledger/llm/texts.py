@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +69,11 @@ def annotate(df: DataFrame, column: str, fields: str, start: Callable[[], Kernel
     return df.mapInArrow(run, schema)
 
 
+def located(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and place of a path or address as Spark gives it, which may have one slash behind ``file:``."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+
+
 def whole_text(text: str) -> F.Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(text), F.lit(""))

@@ -30,10 +30,11 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopledger.llm.texts import located
+
 # Bytes behind which a task starts its next file, and bytes read at once.
 FILE_BYTES, CHUNK = 1 << 30, 1 << 20
 HEAD_BYTES = 1 << 16  # the longest head of a plain record
@@ -51,11 +52,6 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _located(path: str) -> tuple[fs.FileSystem, str]:
-    """A path or address as Spark gives it, which may have one slash behind ``file:``."""
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
-
-
 def mark_revisits(pages: DataFrame, page: str = "page_id", payload: str = "html", column: str = "refers_to", min_bytes: int = 0) -> DataFrame:
     """Add ``column``: the largest id of those with an equal payload of ``min_bytes`` or more, null for that page itself.
 
@@ -99,7 +95,7 @@ def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = FILE_
                 payload, record_id, uri, refers_to = (batch.column(c)[i].as_py() for c in ("payload", "id", "uri", "refers_to"))
                 if out is None:
                     name, n = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0
-                    store, path = _located(name)
+                    store, path = located(name)
                     store.create_dir(path.rsplit("/", 1)[0], recursive=True)
                     out = store.open_output_stream(path, compression=None)
                 out.write(gzip.compress(record(payload or b"", record_id, uri, refers_to, date), 6, mtime=0))
@@ -118,7 +114,7 @@ class _File:
     """Random reads from a file, a chunk at a time."""
 
     def __init__(self, path: str):
-        store, place = _located(path)
+        store, place = located(path)
         self.file = store.open_input_file(place)
         self.size, self.at, self.chunk = self.file.size(), 0, b""
 
