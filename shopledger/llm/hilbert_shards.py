@@ -6,7 +6,7 @@ all dimensions. Rows sorted by their place on the curve are cut into equal runs;
 each run covers a small range of every dimension, so a filter on any of them
 skips most files.
 
-Strings are quantised in their own order by the characters behind the prefix
+Strings are quantised in their own order by the six characters behind the prefix
 that all of them share, so that file statistics of a string column are narrow.
 
 Defined cases: null values come first in their dimension; ties on the curve are
@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.llm.texts import free_name
 from shopledger.operators.scans import append_index
 from shopledger.session import shared_dir
 
@@ -74,7 +75,7 @@ def _numbers(rows: DataFrame, columns: list[str]) -> list[Column]:
 
 
 def add_curve(rows: DataFrame, columns: list[str], column: str = "curve", bits: int = BITS) -> DataFrame:
-    """Add ``column``, each row's place on the Hilbert curve through ``columns``."""
+    """Add ``column``, which must be new: each row's place on the Hilbert curve through ``columns``."""
     numbers = _numbers(rows, columns)
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
     edges = rows.agg(*[F.percentile_approx(n, shares, 10_000).alias(str(i)) for i, n in enumerate(numbers)]).first()
@@ -91,14 +92,27 @@ def add_shards(rows: DataFrame, columns: list[str], order: list[str], n_shards:
     """Add ``curve``, ``shard`` and ``slot``; shards differ by one row at most, slots count from 0 within a shard.
 
     ``order`` breaks ties on the curve. The rows should hold metadata only: they
-    are sorted and checkpointed.
+    are sorted and checkpointed. A name that the rows have already gets underscores behind it.
     """
     shared_dir(rows.sparkSession)
-    placed = append_index(add_curve(rows, columns), ["curve", *order], "place", 0)
+    curve, at, shard_name, slot_name = (free_name(rows, name) for name in ("curve", "place", "shard", "slot"))
+    placed = append_index(add_curve(rows, columns, curve), [curve, *order], at, 0)
     total = placed.count()
     # The first total % n_shards shards have one row more than the others.
     size, longer = total // n_shards, total % n_shards
-    place, split = F.col("place"), longer * (size + 1)
+    place, split = F.col(at), longer * (size + 1)
     shard = F.when(place < split, F.floor(place / (size + 1))).otherwise(longer + F.floor((place - split) / max(1, size)))
     slot = F.when(place < split, place % (size + 1)).otherwise((place - split) % max(1, size))
-    return placed.select(*rows.columns, "curve", shard.cast("int").alias("shard"), slot.cast("long").alias("slot"))
+    return placed.select(*rows.columns, curve, shard.cast("int").alias(shard_name), slot.cast("long").alias(slot_name))
+
+
+def write_shards(docs: DataFrame, sharded: DataFrame, keys: list[str], folder: str, rows_per_file: int = 100_000) -> None:
+    """Write the documents with their shard and slot, each shard as a folder of files that hold consecutive slots.
+
+    ``sharded`` is a result of :func:`add_shards`; ``keys`` tell its rows, and those of ``docs``, apart. Every file covers
+    a short piece of the curve, so a filter on any of its dimensions skips most files by their statistics.
+    """
+    placed = docs.join(sharded.select(*keys, "shard", "slot"), keys)
+    file = F.floor(F.col("slot") / rows_per_file)
+    placed.repartition("shard", file).sortWithinPartitions("shard", "slot").write.option("maxRecordsPerFile", rows_per_file).partitionBy(
+        "shard").parquet(folder)

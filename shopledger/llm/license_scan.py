@@ -6,6 +6,9 @@ words of anyone's choice, such as a name or a year. Everything else is mandatory
 and has to stand in the document word for word. Case, punctuation and line
 breaks do not count.
 
+There are templates of notices and grants, which name a licence, and of whole
+licence texts, so that a text with a changed condition only counts as a grant.
+
 Each template is compiled into an automaton over words, which is started
 wherever a document has a word that the template can begin with.
 
@@ -21,13 +24,14 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shopledger.llm.licence_texts import LICENCES
 from shopledger.llm.texts import annotate, letter_words
 
 # Names of licences that count wherever they stand, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 # Grants and notices as they stand in files and pages, with their labels.
-TEMPLATES = {
+NOTICES = {
     "mit-notice": "Released under the <<beginOptional>>terms of the <<endOptional>>MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of <<var;words=20>> "
                  "to deal in <<var;words=4>> without restriction",
@@ -41,6 +45,7 @@ TEMPLATES = {
     "cc-by-nc-4.0-notice": "Licensed under <<beginOptional>>a Creative Commons <<endOptional>>CC BY-NC 4.0",
     "cc-notice": "licensed under a Creative Commons <<var;words=6>> License",
 }
+TEMPLATES = NOTICES | LICENCES
 
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var;words=(\d+))>>")
 

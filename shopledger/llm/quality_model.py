@@ -39,6 +39,8 @@ FEATURES = {
     "repeated_words": lambda m: m["n_repeat_words"] / F.greatest(m["n_words"], F.lit(1)),
     "capitals": lambda m: m["n_capitals"] / F.greatest(m["word_chars"], F.lit(1)),
     "line_length": lambda m: m["n_words"] / F.greatest(m["n_lines"], F.lit(1)),
+    "letter_words": lambda m: m["n_letter_words"] / F.greatest(m["n_words"], F.lit(1)),
+    "common_words": lambda m: m["n_common_words"] / F.greatest(m["n_words"], F.lit(1)),
 }
 
 
@@ -116,8 +118,8 @@ def fit(values: np.ndarray, labels: np.ndarray, n_bins: int = 32, rounds: int =
 
 
 def add_features(docs: DataFrame, column: str = "features", text: str = "text") -> DataFrame:
-    """Add ``column``, an array of the features' values."""
-    m = free_name(docs, "measures")
+    """Add ``column``, an array of the features' values, as the last column; a name that is taken gets underscores behind it."""
+    m, column = free_name(docs, "measures"), free_name(docs, column)
     measured = docs.withColumn(m, measure(whole_text(text)))
     return measured.withColumn(column, F.array(*[f(F.col(m)).cast("double") for f in FEATURES.values()])).drop(m)
 
@@ -131,8 +133,8 @@ def fit_on(labelled: DataFrame, id_col: str, features: str = "features", label:
 
 
 def add_score(featured: DataFrame, model: Additive, column: str = "score", features: str = "features") -> DataFrame:
-    """Add ``column``, the probability of a good document, from 0 to 1."""
-    at = featured.columns.index(features)
+    """Add ``column``, the probability of a good document, from 0 to 1; a name that is taken gets underscores behind it."""
+    at, column = featured.columns.index(features), free_name(featured, column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

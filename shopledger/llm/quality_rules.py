@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ from shopledger.llm.texts import free_name, whole_text
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+BULLETS, CUTS = ("-", "*", "\u2022"), ("...", "\u2026")
+
+# Words that hardly any prose goes without, in English, German, Spanish and French.
+COMMON = ("the be to of and that have with der die und in den von zu das de la que el en y a los le et les des un").split()
 
 # Rule names in bit order, with the condition under which a document fails. New
 # rules go to the end, so that stored ledgers keep their meaning.
@@ -35,6 +40,11 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
     "capitals": lambda m: 2 * m["n_capitals"] > m["word_chars"],
     "long_words": lambda m: m["word_chars"] > 40 * m["n_words"],
+    "word_length": lambda m: (m["word_chars"] < 3 * m["n_words"]) | (m["word_chars"] > 12 * m["n_words"]),
+    "few_letters": lambda m: 10 * m["n_letter_words"] < 8 * m["n_words"],
+    "few_common_words": lambda m: m["n_common_words"] < 2,
+    "bullet_lines": lambda m: 10 * m["n_bullet_lines"] > 9 * m["n_lines"],
+    "cut_lines": lambda m: 10 * m["n_cut_lines"] > 3 * m["n_lines"],
 }
 
 
@@ -52,7 +62,7 @@ class Policy:
 
 
 BASE = Policy("base", 1, ("too_short", "repeats_itself"))
-TRAINING = Policy("training", 1, tuple(RULES))
+TRAINING = Policy("training", 2, tuple(RULES))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -64,6 +74,14 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
+def _number_of(values: Column, test: Callable[[Column], Column]) -> Column:
+    return F.size(F.filter(values, test)).cast("long")
+
+
+def _ends(text: Column, endings: tuple[str, ...]) -> Column:
+    return reduce(Column.__or__, [F.endswith(text, F.lit(e)) for e in endings])
+
+
 def _repeated_words(words: Column) -> Column:
     """Words inside 3-word windows that occur twice or more.
 
@@ -88,15 +106,19 @@ def measure(text: Column) -> Column:
     words = F.filter(F.split(text, "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
     by_words = _with(words, lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"), _repeated_words(w).alias("n_repeat_words")))
+        F.size(w).cast("long").alias("n_words"), _repeated_words(w).alias("n_repeat_words"),
+        _number_of(w, lambda x: x.rlike("\\p{L}")).alias("n_letter_words"), _number_of(w, lambda x: x.isin(COMMON)).alias("n_common_words")))
     by_lines = _with(lines, lambda x: F.struct(
-        F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
+        F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        _number_of(x, lambda line: F.substring(F.ltrim(F.translate(line, SPACES, " " * 6)), 1, 1).isin(*BULLETS)).alias("n_bullet_lines"),
+        _number_of(x, lambda line: _ends(F.rtrim(F.translate(line, SPACES, " " * 6)), CUTS)).alias("n_cut_lines")))
     return _with(F.struct(by_words.alias("w"), by_lines.alias("l")), lambda m: F.struct(
         m["w"]["n_words"].alias("n_words"),
         F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
         _count(text, SYMBOLS).cast("long").alias("n_symbols"),
         m["l"]["n_lines"].alias("n_lines"), m["l"]["n_dup_lines"].alias("n_dup_lines"),
-        m["w"]["n_repeat_words"].alias("n_repeat_words"), _count(text, UPPER).cast("long").alias("n_capitals")))
+        m["w"]["n_repeat_words"].alias("n_repeat_words"), _count(text, UPPER).cast("long").alias("n_capitals"),
+        *[m["w"][c].alias(c) for c in ("n_letter_words", "n_common_words")], *[m["l"][c].alias(c) for c in ("n_bullet_lines", "n_cut_lines")]))
 
 
 def add_ledger(docs: DataFrame, column: str = "ledger", text: str = "text") -> DataFrame:

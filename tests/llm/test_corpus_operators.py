@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -84,6 +86,37 @@ def test_shards_prune_files(spark, small_dir):
     assert len(found) == 16 and np.mean([r.sources for r in found]) < 10
 
 
+def test_a_filter_skips_shard_files(spark, tmp_path):
+    """Each file holds a small range of every dimension; clashing columns stay as they are."""
+    docs = spark.range(4000).selectExpr("id", "string(id) text", "id % 97 a", "id % 89 b", "'x' place", "'y' curve")
+    sharded = hilbert_shards.add_shards(docs.drop("text"), ["a", "b"], ["id"], 4)
+    assert sharded.columns == ["id", "a", "b", "place", "curve", "curve_", "shard", "slot"]
+    assert {(r.place, r.curve) for r in sharded.select("place", "curve").distinct().collect()} == {("x", "y")}
+    hilbert_shards.write_shards(docs, sharded, ["id"], str(tmp_path / "shards"), rows_per_file=100)
+    files = [pq.read_metadata(f) for f in tmp_path.glob("shards/*/*.parquet")]
+    assert sum(f.num_rows for f in files) == 4000 and max(f.num_rows for f in files) == 100
+    for column, wanted in (("a", 50), ("b", 10)):
+        at = files[0].schema.names.index(column)
+        ranges = [f.row_group(0).column(at).statistics for f in files]
+        assert sum(r.min <= wanted <= r.max for r in ranges) < len(files) / 2
+    assert spark.read.parquet(str(tmp_path / "shards")).where("id = int(text)").count() == 4000
+
+
+def test_shard_columns_of_the_documents(spark, small_dir, texts_of):
+    texts = {i: (t or "").encode() for i, t in texts_of(spark, small_dir).items()}
+    found = {r.doc_id: (r.size, r.text_crc32, r.law, r.grown_shard) for r in queries.document_shards(spark, small_dir).collect()}
+    assert found == {i: (len(t) + 1, zlib.crc32(t), "rows", None) for i, t in texts.items()}
+
+
+def test_features_and_scores_take_free_names(spark, odd_texts):
+    rows = odd_texts.withColumn("features", F.lit("clash"))
+    featured = quality_model.add_features(rows)
+    scored = quality_model.add_score(featured, quality_model.fit(np.zeros((0, len(quality_model.FEATURES))), np.zeros(0)), features="features_")
+    assert scored.columns == [*rows.columns, "features_", "score_"]
+    assert {(r.features, r.score_) for r in scored.collect()} == {("clash", 0.5)}
+    assert quality_model.add_features(rows.limit(0)).count() == 0
+
+
 def test_quality_model_learns_steps_and_pairs():
     rng = np.random.default_rng(1)
     x = rng.uniform(0, 1, (6000, 3))

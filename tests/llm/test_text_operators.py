@@ -38,6 +38,33 @@ def test_measurements_match_plain_counts(spark, odd_texts, small_dir, texts_of):
     assert table == {i: measured(t) for i, t in texts_of(spark, small_dir).items()}
 
 
+def judged(text):
+    """(base_failed, kept) by all rules, each counted plainly."""
+    n, chars, symbols, dup_lines, repeated = measured(text)
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = [x.strip(" \t\n\x0b\x0c\r") for x in (text or "").split("\n") if x.strip(" \t\n\x0b\x0c\r")]
+    base = n < 50 or 100 * repeated > 50 * n
+    bad = (10 * symbols > 3 * n or 2 * dup_lines > len(lines) or 2 * sum(c in quality_rules.UPPER for c in text or "") > chars or not 3 * n <= chars <= 12 * n
+           or 10 * sum(any(c.isalpha() for c in w) for w in words) < 8 * n or sum(w in quality_rules.COMMON for w in words) < 2
+           or 10 * sum(x[0] in "-*\u2022" for x in lines) > 9 * len(lines) or 10 * sum(x.endswith(("...", "\u2026")) for x in lines) > 3 * len(lines))
+    return base, not (base or bad)
+
+
+PROSE = "It is said that the people of the town have to be up with the sun and that they go to the market on foot each day of the week"
+
+
+def test_verdicts_match_plain_rules(spark, small_dir, texts_of):
+    """Made-up documents that each break one rule, and those of the table."""
+    long = [f"{PROSE} {i} {PROSE[::-1]} {i * 7}" for i in range(3)]
+    odd = ["\n".join(long), "\n".join(f"- {x}" for x in long), "\n".join(f"{x}..." for x in long), "\n".join(long).upper(), " ".join(map(str, range(60))),
+           "\n".join(long[:1] * 5), " ".join(f"wort{i}" for i in range(70)), " ".join("abcdefghijklmnopq"[i % 9 :] + str(i) for i in range(70)), None, ""]
+    ledger = quality_rules.add_ledger(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"))
+    passed = {r.doc_id: r.kept for r in ledger.select("doc_id", quality_rules.passes(F.col("ledger.failed"), quality_rules.TRAINING).alias("kept")).collect()}
+    assert passed == {i: judged(t)[1] for i, t in enumerate(odd)}
+    found = {r.doc_id: (r.base_failed, r.kept) for r in queries.rule_ledger(spark, small_dir).collect()}
+    assert found == {i: judged(t) for i, t in texts_of(spark, small_dir).items()}
+
+
 def test_policies_and_ablation_read_only_the_bits(spark):
     short, symbols = (quality_rules.Policy("", 1, (r,)).mask for r in ("too_short", "symbols"))
     ledger = spark.createDataFrame([(0,), (short,), (short | symbols,), (symbols,), (symbols,)], "failed long")
@@ -92,10 +119,16 @@ def test_longest_match_is_reported_with_its_place(spark):
     assert [(m.word, m.words) for m in found.matches] == [(0, 30), (30, 30)] and found.longest == 30
 
 
+def test_repetitive_texts_are_searched_whole(spark):
+    text, items = "again " * 40_000 + "end", spark.createDataFrame([(1, "again " * 200), (2, "again end")], "item_id long, text string")
+    found = add_contamination(spark.createDataFrame([(0, text)], "doc_id long, text string"), items).first().contamination
+    assert (found.n_words, found.n_hit, found["items"], found.longest) == (40_001, 40_001, ["1", "2"], 200)
+
+
 def test_contamination_of_the_tables(spark, small_dir, texts_of):
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()]
     for r in queries.contaminated_documents(spark, small_dir).collect():
-        n_words, n_hit, found = hits(texts_of(spark, small_dir)[r.doc_id], items) if r.doc_id % 10 == 0 or r.n_hit else (r.n_words, 0, [])
+        n_words, n_hit, found = hits(texts_of(spark, small_dir)[r.doc_id], items) if r.doc_id % 3 == 0 or r.n_hit else (r.n_words, 0, [])
         assert (r.n_words, r.n_hit, r.n_items) == (n_words, n_hit, len(found))
         assert r.items_sha256 == hashlib.sha256(",".join(found).encode()).hexdigest()
         assert r.contaminated == (n_hit > 0 and 20 * n_hit >= n_words)
@@ -109,6 +142,31 @@ def test_licence_phrases_and_templates(spark, odd_texts):
     assert mit.covered == 1.0
 
 
+def test_base_phrases_match_a_plain_search(spark, small_dir, texts_of):
+    phrases = [(tuple(p.split()), label) for p, label in license_scan.PHRASES.items()]
+    texts = texts_of(spark, small_dir)
+    for r in queries.licence_wording(spark, small_dir).collect():
+        words = letter_words(texts[r.doc_id])
+        places = [(i, label) for i in range(len(words)) for p, label in phrases if tuple(words[i : i + len(p)]) == p]
+        at = [i for i, _ in places]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(at), min(at, default=None), max(at, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in places})) and set(r.base_labels.split(",")) <= {*r.labels.split(","), ""}
+
+
+def test_whole_licences_need_their_mandatory_words(spark):
+    """Licence texts filled in for made-up authors, then with a changed condition."""
+    filled = {label: re.sub(r"<<var;words=\d+>>", "Ann", re.sub(r"<<(begin|end)Optional>>", "", text)) for label, text in license_scan.LICENCES.items()}
+    short = {label: re.sub(r"<<var;words=\d+>>", "Ann and Bob", re.sub(r"(?s)<<beginOptional>>.*?<<endOptional>>", " ", text))
+             for label, text in license_scan.LICENCES.items() if label != "gpl-header"}
+    rows = [(k, f"v1 {t} end") for texts in (filled, short) for k, t in texts.items()]
+    changed = filled["mit-text"].replace("without restriction", "without restriction, except for commercial use")
+    found = license_scan.add_licences(spark.createDataFrame([*rows, ("", changed)], "label string, text string")).collect()
+    for r in found:
+        whole = {t for t in r.licences.templates if t in license_scan.LICENCES}
+        assert whole == ({r.label} if r.label else set()), r.label
+    assert "mit-grant" in found[-1].licences.templates
+
+
 def test_template_regions():
     words = lambda text: text.encode().split()
     a = license_scan.Automaton("granted by <<var;words=2>> to all <<beginOptional>>of <<beginOptional>>the <<endOptional>>world<<endOptional>>")
