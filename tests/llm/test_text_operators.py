@@ -157,7 +157,7 @@ def test_whole_licences_need_their_mandatory_words(spark):
     """Licence texts filled in for made-up authors, then with a changed condition."""
     filled = {label: re.sub(r"<<var;words=\d+>>", "Ann", re.sub(r"<<(begin|end)Optional>>", "", text)) for label, text in license_scan.LICENCES.items()}
     short = {label: re.sub(r"<<var;words=\d+>>", "Ann and Bob", re.sub(r"(?s)<<beginOptional>>.*?<<endOptional>>", " ", text))
-             for label, text in license_scan.LICENCES.items() if label != "gpl-header"}
+             for label, text in license_scan.LICENCES.items() if "words=1>>" not in text}
     rows = [(k, f"v1 {t} end") for texts in (filled, short) for k, t in texts.items()]
     changed = filled["mit-text"].replace("without restriction", "without restriction, except for commercial use")
     found = license_scan.add_licences(spark.createDataFrame([*rows, ("", changed)], "label string, text string")).collect()
