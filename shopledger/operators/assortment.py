@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.operators.reports import distinct_lines
+from shopledger.functions.period import Period
+from shopledger.operators.reports import distinct_lines, product_facts
+from shopledger.operators.scans import append_index
 
 MONEY = "decimal(20,2)"
+RANK_BLOCK = 10_000  # products whose revenues one task adds up
 
 
 def category_margin_trend(orders: DataFrame, order_lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -36,6 +39,34 @@ def category_margin_trend(orders: DataFrame, order_lines: DataFrame, products: D
                          margin.cast("decimal(20,4)").alias("margin_pct"))
 
 
+def abc_classes(orders: DataFrame, order_lines: DataFrame, products: DataFrame, period: Period) -> DataFrame:
+    """All products in classes by their share of the period's revenue: A up to 80 %, B up to 95 %, then C.
+
+    A product is in class A if those ranked before it hold less than 80 % of all
+    revenue, so the A products together hold at least that. Products without
+    revenue are in class C. The revenue before a product is that of the blocks of
+    ranks before its own, plus that of its block up to it. So no task has to see
+    all products.
+    """
+    sold = product_facts(orders, order_lines, products, period).select("product_id", F.col("line_revenue").cast(MONEY).alias("revenue"))
+    revenue = products.select("product_id").join(sold, "product_id", "left").select(
+        "product_id", F.coalesce("revenue", F.lit(0).cast(MONEY)).alias("revenue"))
+    ranked = append_index(revenue.withColumn("owed", -F.col("revenue")), ["owed", "product_id"], "revenue_rank").withColumn(
+        "block", F.floor(F.col("revenue_rank") / RANK_BLOCK)).checkpoint()
+    earning = F.when(F.col("revenue") > 0, F.col("revenue"))
+    total = ranked.agg(F.sum(earning)).first()[0] or 0
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = ranked.groupBy("block").agg(F.sum(earning).alias("sum")).select("block", F.sum("sum").over(earlier).alias("blocks_before"))
+    inside = Window.partitionBy("block").orderBy("revenue_rank").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce("blocks_before", F.lit(0)) + F.coalesce(F.sum(earning).over(inside), F.lit(0))
+    placed = ranked.join(blocks, "block").withColumn("before", before)
+
+    def within(percent: int) -> Column:
+        return (F.col("revenue") > 0) & (F.col("before") * 100 < F.lit(total) * percent)
+
+    return placed.select("product_id", "revenue", "revenue_rank", F.when(within(80), "A").when(within(95), "B").otherwise("C").alias("class"))
+
+
 def unsold_stock(products: DataFrame, orders: DataFrame, order_lines: DataFrame, today: str, days: int = 30) -> DataFrame:
     """Active products in stock without a sale since ``days`` before ``today``, and the money tied up in them."""
     start = dt.date.fromisoformat(today) - dt.timedelta(days=days)
@@ -112,3 +143,21 @@ SELECT product_id, name, stock_quantity, CAST(stock_quantity * cost_price AS DEC
 FROM pos_products p
 WHERE is_active AND stock_quantity > 0 AND product_id NOT IN (
   SELECT product_id FROM sales WHERE created_date >= TIMESTAMP '2024-12-01 00:00:00')"""
+
+ABC_CLASSES_SQL = """
+WITH sold AS (
+  SELECT l.product_id, sum(l.unit_price * l.quantity) AS revenue
+  FROM (SELECT DISTINCT * FROM order_lines) l JOIN pos_orders o USING (order_id)
+  WHERE o.created_date BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2024-12-31 23:59:59' GROUP BY 1
+), ranked AS (
+  SELECT p.product_id, CAST(coalesce(revenue, 0) AS DECIMAL(20,2)) AS revenue,
+         row_number() OVER (ORDER BY coalesce(revenue, 0) DESC, p.product_id) AS revenue_rank
+  FROM pos_products p LEFT JOIN sold USING (product_id)
+), shares AS (
+  SELECT *, coalesce(sum(revenue) OVER (ORDER BY revenue_rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+         sum(revenue) FILTER (revenue > 0) OVER () AS total
+  FROM ranked
+)
+SELECT product_id, revenue, revenue_rank, CASE WHEN revenue > 0 AND before * 100 < total * 80 THEN 'A'
+       WHEN revenue > 0 AND before * 100 < total * 95 THEN 'B' ELSE 'C' END AS class
+FROM shares"""

@@ -367,19 +367,19 @@ SELECT event_id, reason IS NULL AS valid, reason,
   CASE WHEN reason IS NULL THEN category_id END AS category_id
 FROM r"""
 
-_VALID_FORMS_SQL = "WITH vf AS (" + VALIDATE_PRODUCTS_SQL + """
+VALID_FORMS_SQL = "WITH vf AS (" + VALIDATE_PRODUCTS_SQL + """
 ), forms AS (
   SELECT vf.*, e.ts, e.action, e.product_id
   FROM vf JOIN (SELECT DISTINCT event_id, ts, action, product_id FROM catalog_edits) e USING (event_id)
 )"""
 
-INSERT_PRODUCTS_SQL = _VALID_FORMS_SQL + """
+INSERT_PRODUCTS_SQL = VALID_FORMS_SQL + """
 SELECT event_id,
        (SELECT max(product_id) FROM pos_products) + row_number() OVER (ORDER BY ts, event_id) AS product_id,
        name, description, price, cost_price, stock_quantity, barcode, category_id, is_active
 FROM forms WHERE action = 'insert' AND valid"""
 
-UPDATE_PRODUCTS_SQL = _VALID_FORMS_SQL + """, last AS (
+UPDATE_PRODUCTS_SQL = VALID_FORMS_SQL + """, last AS (
   SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY ts DESC, event_id DESC) AS rn
   FROM forms WHERE action = 'update' AND valid AND product_id IN (SELECT product_id FROM pos_products)
 )
@@ -395,7 +395,7 @@ SELECT r.product_id,
             WHEN r.product_id IN (SELECT product_id FROM order_lines) THEN 'has orders' END AS reason
 FROM req r"""
 
-APPLY_PRODUCT_EDITS_SQL = _VALID_FORMS_SQL + """, last_upd AS (
+APPLY_PRODUCT_EDITS_SQL = VALID_FORMS_SQL + """, last_upd AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY ts DESC, event_id DESC) AS rn
     FROM forms WHERE action = 'update' AND valid AND product_id IN (SELECT product_id FROM pos_products)
