@@ -141,7 +141,7 @@ def test_a_batch_writes_only_the_stock_that_it_changes(spark, tmp_path, monkeypa
     run()
     add(3, [(199, 8)])
     run()
-    written = {b: spark.read.parquet(f"{out}/stock/batch_id={b}").count() for b in range(1, 4)}
-    assert written == {1: 150, 2: 10, 3: 5}
+    attempts = spark.read.parquet(f"{out}/stock").groupBy("batch_id", "attempt").count().collect()
+    assert sorted((a.batch_id, a["count"]) for a in attempts) == [(1, 150), (2, 10), (2, 10), (3, 5)]  # the stopped attempt's rows stay, unread
     found = {r.product_id: r.stock for r in ST.current_levels(spark, out, products).collect()}
     assert found == {p: 100 - 1 - 2 * (p < 10) - 4 * (5 <= p < 10) for p in range(150)} | {199: 92}
