@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.money import average, money_sum, percentage
 from shopledger.functions.period import PRESET_DAYS, Period
 from shopledger.functions.text import name_key
+from shopledger.operators.spread import spread, tasks_for
 from shopledger.schemas import MONEY_SUM, RATIO
 
 LINE_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "total_price"]
@@ -44,16 +45,17 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     return order_lines.dropDuplicates(["order_id", "order_item_id"])
 
 
-def _period_lines(orders: DataFrame, order_lines: DataFrame, period: Period, order_cols: list[str]) -> DataFrame:
+def _period_lines(orders: DataFrame, order_lines: DataFrame, period: Period, order_cols: list[str],
+                  tasks: int) -> DataFrame:
     """Lines of the period's orders, copies once.
 
-    The join comes first, so only the period's lines are shuffled; copies share
-    their order_id, so the de-duplication after a sort-merge join on order_id
-    reuses its partitioning, and after a broadcast join it shuffles only the
-    period's lines.
+    The join comes first; copies share their order_id, so the de-duplication
+    after a sort-merge join on order_id reuses its partitioning, and after a
+    broadcast join it shuffles only the period's lines. Large tables are dealt
+    to ``tasks`` tasks, as each keeps its lines in a hash table.
     """
     o = orders_in_period(orders, period).select("order_id", *order_cols)
-    return order_lines.join(o, "order_id").dropDuplicates(["order_id", "order_item_id"])
+    return spread(order_lines, tasks, "order_id").join(o, "order_id").dropDuplicates(["order_id", "order_item_id"])
 
 
 def sales_lines(orders: DataFrame, order_lines: DataFrame, products: DataFrame, period: Period) -> DataFrame:
@@ -62,7 +64,8 @@ def sales_lines(orders: DataFrame, order_lines: DataFrame, products: DataFrame,
     Inner joins: lines of unknown orders or products drop out, inactive
     products stay, orders without lines do not appear.
     """
-    lines = _period_lines(orders, order_lines, period, ["order_number", "created_date", "payment_method", "total_amount"])
+    lines = _period_lines(orders, order_lines, period, ["order_number", "created_date", "payment_method", "total_amount"],
+                          tasks_for(order_lines))
     return lines.join(products.select("product_id", "name", "cost_price"), "product_id").select(
         "order_item_id", "order_id", "order_number", "created_date", "payment_method", "total_amount",
         "product_id", "name", "quantity", "unit_price", "total_price", "cost_price",
@@ -77,19 +80,25 @@ def product_facts(
     Columns: product_id, [sale_date], units, line_revenue (unit_price x quantity),
     order_revenue (the order total repeated on each line), line_count, name,
     cost_price, category_id. Lines of unknown products drop out.
+
+    Per product and date there may be nearly as many sums as lines, so these are
+    spread over as many tasks as the lines.
     """
-    lines = _period_lines(orders, order_lines, period, ["created_date", "total_amount"])
+    tasks = tasks_for(order_lines)
+    lines = _period_lines(orders, order_lines, period, ["created_date", "total_amount"], tasks)
+    known = products.select("product_id", "name", "cost_price", "category_id")
     keys = ["product_id"]
     if by_date:
-        lines = lines.withColumn("sale_date", F.to_date("created_date"))
         keys.append("sale_date")
+        lines = spread(lines.withColumn("sale_date", F.to_date("created_date")), tasks, *keys)
+        known = spread(known, tasks, "product_id")
     facts = lines.groupBy(*keys).agg(
         F.sum("quantity").alias("units"),
         F.sum(F.col("unit_price") * F.col("quantity")).alias("line_revenue"),
         F.sum("total_amount").alias("order_revenue"),
         F.count(F.lit(1)).alias("line_count"),
     )
-    return facts.join(products.select("product_id", "name", "cost_price", "category_id"), "product_id")
+    return facts.join(known, "product_id")
 
 
 # --------------------------------------------------------------------------- order-total reports
