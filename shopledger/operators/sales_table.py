@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.operators.spread import spread, tasks_for
 from shopledger.schemas import MONEY_SUM
 
 
@@ -14,16 +15,18 @@ def product_day_sales(orders: DataFrame, order_lines: DataFrame, products: DataF
     Lines are added up per order first, where the join has put them together, so
     orders are counted without a distinct count.
     """
+    tasks = tasks_for(order_lines)
     dated = orders.where(F.col("created_date").isNotNull()).select("order_id", F.to_date("created_date").alias("sale_date"))
-    lines = order_lines.join(dated, "order_id").dropDuplicates(["order_id", "order_item_id"])
+    lines = spread(order_lines, tasks, "order_id").join(dated, "order_id").dropDuplicates(["order_id", "order_item_id"])
     per_order = lines.groupBy("order_id", "product_id", "sale_date").agg(
         F.sum("quantity").alias("units"), F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue"))
-    return add_up(per_order.withColumn("order_count", F.lit(1))).join(products.select("product_id"), "product_id", "left_semi")
+    known = spread(products.select("product_id"), tasks, "product_id")
+    return add_up(per_order.withColumn("order_count", F.lit(1)), tasks).join(known, "product_id", "left_semi")
 
 
-def add_up(parts: DataFrame) -> DataFrame:
-    """One row per product and day from the sales of separate sets of orders."""
-    return parts.groupBy("product_id", "sale_date").agg(
+def add_up(parts: DataFrame, tasks: int) -> DataFrame:
+    """One row per product and day from the sales of separate sets of orders, added up by ``tasks`` tasks if the parts are large."""
+    return spread(parts, tasks, "product_id", "sale_date").groupBy("product_id", "sale_date").agg(
         F.sum("units").alias("units"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("order_count").alias("order_count"))
 
 

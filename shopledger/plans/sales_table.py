@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators.sales_table import add_up, product_day_sales
+from shopledger.operators.spread import tasks_for
 from shopledger.session import scratch_location
 from shopledger.sources.publish import attempt_location, committed, publish
 from shopledger.sources.tables import TableStore
@@ -24,8 +25,9 @@ def load_lot_job(spark: SparkSession, orders: DataFrame, order_lines: DataFrame,
 def sales_table(spark: SparkSession, output: str) -> DataFrame:
     """The loaded table: the latest load of every lot, added up per product and day."""
     latest = dict(committed(spark, output))
-    return add_up(spark.read.parquet(
-        *[f"{attempt_location(output, lot, attempt)}/product_day_sales.parquet" for lot, attempt in latest.items()]))
+    parts = spark.read.parquet(
+        *[f"{attempt_location(output, lot, attempt)}/product_day_sales.parquet" for lot, attempt in latest.items()])
+    return add_up(parts, tasks_for(parts))
 
 
 def run_load_product_day_sales(spark: SparkSession, location: str, second_lot_from: str = "2024-01-01") -> DataFrame:

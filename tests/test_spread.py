@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators import spread
 from shopledger.plans import reports as PR
+from shopledger.plans import sales_table as PT
 from shopledger.schemas import TABLES
 from tests.conftest import spark_rows
 
@@ -16,6 +17,7 @@ LINES = 400
 
 JOBS = [
     PR.run_sales_report_refresh,
+    PT.run_load_product_day_sales,
 ]
 
 
