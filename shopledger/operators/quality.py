@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.text import name_key
+from shopledger.operators.spread import spread, tasks_for
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
 
@@ -74,19 +75,21 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table_name, rule, row_key) breaking a rule of the shop schema.
 
     A table is read once for the rules on single rows, once for its keys, and
-    once each for unique columns and for its parents.
+    once each for unique columns and for its parents. Keys are compared by as
+    many tasks as the table needs.
     """
     parts = []
+    tasks = {table: tasks_for(tables[table]) for table in KEYS}
     for table, key in KEYS.items():
         df = tables[table]
         parts.append(_broken(df, table, _row_rules(table)))
-        repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
+        repeated = spread(df.select(key), tasks[table], key).groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
         parts.append(_broken(repeated, table, {"primary_key": F.lit(True)}))
         if table in UNIQUE:
             col = UNIQUE[table]
+            names = df.filter(F.col(col).isNotNull()).select(name_key(F.col(col)).alias("_k"))
             shared = (
-                df.filter(F.col(col).isNotNull())
-                .groupBy(name_key(F.col(col)).alias("_k"))
+                spread(names, tasks[table], "_k").groupBy("_k")
                 .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("_k")
             )
             involved = df.join(shared, name_key(F.col(col)) == F.col("_k"), "left_semi")
@@ -94,7 +97,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for table, parents in PARENTS.items():
         df = tables[table]
         for col, parent in parents.items():
-            known = tables[parent].select(col).distinct().withColumn(f"_has_{col}", F.lit(True))
+            known = spread(tables[parent].select(col), tasks[table], col).distinct().withColumn(f"_has_{col}", F.lit(True))
             df = df.join(known, col, "left")
         parts.append(_broken(df, table, {
             f"foreign_key:{col}": F.col(col).isNotNull() & F.col(f"_has_{col}").isNull() for col in parents}))

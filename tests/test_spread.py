@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger.operators import spread
+from shopledger.plans import quality as PQ
 from shopledger.plans import reports as PR
 from shopledger.plans import sales_table as PT
 from shopledger.schemas import TABLES
@@ -18,6 +19,7 @@ LINES = 400
 JOBS = [
     PR.run_sales_report_refresh,
     PT.run_load_product_day_sales,
+    PQ.run_constraint_violations,
 ]
 
 
