@@ -20,6 +20,7 @@ JOBS = [
     PR.run_sales_report_refresh,
     PT.run_load_product_day_sales,
     PQ.run_constraint_violations,
+    PR.run_profit_trend,
 ]
 
 
