@@ -21,6 +21,7 @@ JOBS = [
     PT.run_load_product_day_sales,
     PQ.run_constraint_violations,
     PR.run_profit_trend,
+    PR.run_product_profitability,
 ]
 
 
