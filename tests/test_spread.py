@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger.operators import spread
+from shopledger.plans import assortment as PA
 from shopledger.plans import quality as PQ
 from shopledger.plans import reports as PR
 from shopledger.plans import sales_table as PT
@@ -22,6 +23,7 @@ JOBS = [
     PQ.run_constraint_violations,
     PR.run_profit_trend,
     PR.run_product_profitability,
+    PA.run_abc_classes,
 ]
 
 
