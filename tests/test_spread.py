@@ -24,6 +24,7 @@ JOBS = [
     PR.run_profit_trend,
     PR.run_product_profitability,
     PA.run_abc_classes,
+    PR.run_top_products,
 ]
 
 
