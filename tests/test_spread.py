@@ -25,6 +25,7 @@ JOBS = [
     PR.run_product_profitability,
     PA.run_abc_classes,
     PR.run_top_products,
+    PR.run_profit_trend_line_basis,
 ]
 
 
