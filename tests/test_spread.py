@@ -26,6 +26,7 @@ JOBS = [
     PA.run_abc_classes,
     PR.run_top_products,
     PR.run_profit_trend_line_basis,
+    PR.run_best_margin_product,
 ]
 
 
