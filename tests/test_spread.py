@@ -29,6 +29,7 @@ JOBS = [
     PR.run_best_margin_product,
     PR.run_profit_summary_line_basis,
     PR.run_sales_by_category,
+    PR.run_profit_summary,
 ]
 
 
