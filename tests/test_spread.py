@@ -30,6 +30,7 @@ JOBS = [
     PR.run_profit_summary_line_basis,
     PR.run_sales_by_category,
     PR.run_profit_summary,
+    PR.run_report_screen_texts,
 ]
 
 
