@@ -31,6 +31,7 @@ JOBS = [
     PR.run_sales_by_category,
     PR.run_profit_summary,
     PR.run_report_screen_texts,
+    PR.run_top_product,
 ]
 
 
