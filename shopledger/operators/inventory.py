@@ -24,6 +24,7 @@ from shopledger.operators.scans import prefix_sums_by_key
 from shopledger.schemas import PRODUCT_COLUMNS
 
 STOCK_OPS = ("add", "set", "remove")
+MOVES_PER_TASK = 100_000  # a product with more moves is cut into segments
 
 
 def _active(products: DataFrame) -> DataFrame:
@@ -168,16 +169,21 @@ def _is_reset(op, q):
     return (op == "set") & q.isNotNull() & (q >= 0)
 
 
-def move_stream(products: DataFrame, moves: DataFrame) -> DataFrame:
-    """Moves of known products cut into independent segments, with each product's starting stock.
+def move_stream(products: DataFrame, moves: DataFrame, busy: list[int]) -> DataFrame:
+    """Moves of known products in the order they are folded, with each product's starting stock.
 
-    A valid 'set' fixes the stock whatever came before, so every product's moves
-    are cut at its sets: segment 0 starts from the stored stock, each later
-    segment starts at its set. The segments are folded in parallel, which
-    spreads a product with very many moves over the tasks.
+    A valid 'set' fixes the stock whatever came before, so the moves of ``busy``
+    products are cut at their sets: segment 0 starts from the stored stock, each
+    later segment starts at its set. The segments are folded in parallel, which
+    spreads a product with very many moves over the tasks. Other products are
+    one segment. Moves without a time have no place in the order and drop out.
     """
-    sets = moves.withColumn("_set", _is_reset(F.col("op"), F.col("quantity")).cast("int"))
-    segmented = prefix_sums_by_key(sets.fillna(0, ["_set"]), "product_id", ["ts", "event_id"], ["_set"], ["_seg"], inclusive=True)
+    timed = moves.where(F.col("ts").isNotNull())
+    segmented = timed.where(~F.col("product_id").isin(busy)).withColumn("_seg", F.lit(0).cast("bigint"))
+    if busy:
+        sets = timed.where(F.col("product_id").isin(busy)).withColumn("_set", _is_reset(F.col("op"), F.col("quantity")).cast("int"))
+        cut = prefix_sums_by_key(sets.fillna(0, ["_set"]), "product_id", ["ts", "event_id"], ["_set"], ["_seg"], inclusive=True)
+        segmented = segmented.unionByName(cut.drop("_set"))
     starts = products.select(
         "product_id",
         F.lit(0).cast("bigint").alias("_seg"),
@@ -199,6 +205,12 @@ def move_stream(products: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
+def _busy_products(moves: DataFrame) -> list[int]:
+    """Products with more moves than one task should fold; few, as each holds that many rows."""
+    counts = moves.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    return [r.product_id for r in counts.where(F.col("n") > MOVES_PER_TASK).collect()]
+
+
 def _fold_moves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     current = None
     s = 0
@@ -257,7 +269,7 @@ def stock_move_outcomes(products: DataFrame, stock_moves: DataFrame) -> DataFram
         F.lit("unknown product").alias("outcome"), F.lit(None).cast("string").alias("reason"),
         F.lit(None).cast("int").alias("stock_after"),
     )
-    folded = move_stream(products, known).mapInPandas(_fold_moves, MOVE_OUTCOMES)
+    folded = move_stream(products, known, _busy_products(stock_moves)).mapInPandas(_fold_moves, MOVE_OUTCOMES)
     return folded.unionByName(unknown)
 
 

@@ -96,11 +96,13 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType
 def keyed_state(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state in RocksDB and write only its changes to their checkpoint.
 
-    So the state may outgrow an executor's memory. A stream keeps the settings that it was started with.
+    So the state may outgrow an executor's memory. Its rows are not counted, which would look up every key once more.
+    A stream keeps the settings that it was started with.
     """
     settings = {
         "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():

@@ -82,12 +82,16 @@ def _pending(spark: SparkSession, root: str, cutoff: int | None, upto: int | Non
 
 
 def _fold(products: DataFrame, state: DataFrame, moves: DataFrame) -> DataFrame:
-    """Stock after folding ``moves`` over the state (or the stored stock), per touched product."""
+    """Stock after folding ``moves`` over the state (or the stored stock), per touched product.
+
+    The starting stock is needed at several steps, so it is stored once.
+    """
     touched = moves.select("product_id").distinct()
     start = (
         products.select("product_id", "stock_quantity").join(touched, "product_id", "left_semi")
         .join(state, "product_id", "left")
         .select("product_id", F.coalesce(F.col("stock"), stock_or_zero(F.col("stock_quantity"))).alias("stock_quantity"))
+        .checkpoint()
     )
     summary = I.apply_stock_adjustments(start, I.stock_move_outcomes(start, moves))
     return summary.select("product_id", F.col("stock_after").alias("stock"))
