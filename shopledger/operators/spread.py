@@ -1,8 +1,9 @@
 """Shuffles whose tasks hold a bounded number of rows, however large the tables are.
 
-Spark deals every shuffle to ``spark.sql.shuffle.partitions`` tasks. With a fixed
-setting, the rows that one task sorts or keeps in a hash table grow with the
-tables. For large tables the jobs therefore name the number of tasks themselves.
+Spark deals every shuffle to ``spark.sql.shuffle.partitions`` tasks, and merges
+them again to about one for each core. So the rows that one task sorts or keeps in
+a hash table grow with the tables. For large tables the jobs therefore name the
+number of tasks themselves, which Spark keeps.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ def tasks_for(table: DataFrame) -> int:
 
 
 def spread(df: DataFrame, tasks: int, *keys: str) -> DataFrame:
-    """``df`` dealt to ``tasks`` tasks by ``keys``; unchanged where the session's own number of tasks is enough.
+    """``df`` dealt to at least ``tasks`` tasks by ``keys``, and to one for each core; unchanged where a single task is enough.
 
     Joins and groups on the same keys keep to this number, also for the other side of a join.
     """
-    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if tasks <= 1:
         return df
-    return df.repartition(tasks, *keys)
+    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)

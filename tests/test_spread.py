@@ -77,3 +77,14 @@ def test_more_rows_get_more_tasks(spark, shop_dir, monkeypatch, job):
     tasks, rows = most_tasks(spark, job, shop_dir)
     assert usual < LINES // 5 <= tasks
     assert rows == expected
+
+
+def test_tasks_are_named_in_a_session_with_more_partitions(spark):
+    """Spark would merge the session's own number of partitions again to fewer and larger tasks."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        dealt = spread.spread(spark.range(1000), 150, "id").groupBy("id").count()
+        assert dealt.rdd.getNumPartitions() == 150
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
